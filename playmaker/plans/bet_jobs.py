@@ -45,7 +45,7 @@ def open_bets_by_player(spark: SparkSession, root: str) -> DataFrame:
 
 OPEN_BETS_BY_PLAYER_SQL = BASE_CTES + """
 SELECT player_id, count(*) AS n_open, count(DISTINCT event_id) AS matches,
-       sum(stake) FILTER (WHERE NOT isnan(stake)) AS total_stake
+       sum(CASE WHEN NOT stake_nan THEN stake END) AS total_stake
 FROM hist WHERE valid_to IS NULL AND is_open AND player_id IS NOT NULL GROUP BY player_id
 """
 
@@ -56,8 +56,8 @@ def open_exposure_per_match(spark: SparkSession, root: str) -> DataFrame:
 
 OPEN_EXPOSURE_PER_MATCH_SQL = BASE_CTES + """
 SELECT event_id, count(*) AS n_open, count(DISTINCT player_id) AS players,
-       sum(stake) FILTER (WHERE NOT isnan(stake)) AS total_stake,
-       max(stake) FILTER (WHERE NOT isnan(stake)) AS max_stake
+       sum(CASE WHEN NOT stake_nan THEN stake END) AS total_stake,
+       max(CASE WHEN NOT stake_nan THEN stake END) AS max_stake
 FROM hist WHERE valid_to IS NULL AND is_open GROUP BY event_id
 """
 
@@ -116,7 +116,7 @@ BET_RESEND_CHANGES_SQL = BASE_CTES + """
 SELECT event_id, bet_id, count(*) AS open_records, arg_min(stake, seq) AS first_stake,
        arg_max(stake, seq) AS last_stake,
        NOT (arg_min(stake, seq) = arg_max(stake, seq)
-            OR (isnan(arg_min(stake, seq)) AND isnan(arg_max(stake, seq)))) AS stake_changed
+            OR (arg_min(stake_nan, seq) AND arg_max(stake_nan, seq))) AS stake_changed
 FROM hist WHERE is_open GROUP BY event_id, bet_id HAVING count(*) >= 2
 """
 

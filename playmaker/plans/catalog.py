@@ -37,6 +37,8 @@ JOBS = {
     "rules_as_of": rule_jobs.rules_as_of,
     "unruled_event_types": rule_jobs.unruled_event_types,
     "rule_effect_delay": rule_jobs.rule_effect_delay,
+    "cdc_table_filter": rule_jobs.cdc_table_filter,
+    "live_rule_edit_latency": rule_jobs.live_rule_edit_latency,
     # offers
     "open_bets_asof_join": offer_jobs.open_bets_asof_join,
     "event_fanout_counts": offer_jobs.event_fanout_counts,
@@ -103,6 +105,7 @@ REFERENCE_SQL = {
     "rules_as_of": rule_jobs.RULES_AS_OF_SQL,
     "unruled_event_types": rule_jobs.UNRULED_EVENT_TYPES_SQL,
     "rule_effect_delay": rule_jobs.RULE_EFFECT_DELAY_SQL,
+    "cdc_table_filter": rule_jobs.CDC_TABLE_FILTER_SQL,
     "open_bets_asof_join": offer_jobs.OPEN_BETS_ASOF_JOIN_SQL,
     "event_fanout_counts": offer_jobs.EVENT_FANOUT_COUNTS_SQL,
     "idle_match_events": offer_jobs.IDLE_MATCH_EVENTS_SQL,

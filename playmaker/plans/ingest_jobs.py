@@ -91,11 +91,12 @@ FROM m WHERE n_fields < 6 OR minute IS NULL OR home_score IS NULL OR away_score
 
 # DuckDB statement of the decoding rules, by the JSON type of each field.
 _DECODE_CTES = """
-WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
-j AS (SELECT *, value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' AS obj FROM r),
+WITH r0 AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
+r AS (SELECT * EXCLUDE (value), value AS raw, CASE WHEN json_valid(value) THEN value END AS value FROM r0),
+j AS (SELECT *, coalesce(json_type(value) = 'OBJECT', false) AS obj FROM r),
 d AS (
   SELECT *,
-    CASE WHEN value IS NULL THEN 'null_value'
+    CASE WHEN raw IS NULL THEN 'null_value'
          WHEN NOT obj THEN 'bad_json'
          WHEN topic = 'bets' AND (
               coalesce(json_type(value, '$.bet_id'), 'NULL') = 'NULL' OR coalesce(json_type(value, '$.player_id'), 'NULL') = 'NULL'

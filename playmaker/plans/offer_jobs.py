@@ -150,7 +150,7 @@ def top_players_by_offers(spark: SparkSession, root: str) -> DataFrame:
 
 TOP_PLAYERS_BY_OFFERS_SQL = BASE_CTES + """
 SELECT row_number() OVER (ORDER BY offers DESC, player_id) AS rank, player_id, offers, stake_sum
-FROM (SELECT player_id, count(*) AS offers, sum(stake) FILTER (WHERE NOT isnan(stake)) AS stake_sum
+FROM (SELECT player_id, count(*) AS offers, sum(CASE WHEN NOT stake_nan THEN stake END) AS stake_sum
       FROM offer_rows WHERE player_id IS NOT NULL GROUP BY player_id)
 ORDER BY offers DESC, player_id LIMIT 20
 """
@@ -163,7 +163,7 @@ def reward_liability_daily(spark: SparkSession, root: str) -> DataFrame:
 
 REWARD_LIABILITY_DAILY_SQL = BASE_CTES + """
 SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, reward, count(*) AS offers,
-       count(DISTINCT player_id) AS players, sum(stake) FILTER (WHERE NOT isnan(stake)) AS stake_sum
+       count(DISTINCT player_id) AS players, sum(CASE WHEN NOT stake_nan THEN stake END) AS stake_sum
 FROM offer_rows GROUP BY ALL
 """
 
@@ -198,7 +198,7 @@ def offers_per_match_type(spark: SparkSession, root: str) -> DataFrame:
 
 OFFERS_PER_MATCH_TYPE_SQL = BASE_CTES + """
 SELECT event_id, event_type, count(*) AS offers, count(DISTINCT player_id) AS players,
-       sum(stake) FILTER (WHERE NOT isnan(stake)) AS stake_sum
+       sum(CASE WHEN NOT stake_nan THEN stake END) AS stake_sum
 FROM offer_rows GROUP BY ALL
 """
 

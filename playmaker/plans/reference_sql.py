@@ -5,12 +5,15 @@ final ``SELECT`` to these common table expressions, so the test states the expec
 plain relational terms, independent of the Spark plan.
 """
 
+# NaN stakes are flagged once, right after the scan, by their text form: DuckDB's isnan() can
+# answer false for a NaN read through a pushed-down IS NOT NULL filter.
 # Valid records once each, the bet history with neighbours, rule versions, judged events and
 # candidates with their decisions.
 BASE_CTES = """
 WITH
 vbets AS (
-  SELECT DISTINCT ON (seq) seq, record_ts, bet_id, player_id, event_id, market, stake, status
+  SELECT DISTINCT ON (seq) seq, record_ts, bet_id, player_id, event_id, market, stake, status,
+         coalesce(CAST(stake AS VARCHAR) IN ('nan', '-nan'), false) AS stake_nan
   FROM bets
   WHERE bet_id IS NOT NULL AND event_id IS NOT NULL AND status IS NOT NULL AND stake IS NOT NULL
 ),
@@ -72,17 +75,17 @@ judged AS (
    AND (v.valid_to IS NULL OR e.seq < v.valid_to)
 ),
 pairs AS (
-  SELECT j.*, h.valid_from AS bet_seq, h.bet_id, h.player_id, h.stake
+  SELECT j.*, h.valid_from AS bet_seq, h.bet_id, h.player_id, h.stake, h.stake_nan
   FROM judged j JOIN hist h
     ON h.event_id = j.event_id AND h.is_open
    AND h.valid_from <= j.event_seq AND (h.valid_to IS NULL OR j.event_seq < h.valid_to)
 ),
 cands AS (
-  SELECT event_seq, event_id, event_type, event_ts, bet_seq, bet_id, player_id, stake,
+  SELECT event_seq, event_id, event_type, event_ts, bet_seq, bet_id, player_id, stake, stake_nan,
          rule_from, rule_deleted, rule_found, min_stake, active,
          CASE WHEN NOT rule_found THEN 'no_rule'
               WHEN active = false THEN 'inactive'
-              WHEN NOT isnan(stake) AND NOT isnan(min_stake) AND stake < min_stake THEN 'below_min_stake'
+              WHEN NOT stake_nan AND NOT isnan(min_stake) AND stake < min_stake THEN 'below_min_stake'
               ELSE 'offered' END AS decision,
          reward AS rule_reward
   FROM pairs
@@ -91,7 +94,7 @@ cand AS (
   SELECT *, CASE WHEN decision = 'offered' THEN rule_reward END AS reward FROM cands
 ),
 offer_rows AS (
-  SELECT player_id, bet_id, event_id, event_type, stake, reward, event_seq, bet_seq, event_ts
+  SELECT player_id, bet_id, event_id, event_type, stake, reward, event_seq, bet_seq, event_ts, stake_nan
   FROM cand WHERE decision = 'offered'
 )
 """

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmaker.functions.records import seconds_between
 from playmaker.operators import reports
 from playmaker.operators import rules as ops
 from playmaker.plans.inputs import Inputs
@@ -98,3 +100,40 @@ LEFT JOIN (SELECT event_type, rule_from, min(event_seq) AS first_event_seq,
   ON f.event_type = v.event_type AND f.rule_from = v.valid_from
 WHERE v.valid_from IS NOT NULL
 """
+
+
+def cdc_table_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The captured changes that belong to the rules table, once each, as raw envelopes."""
+    kept = cdc.cdc_table_filter(Inputs(spark, root).rule_changes)
+    return kept.select("seq", "record_ts", F.col("key.event_type").alias("event_type"),
+                       F.coalesce(F.col("value.op"), F.lit("d")).alias("op"),
+                       F.col("value").isNull().alias("tombstone"))
+
+
+CDC_TABLE_FILTER_SQL = BASE_CTES + """
+SELECT seq, record_ts, key.event_type AS event_type, coalesce(value.op, 'd') AS op, value IS NULL AS tombstone
+FROM kept
+"""
+
+
+def live_rule_edit_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule edit: when it was committed, when it was captured, and when the first match
+    event was judged under it, with the delays between them in seconds.
+
+    The edit-to-effect delay a running deployment sees is at least the capture delay plus the
+    wait for the next event of that type; events are judged in the micro-batch that reads them.
+    """
+    inp = Inputs(spark, root)
+    kept = cdc.cdc_table_filter(inp.rule_changes).select(
+        "seq", F.col("record_ts").alias("captured_ts"),
+        F.timestamp_millis(F.col("value.source.ts_ms")).alias("commit_ts"))
+    effect = reports.rule_effect_delay(inp.versions, inp.judged)
+    first_ts = inp.judged.select(F.col("event_seq").alias("first_event_seq"),
+                                 F.col("event_ts").alias("first_event_ts"))
+    joined = (effect.join(kept, effect["valid_from"] == kept["seq"], "left")
+              .join(first_ts, "first_event_seq", "left"))
+    return joined.select(
+        "event_type", "valid_from", "deleted", "commit_ts", "captured_ts", "first_event_seq",
+        "first_event_ts",
+        seconds_between("captured_ts", "commit_ts").alias("capture_seconds"),
+        seconds_between("first_event_ts", "commit_ts").alias("edit_to_effect_seconds"))

@@ -131,9 +131,11 @@ def keyed_records(bets: DataFrame, events: DataFrame | None, salts: int) -> Data
 
 
 def open_bet_candidates(records: DataFrame) -> DataFrame:
-    return (records.groupBy("event_id", "salt")
-            .transformWithStateInPandas(st.OpenBetsProcessor(), outputStructType=st.CANDIDATE_SCHEMA,
-                                        outputMode="Append", timeMode="None"))
+    out = (records.groupBy("event_id", "salt")
+           .transformWithStateInPandas(st.OpenBetsProcessor(), outputStructType=st.CANDIDATE_SCHEMA,
+                                       outputMode="Append", timeMode="None"))
+    return out.withColumn("stake", F.when(F.col("stake_nan"), F.lit(float("nan")))
+                          .otherwise(F.col("stake"))).drop("stake_nan")
 
 
 def open_bets_state_job(bets: DataFrame, checkpoint: str, salts: int = DEFAULT_SALTS) -> None:

@@ -40,8 +40,11 @@ CANDIDATE_SCHEMA = T.StructType([
     T.StructField("event_seq", T.LongType(), True), T.StructField("event_id", T.StringType(), True),
     T.StructField("event_type", T.StringType(), True), T.StructField("event_ts", T.TimestampType(), True),
     T.StructField("bet_seq", T.LongType(), True), T.StructField("bet_id", T.StringType(), True),
-    T.StructField("player_id", T.StringType(), True), T.StructField("stake", T.DoubleType(), True)])
-CANDIDATE_COLUMNS = [f.name for f in CANDIDATE_SCHEMA.fields]
+    T.StructField("player_id", T.StringType(), True), T.StructField("stake", T.DoubleType(), True),
+    # Arrow turns a pandas NaN into a null on the way back, so a NaN stake is flagged here and
+    # restored on the Spark side (valid bets never have a null stake).
+    T.StructField("stake_nan", T.BooleanType(), True)])
+CANDIDATE_COLUMNS = [f.name for f in CANDIDATE_SCHEMA.fields if f.name != "stake_nan"]
 
 
 class OpenBetsProcessor(StatefulProcessor):
@@ -70,7 +73,8 @@ class OpenBetsProcessor(StatefulProcessor):
                     held.pop(r.bet_id, None)
             elif held:
                 for bet_id, (seq, player_id, _market, stake, _status) in held.items():
-                    out.append((r.seq, key[0], r.event_type, r.record_ts, seq, bet_id, player_id, stake))
+                    out.append((r.seq, key[0], r.event_type, r.record_ts, seq, bet_id, player_id,
+                                stake, stake != stake))
         for bet_id in before.keys() - held.keys():
             self.open.removeKey((bet_id,))
         for bet_id, value in held.items():
@@ -79,7 +83,7 @@ class OpenBetsProcessor(StatefulProcessor):
         if not held:
             self.open.clear()
         if out:
-            yield pd.DataFrame(out, columns=CANDIDATE_COLUMNS)
+            yield pd.DataFrame(out, columns=CANDIDATE_COLUMNS + ["stake_nan"])
 
     def close(self) -> None:
         pass
