@@ -30,54 +30,61 @@ def open_intervals(history: DataFrame) -> DataFrame:
 
 
 def fan_out(judged: DataFrame, history: DataFrame, how: str = "inner",
-            bets: DataFrame | None = None) -> DataFrame:
+            bets: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
     """Join judged events to the bets open on their match at the event (one row per pair).
 
-    ``bets`` (the raw log) sizes the salting of hot matches from a cheap count, so the bet
-    history itself is computed once.
+    ``bets`` and ``events`` (the raw logs) size the join grid from cheap aggregates over the
+    logs themselves, so neither the bet history nor the judged events are computed twice.
     """
     probe = judged.withColumnRenamed("event_id", "bet_match")
-    sizes = None
+    sizes = stats = None
     if bets is not None:
         sizes = (bets.groupBy(F.col("event_id").alias("bet_match"))
                  .agg(F.count(F.lit(1)).alias("_nr")))
+    if events is not None:
+        stats = (events.groupBy(F.col("event_id").alias("bet_match"))
+                 .agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"),
+                      F.count(F.lit(1)).alias("_nl")))
+    # The grid has one row per match, so the raw event count bounds its size.
+    bound = events.count() if events is not None else None
     out = asof_join(probe, open_intervals(history), key="bet_match", at="event_seq",
                     valid_from="bet_seq", valid_to="bet_to", how=how, salt_by="bet_id",
-                    right_sizes=sizes)
+                    right_sizes=sizes, left_stats=stats, grid_rows_bound=bound)
     return out.withColumnRenamed("bet_match", "event_id").drop("bet_to")
 
 
-def open_bets_asof_join(events: DataFrame, history: DataFrame,
-                        bets: DataFrame | None = None) -> DataFrame:
+def open_bets_asof_join(events: DataFrame, history: DataFrame, bets: DataFrame | None = None,
+                        raw_events: DataFrame | None = None) -> DataFrame:
     """Each valid match event with the bets open on its match at that event, or one null row."""
     probe = events.select(F.col("seq").alias("event_seq"), "event_id", "event_type")
-    return fan_out(probe, history, how="left", bets=bets).select(*ASOF_COLUMNS)
+    return fan_out(probe, history, how="left", bets=bets, events=raw_events).select(*ASOF_COLUMNS)
 
 
-def event_fanout_counts(events: DataFrame, history: DataFrame,
-                        bets: DataFrame | None = None) -> DataFrame:
+def event_fanout_counts(events: DataFrame, history: DataFrame, bets: DataFrame | None = None,
+                        raw_events: DataFrame | None = None) -> DataFrame:
     """For each valid match event, the number of bets open on its match then (zero included)."""
     probe = events.select(F.col("seq").alias("event_seq"), "event_id", "event_type")
-    pairs = fan_out(probe.select("event_seq", "event_id"), history, how="inner", bets=bets)
+    pairs = fan_out(probe.select("event_seq", "event_id"), history, how="inner", bets=bets,
+                    events=raw_events)
     counts = pairs.groupBy("event_seq").agg(F.count(F.lit(1)).alias("open_bets"))
     return (probe.join(counts, "event_seq", "left")
             .select("event_seq", "event_id", "event_type",
                     F.coalesce("open_bets", F.lit(0)).cast("bigint").alias("open_bets")))
 
 
-def judged_events(events: DataFrame, versions: DataFrame) -> DataFrame:
+def judged_events(events: DataFrame, versions: DataFrame, versions_bound: int | None = None) -> DataFrame:
     """Valid match events with the rule in force at each (see ``rules_as_of``)."""
-    return rules_as_of(events, versions)
+    return rules_as_of(events, versions, versions_bound)
 
 
 def candidate_decisions(judged: DataFrame, history: DataFrame,
-                        bets: DataFrame | None = None) -> DataFrame:
+                        bets: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
     """Every candidate, one per open bet per judged event, with the decision and the reward.
 
     Columns of the result: the candidate columns plus ``event_ts``, ``rule_from``,
     ``rule_deleted``, ``rule_found``, ``min_stake`` and ``active`` for the reports built on it.
     """
-    pairs = fan_out(judged, history, how="inner", bets=bets)
+    pairs = fan_out(judged, history, how="inner", bets=bets, events=events)
     decided = pairs.withColumn("decision", decision())
     return decided.withColumn(
         "reward", F.when(F.col("decision") == F.lit("offered"), F.col("reward")))

@@ -39,13 +39,14 @@ def current_rules(versions: DataFrame) -> DataFrame:
                     F.col("valid_from").alias("since_seq")))
 
 
-def rules_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
+def rules_as_of(events: DataFrame, versions: DataFrame, versions_bound: int | None = None) -> DataFrame:
     """For each match event, the version of its type in force at its ``seq`` (deleted included).
 
     A change at the same ``seq`` as the event already applies. Returns the event columns
     (event_seq, event_id, event_type, event_ts) with ``rule_from`` (that version's valid_from),
     ``rule_deleted``, ``rule_found`` (a live version holds) and the rule's min_stake, reward and
-    active (null when none is found).
+    active (null when none is found). ``versions_bound``, an upper bound on the number of
+    versions (such as the row count of the raw feed plus the snapshot), saves counting them.
     """
     probe = events.select(F.col("seq").alias("event_seq"), "event_id", "event_type",
                           F.col("record_ts").alias("event_ts"))
@@ -53,7 +54,8 @@ def rules_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
                             F.col("valid_to").alias("rule_to"), F.col("deleted").alias("rule_deleted"),
                             "min_stake", "reward", "active")
     joined = asof_join(probe, right, key="event_type", at="event_seq", valid_from="rule_from",
-                       valid_to="rule_to", how="left", broadcast_right_rows=RULE_BROADCAST_ROWS)
+                       valid_to="rule_to", how="left", broadcast_right_rows=RULE_BROADCAST_ROWS,
+                       right_rows_bound=versions_bound)
     found = F.coalesce(~F.col("rule_deleted"), F.lit(False))
     return joined.select(
         "event_seq", "event_id", "event_type", "event_ts", "rule_from",

@@ -53,8 +53,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = GRID_BROADCAST_ROWS) -> Da
 def asof_join(left: DataFrame, right: DataFrame, *, key: str, at: str,
               valid_from: str = "valid_from", valid_to: str = "valid_to", how: str = "inner",
               salt_by: str | None = None, left_rows_per_bucket: int = 512,
-              right_rows_per_salt: int = 200_000, right_sizes: DataFrame | None = None,
-              broadcast_right_rows: int = 0) -> DataFrame:
+              right_rows_per_salt: int = 4096, right_sizes: DataFrame | None = None,
+              left_stats: DataFrame | None = None, broadcast_right_rows: int = 0,
+              right_rows_bound: int | None = None, grid_rows_bound: int | None = None) -> DataFrame:
     """Join each left row to the right intervals of the same key that hold at ``left[at]``.
 
     An interval holds at position ``s`` when ``valid_from`` is null or at most ``s`` and
@@ -72,23 +73,29 @@ def asof_join(left: DataFrame, right: DataFrame, *, key: str, at: str,
     The per-key grid is computed with partial aggregates, materialised and broadcast only when its
     row count is below a checked bound. ``right_sizes`` (key, ``_nr``) may give the per-key size
     of the right side from a cheaper source, such as a count of the raw log, so the right side
-    is computed only once. ``how="left"`` keeps left rows that meet no interval, with null right
+    is computed only once; likewise ``left_stats`` (key, ``_lo``, ``_hi``, ``_nl``) may come from
+    the raw probe log, as long as its positions cover every left row. ``how="left"`` keeps left rows that meet no interval, with null right
     columns; they are found by an anti-join on ``at`` against the matched positions, which are
     materialised first so the join runs once.
 
-    When ``broadcast_right_rows`` is set and the right side (pass a materialised one) has at most
-    that many rows, it is broadcast whole and joined on the key and the range test in one pass.
+    When ``broadcast_right_rows`` is set and the right side has at most that many rows, it is
+    broadcast whole and joined on the key and the range test in one pass. The size is checked
+    with ``right_rows_bound`` (an upper bound from a cheap count, such as the raw log's) when
+    given, else by counting the right side. Likewise ``grid_rows_bound`` (an upper bound on the
+    number of keys) lets a small grid be broadcast without first materialising it.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if broadcast_right_rows and right.count() <= broadcast_right_rows:
+    right_rows = right_rows_bound if right_rows_bound is not None else None
+    if broadcast_right_rows and (right_rows if right_rows is not None else right.count()) <= broadcast_right_rows:
         r = right.withColumnRenamed(key, "_rkey")
         cond = ((left[key] == r["_rkey"])
                 & (r[valid_from].isNull() | (r[valid_from] <= left[at]))
                 & (r[valid_to].isNull() | (left[at] < r[valid_to])))
         return left.join(F.broadcast(r), cond, how).drop("_rkey")
-    lstats = left.groupBy(key).agg(F.min(at).alias("_lo"), F.max(at).alias("_hi"),
-                                   F.count(F.lit(1)).alias("_nl"))
+    lstats = (left_stats if left_stats is not None
+              else left.groupBy(key).agg(F.min(at).alias("_lo"), F.max(at).alias("_hi"),
+                                         F.count(F.lit(1)).alias("_nl")))
     rstats = (right_sizes if right_sizes is not None
               else right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")))
     grid = (lstats.where(F.col(key).isNotNull()).join(rstats, key, "inner")
@@ -96,7 +103,10 @@ def asof_join(left: DataFrame, right: DataFrame, *, key: str, at: str,
             .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_nb"))))
             .withColumn("_ns", F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(right_rows_per_salt))))
             .select(key, "_lo", "_hi", "_w", "_ns"))
-    grid = broadcast_if_small(materialize(grid, "asof-grid"))
+    if grid_rows_bound is not None and grid_rows_bound <= GRID_BROADCAST_ROWS:
+        grid = F.broadcast(grid)
+    else:
+        grid = broadcast_if_small(materialize(grid, "asof-grid"))
 
     lb = (left.join(grid, key, "inner")
           .withColumn("_b", F.expr(f"({at} - _lo) div _w"))

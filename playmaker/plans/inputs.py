@@ -21,8 +21,10 @@ from playmaker.sources.tables import Tables
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str, rules_table: str = cdc.RULES_TABLE):
-        self.spark, self.root, self.rules_table = spark, root, rules_table
+    def __init__(self, spark: SparkSession, root: str, rules_table: str = cdc.RULES_TABLE,
+                 shared: bool = False):
+        """``shared``: several outputs will read the candidates, so write them once first."""
+        self.spark, self.root, self.rules_table, self.shared = spark, root, rules_table, shared
         self.tables = Tables(spark, root)
 
     # Raw tables, read with their declared schemas.
@@ -66,16 +68,23 @@ class Inputs:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return materialize(rule_ops.rule_versions(self.changelog), "rule-versions")
+        return rule_ops.rule_versions(self.changelog)
 
-    # The two as-of joins, each materialised once.
+    @cached_property
+    def versions_bound(self) -> int:
+        """An upper bound on the number of rule versions: one per captured row or snapshot row."""
+        return self.rule_changes.count() + self.promo_rules.count()
+
+    # The two as-of joins. The fan-out join is sized from the raw logs, so judged events are
+    # computed once inside it; candidates are written once when several outputs share them.
     @cached_property
     def judged(self) -> DataFrame:
-        return materialize(offer_ops.judged_events(self.valid_events, self.versions), "judged-events")
+        return offer_ops.judged_events(self.valid_events, self.versions, self.versions_bound)
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return materialize(offer_ops.candidate_decisions(self.judged, self.history, self.bets), "candidates")
+        cands = offer_ops.candidate_decisions(self.judged, self.history, self.bets, self.match_events)
+        return materialize(cands, "candidates") if self.shared else cands
 
     @property
     def offers(self) -> DataFrame:

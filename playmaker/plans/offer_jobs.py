@@ -16,7 +16,7 @@ from playmaker.sinks.offers_table import dead_letters
 
 def open_bets_asof_join(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return ops.open_bets_asof_join(inp.valid_events, inp.history, inp.bets)
+    return ops.open_bets_asof_join(inp.valid_events, inp.history, inp.bets, inp.match_events)
 
 
 OPEN_BETS_ASOF_JOIN_SQL = BASE_CTES + """
@@ -29,7 +29,7 @@ FROM vev e LEFT JOIN hist h
 
 def event_fanout_counts(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return ops.event_fanout_counts(inp.valid_events, inp.history, inp.bets)
+    return ops.event_fanout_counts(inp.valid_events, inp.history, inp.bets, inp.match_events)
 
 
 EVENT_FANOUT_COUNTS_SQL = BASE_CTES + """

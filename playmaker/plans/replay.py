@@ -72,7 +72,7 @@ def skipped_counts(inp: Inputs) -> DataFrame:
 
 def run_offer_replay(spark: SparkSession, root: str, out: str, run_id: str = "replay",
                      stored_offers: DataFrame | None = None) -> ReplayOutputs:
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, shared=True)
     paths = ReplayOutputs(out.rstrip("/"), run_id)
     cands = inp.candidates
     offers_with_ts = cands.where(F.col("decision") == F.lit("offered")).select(

@@ -238,26 +238,24 @@ def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rul
     cands = open_bet_candidates(keyed_records(bets, events, salts)).select(
         F.lit("candidate").alias("_kind"), *st.CANDIDATE_COLUMNS)
     rule_rows = rules.select(F.lit("rule").alias("_kind"), F.col("seq").alias("event_seq"),
-                             F.col("record_ts").alias("event_ts"), "key", "value")
+                             F.col("record_ts").alias("rule_ts"), "key", "value")
     merged = cands.unionByName(rule_rows, allowMissingColumns=True)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         df = materialize(df, "offer-stream-batch")
         store.append(df.where(F.col("_kind") == "rule").select(
-            F.col("event_seq").alias("seq"), F.col("event_ts").alias("record_ts"), "key", "value"), batch_id)
+            F.col("event_seq").alias("seq"), F.col("rule_ts").alias("record_ts"), "key", "value"), batch_id)
         batch = df.where(F.col("_kind") == "candidate").select(
             *st.CANDIDATE_COLUMNS, F.col("event_seq").alias("_pos"))
-        decided = materialize(judge(batch, store.versions()), "offer-stream-decided")
-        decided.select(*offer_ops.CANDIDATE_COLUMNS).write.mode("overwrite").parquet(
-            _batch_dir(paths.decisions, batch_id))
-        offers = decided.where(F.col("decision") == F.lit("offered"))
-        offers.select(*offer_ops.OFFER_COLUMNS).write.mode("overwrite").parquet(
-            _batch_dir(paths.offer_log, batch_id))
-        dead_letters(offers.select(*offer_ops.OFFER_COLUMNS)).write.mode("overwrite").parquet(
-            _batch_dir(paths.dead_letters, batch_id))
+        judge(batch, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS).write.mode(
+            "overwrite").parquet(_batch_dir(paths.decisions, batch_id))
+        decided = spark.read.parquet(_batch_dir(paths.decisions, batch_id))
+        offers = decided.where(F.col("decision") == F.lit("offered")).select(*offer_ops.OFFER_COLUMNS)
+        offers.write.mode("overwrite").parquet(_batch_dir(paths.offer_log, batch_id))
+        offers = spark.read.parquet(_batch_dir(paths.offer_log, batch_id))
+        dead_letters(offers).write.mode("overwrite").parquet(_batch_dir(paths.dead_letters, batch_id))
         if table.exists():
-            table.upsert(offers.select(*offer_ops.OFFER_COLUMNS, "event_ts"),
-                         first_written=utc_wall_clock("current_timestamp()"))
+            table.upsert(offers, first_written=utc_wall_clock("current_timestamp()"))
 
     run_available(merged, checkpoint, handle)
     return paths

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import types as T
@@ -38,7 +39,7 @@ INPUT_COLUMNS = ["kind", "seq", "record_ts", "event_id", "salt", "bet_id", "play
                  "stake", "status", "event_type"]
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("event_seq", T.LongType(), True), T.StructField("event_id", T.StringType(), True),
-    T.StructField("event_type", T.StringType(), True), T.StructField("event_ts", T.TimestampType(), True),
+    T.StructField("event_type", T.StringType(), True),
     T.StructField("bet_seq", T.LongType(), True), T.StructField("bet_id", T.StringType(), True),
     T.StructField("player_id", T.StringType(), True), T.StructField("stake", T.DoubleType(), True),
     # Arrow turns a pandas NaN into a null on the way back, so a NaN stake is flagged here and
@@ -47,6 +48,20 @@ CANDIDATE_SCHEMA = T.StructType([
 CANDIDATE_COLUMNS = [f.name for f in CANDIDATE_SCHEMA.fields if f.name != "stake_nan"]
 
 
+def _expand(event_id: str, events: list, bets: pd.DataFrame) -> pd.DataFrame:
+    """One candidate row per (event, open bet): events repeated, bets tiled."""
+    n, m = len(events), len(bets)
+    seqs = np.repeat(np.array([e[0] for e in events], dtype="int64"), m)
+    types = np.repeat(np.array([e[1] for e in events], dtype=object), m)
+    stake = np.tile(bets["stake"].to_numpy(dtype="float64"), n)
+    return pd.DataFrame({
+        "event_seq": seqs, "event_id": event_id, "event_type": types,
+        "bet_seq": np.tile(bets["bet_seq"].to_numpy(dtype="int64"), n),
+        "bet_id": np.tile(bets["bet_id"].to_numpy(dtype=object), n),
+        "player_id": np.tile(bets["player_id"].to_numpy(dtype=object), n),
+        "stake": stake, "stake_nan": np.isnan(stake)})
+
+
 class OpenBetsProcessor(StatefulProcessor):
     """Replays a group's records in ``seq`` order against its open bets; emits candidates."""
 
@@ -59,22 +74,32 @@ class OpenBetsProcessor(StatefulProcessor):
         batch = batch.drop_duplicates(["kind", "seq"]).sort_values(["seq", "kind"], kind="stable")
         held = {k[0]: tuple(v) for k, v in self.open.iterator()}
         before = dict(held)
-        out = []
+        # Events met between two bet changes see the same open bets: each such run of events
+        # is expanded against one snapshot of the state with vectorised repeats.
+        pieces, run, snapshot = [], [], None
+
+        def flush():
+            if run and snapshot is not None and len(snapshot):
+                pieces.append(_expand(key[0], run, snapshot))
+
         for r in batch.itertuples(index=False):
             if r.kind == BET_KIND:
                 current = held.get(r.bet_id)
                 if current is not None and current[0] >= r.seq:
                     continue  # an older or repeated record never overrides a newer one
+                flush()
+                run, snapshot = [], None
+                held.pop(r.bet_id, None)
                 if r.status == "OPEN":
                     # Re-inserting moves a re-sent bet to the end, the order of latest records.
-                    held.pop(r.bet_id, None)
                     held[r.bet_id] = (r.seq, r.player_id, r.market, r.stake, r.status)
-                else:
-                    held.pop(r.bet_id, None)
             elif held:
-                for bet_id, (seq, player_id, _market, stake, _status) in held.items():
-                    out.append((r.seq, key[0], r.event_type, r.record_ts, seq, bet_id, player_id,
-                                stake, stake != stake))
+                if snapshot is None:
+                    snapshot = pd.DataFrame(
+                        [(bet_id, v[0], v[1], v[3]) for bet_id, v in held.items()],
+                        columns=["bet_id", "bet_seq", "player_id", "stake"])
+                run.append((r.seq, r.event_type))
+        flush()
         for bet_id in before.keys() - held.keys():
             self.open.removeKey((bet_id,))
         for bet_id, value in held.items():
@@ -82,8 +107,8 @@ class OpenBetsProcessor(StatefulProcessor):
                 self.open.updateValue((bet_id,), value)
         if not held:
             self.open.clear()
-        if out:
-            yield pd.DataFrame(out, columns=CANDIDATE_COLUMNS + ["stake_nan"])
+        if pieces:
+            yield pd.concat(pieces, ignore_index=True)
 
     def close(self) -> None:
         pass

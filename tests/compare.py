@@ -33,7 +33,7 @@ def duckdb_result(sql: str, root: str) -> Result:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return Result(table.column_names, table.to_pylist())
 
 
