@@ -94,8 +94,12 @@ def test_restart_and_redelivered_batch_change_nothing(spark):
     run_stream(spark, w, live, out, f"{out}/ckpt")            # restart from the checkpoint
     same(streamed_offers(spark, out), expected)
     # Forget that the last batch was committed: the restart runs it again, to no effect.
-    commits = sorted(glob.glob(f"{out}/ckpt/commits/[0-9]*"))
-    os.remove(commits[-1])
+    commits = sorted(glob.glob(f"{out}/ckpt/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
     run_stream(spark, w, live, out, f"{out}/ckpt")
     same(streamed_offers(spark, out), expected)
 
