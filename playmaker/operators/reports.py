@@ -1,7 +1,7 @@
 """Reports over judged events, candidates and offers: the audit trail a campaign team reads.
 
-All of them are partial aggregates over the materialised candidates or judged events; the only
-driver-side values are a few counts and the ten or twenty rows of the top lists.
+All of them are partial aggregates over the candidates or judged events; the only driver-side
+values are a few counts and the ten or twenty rows of the top lists.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmaker.functions.records import decision, nan_free_sum, utc_date
+from playmaker.operators.stage import materialize
 from playmaker.operators.temporal import broadcast_if_small
 
 DECISIONS = ("offered", "inactive", "below_min_stake", "no_rule")
@@ -179,12 +180,18 @@ def stake_threshold_for_budget(candidates: DataFrame, rules: DataFrame, share: f
     for k in (2, 1, 0, -1):
         cut = F.when((n0 + F.lit(k)) / F.lit(100.0) > s, n0 + F.lit(k)).otherwise(cut)
     always = F.isnan(s) | (s == F.lit(float("inf")))
-    keyed = c.withColumn("_always", always).withColumn("_cut", F.when(~always, cut))
-    totals = keyed.groupBy("event_type").agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.count(F.when(F.col("_always"), 1)).alias("_always_n"))
-    hist = (keyed.where(~F.col("_always") & (F.col("_cut") > 0)).groupBy("event_type", "_cut")
-            .agg(F.count(F.lit(1)).alias("_n")))
+    # One pass over the candidates: a histogram of cut values per type, with always-passing
+    # stakes under a sentinel and stakes that never pass a non-negative threshold under 0.
+    sentinel = F.lit(2 ** 62).cast("bigint")
+    never = s == F.lit(float("-inf"))
+    keyed = c.withColumn("_cut", F.when(always, sentinel).when(never, F.lit(0))
+                         .otherwise(F.greatest(cut, F.lit(0))))
+    counts = materialize(keyed.groupBy("event_type", "_cut").agg(F.count(F.lit(1)).alias("_n")),
+                         "threshold-histogram")
+    totals = counts.groupBy("event_type").agg(
+        F.sum("_n").alias("candidates"),
+        F.coalesce(F.sum(F.when(F.col("_cut") == sentinel, F.col("_n"))), F.lit(0)).alias("_always_n"))
+    hist = counts.where((F.col("_cut") > 0) & (F.col("_cut") != sentinel))
     totals = totals.withColumn("budget", F.floor(F.col("candidates") * F.lit(float(share))).cast("bigint"))
     w = Window.partitionBy("event_type").orderBy(F.col("_cut").desc())
     hist = (hist.withColumn("_at_or_above", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))

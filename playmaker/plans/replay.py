@@ -6,10 +6,11 @@
   same input adds no duplicates;
 * ``offers_table``: the offers table upserted from the offers (see ``OffersTable``);
 * ``dead_letters``: offers the table cannot key, with the error;
-* ``rejections``: the audit of every rejected candidate;
+* ``decisions``: every candidate, partitioned by decision; the folders other than
+  ``decision=offered`` are the audit of every rejected candidate;
 * ``skipped``: counts of invalid and redelivered input records per log.
 
-The candidates are materialised once and every output is derived from them.
+The candidates are computed and written once; every other output is derived from that write.
 """
 
 from __future__ import annotations
@@ -46,8 +47,10 @@ class ReplayOutputs:
         return f"{self.root}/dead_letters/run={self.run_id}"
 
     @property
-    def rejections(self) -> str:
-        return f"{self.root}/rejections/run={self.run_id}"
+    def decisions(self) -> str:
+        """Every candidate with its decision, one folder per decision; all but ``offered`` are
+        the rejection audit."""
+        return f"{self.root}/decisions/run={self.run_id}"
 
     @property
     def skipped(self) -> str:
@@ -72,15 +75,21 @@ def skipped_counts(inp: Inputs) -> DataFrame:
 
 def run_offer_replay(spark: SparkSession, root: str, out: str, run_id: str = "replay",
                      stored_offers: DataFrame | None = None) -> ReplayOutputs:
-    inp = Inputs(spark, root, shared=True)
+    inp = Inputs(spark, root)
     paths = ReplayOutputs(out.rstrip("/"), run_id)
-    cands = inp.candidates
-    offers_with_ts = cands.where(F.col("decision") == F.lit("offered")).select(
+    # One pass over the candidates: written once, partitioned by decision, so the offers and
+    # the rejection audit are separate folders of the same write.
+    audit_cols = ["event_seq", "bet_seq", "event_id", "event_type", "bet_id", "player_id", "stake",
+                  "min_stake", "reward", "event_ts"]
+    inp.candidates.select(*audit_cols, "decision").write.mode("overwrite") \
+        .partitionBy("decision").parquet(paths.decisions)
+    decided = spark.read.parquet(paths.decisions)
+    offers_with_ts = decided.where(F.col("decision") == F.lit("offered")).select(
         *OFFER_LOG_COLUMNS, "event_ts")
 
     offers_with_ts.select(*OFFER_LOG_COLUMNS).write.mode("overwrite").parquet(paths.offer_log)
-    dead_letters(offers_with_ts.select(*OFFER_LOG_COLUMNS)).write.mode("overwrite").parquet(paths.dead_letters)
-    offer_ops.rejection_audit(cands).write.mode("overwrite").parquet(paths.rejections)
+    logged = spark.read.parquet(paths.offer_log)
+    dead_letters(logged).write.mode("overwrite").parquet(paths.dead_letters)
     skipped_counts(inp).write.mode("overwrite").parquet(paths.skipped)
 
     table = OffersTable(spark, paths.offers_table)
@@ -92,6 +101,14 @@ def run_offer_replay(spark: SparkSession, root: str, out: str, run_id: str = "re
     return paths
 
 
+def rejection_audit_of(spark: SparkSession, paths: ReplayOutputs) -> DataFrame:
+    """The rejection audit written by a run: every candidate not offered, with its reason."""
+    decided = spark.read.parquet(paths.decisions)
+    return (decided.where(F.col("decision") != F.lit("offered"))
+            .select("event_seq", "bet_seq", "event_id", "event_type", "bet_id", "player_id", "stake",
+                    F.col("decision").alias("reason"), "min_stake"))
+
+
 def offer_replay(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole batch job into a new folder and return the offer log it wrote."""
     paths = run_offer_replay(spark, root, job_dir(spark, "offer-replay"))
