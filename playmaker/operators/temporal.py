@@ -129,7 +129,11 @@ def asof_join(left: DataFrame, right: DataFrame, *, key: str, at: str,
     clash = set(lcols) & set(rcols)
     if clash:
         raise ValueError(f"left and right share columns {sorted(clash)}")
-    lb, rb = lb.alias("_l"), rb.alias("_r")
+    # The output of a fan-out join is far larger than its input, so the exchange keeps the full
+    # shuffle parallelism instead of being coalesced to the (small) input's size.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lb = lb.repartition(parts, key, "_b", "_s").alias("_l")
+    rb = rb.repartition(parts, key, "_b", "_s").alias("_r")
     L, R = (lambda n: F.col(f"_l.{n}")), (lambda n: F.col(f"_r.{n}"))
     cond = ((L(key) == R(key)) & (L("_b") == R("_b")) & (L("_s") == R("_s"))
             & (R(valid_from).isNull() | (R(valid_from) <= L(at)))

@@ -6,8 +6,8 @@
   same input adds no duplicates;
 * ``offers_table``: the offers table upserted from the offers (see ``OffersTable``);
 * ``dead_letters``: offers the table cannot key, with the error;
-* ``decisions``: every candidate, partitioned by decision; the folders other than
-  ``decision=offered`` are the audit of every rejected candidate;
+* ``decisions``: every candidate with its decision; the rows not offered are the audit of every
+  rejected candidate;
 * ``skipped``: counts of invalid and redelivered input records per log.
 
 The candidates are computed and written once; every other output is derived from that write.
@@ -48,8 +48,7 @@ class ReplayOutputs:
 
     @property
     def decisions(self) -> str:
-        """Every candidate with its decision, one folder per decision; all but ``offered`` are
-        the rejection audit."""
+        """Every candidate with its decision; all but ``offered`` are the rejection audit."""
         return f"{self.root}/decisions/run={self.run_id}"
 
     @property
@@ -77,12 +76,11 @@ def run_offer_replay(spark: SparkSession, root: str, out: str, run_id: str = "re
                      stored_offers: DataFrame | None = None) -> ReplayOutputs:
     inp = Inputs(spark, root)
     paths = ReplayOutputs(out.rstrip("/"), run_id)
-    # One pass over the candidates: written once, partitioned by decision, so the offers and
-    # the rejection audit are separate folders of the same write.
+    # One pass over the candidates: written once with their decisions; the offers and the
+    # rejection audit are both read from that write.
     audit_cols = ["event_seq", "bet_seq", "event_id", "event_type", "bet_id", "player_id", "stake",
                   "min_stake", "reward", "event_ts"]
-    inp.candidates.select(*audit_cols, "decision").write.mode("overwrite") \
-        .partitionBy("decision").parquet(paths.decisions)
+    inp.candidates.select(*audit_cols, "decision").write.mode("overwrite").parquet(paths.decisions)
     decided = spark.read.parquet(paths.decisions)
     offers_with_ts = decided.where(F.col("decision") == F.lit("offered")).select(
         *OFFER_LOG_COLUMNS, "event_ts")

@@ -91,8 +91,8 @@ class OffersTable:
         version = 1 if current is None else current + 1
         rows.select(*TABLE_COLUMNS, *POSITION_COLUMNS).write.mode("errorifexists").parquet(
             self._version_path(version))
-        commit = self.spark.createDataFrame([(version, self._version_path(version))],
-                                            "version BIGINT, path STRING")
+        commit = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"),
+                                            F.lit(self._version_path(version)).alias("path"))
         commit.coalesce(1).write.mode("append").parquet(self._commits)
         return version
 

@@ -52,9 +52,13 @@ def _type_ok(name: str, kind: str) -> Column:
 def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     """All records of ``topic`` with ``reason`` (null when decodable) and the typed fields."""
     fields = TOPIC_FIELDS[topic]
+    # One row per (topic, partition, offset); the value is parsed inside that aggregate, so
+    # later filters on the outcome refer to the parsed column instead of parsing again.
     parsed = (records.where(F.col("topic") == F.lit(topic))
-              .dropDuplicates(["topic", "partition", "offset"])
-              .withColumn("_v", F.expr("try_parse_json(value)")))
+              .groupBy("topic", "partition", "offset")
+              .agg(F.first("timestamp").alias("timestamp"), F.first("key").alias("key"),
+                   F.first("value").alias("value"),
+                   F.first(F.expr("try_parse_json(value)")).alias("_v")))
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     missing = F.lit(False)
     wrong = F.lit(False)
