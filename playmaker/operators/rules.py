@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmaker.operators.temporal import asof_join, validity_intervals
+from playmaker.operators.temporal import asof_join, blocked_validity_intervals
 
 # Rule histories up to this many versions are broadcast whole to the event scan.
 RULE_BROADCAST_ROWS = 200_000
@@ -28,8 +28,9 @@ def rule_versions(changelog: DataFrame) -> DataFrame:
         F.when(~deleted, F.col("active")).alias("active"),
         "record_ts" if "record_ts" in changelog.columns else F.lit(None).cast("timestamp").alias("record_ts"),
     )
-    # Snapshot rows have a null seq, which sorts first in ascending order.
-    return validity_intervals(versions, ["event_type"], "seq").select(*VERSION_COLUMNS, "record_ts")
+    # Few keys with long histories: the blocked form keeps one key's history out of one task.
+    # Snapshot rows have a null seq and come first.
+    return blocked_validity_intervals(versions, ["event_type"], "seq").select(*VERSION_COLUMNS, "record_ts")
 
 
 def current_rules(versions: DataFrame) -> DataFrame:

@@ -33,6 +33,39 @@ def validity_intervals(df: DataFrame, keys, pos: str = "seq", valid_from: str =
     return out
 
 
+def blocked_validity_intervals(df: DataFrame, keys, pos: str = "seq", valid_from: str = "valid_from",
+                               valid_to: str = "valid_to", rows_per_block: int = 1_000_000) -> DataFrame:
+    """``validity_intervals`` for changelogs with few keys and long histories.
+
+    A window partitioned by the key alone would put each key's whole history in one task. Here
+    positions are cut into global blocks of about ``rows_per_block`` rows; ``lead`` runs per
+    (key, block), and the last record of a block takes the first position of the key in a later
+    block from a small per-(key, block) table. Rows with a null position sort first, as in an
+    ascending window, and end at the key's first position.
+    """
+    stats = df.agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"), F.count(pos).alias("n")).first()
+    if not stats["n"]:
+        return validity_intervals(df, keys, pos, valid_from, valid_to)
+    blocks = max(1, -(-stats["n"] // rows_per_block))
+    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // blocks))
+    blk = F.when(F.col(pos).isNull(), F.lit(-1)).otherwise(
+        F.expr(f"({pos} - {stats['lo']}) div {width}"))
+    blocked = df.withColumn("_blk", blk)
+    firsts = blocked.groupBy(*keys, "_blk").agg(F.min(pos).alias("_first"))
+    later = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
+    carry = firsts.withColumn("_next_block_first", F.min("_first").over(later)).drop("_first")
+    carry = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_blk").alias("_c_blk"),
+                         "_next_block_first")
+    inner = Window.partitionBy(*keys, "_blk").orderBy(pos)
+    with_lead = blocked.withColumn("_lead", F.lead(pos).over(inner))
+    # Null keys form their own group, as in a window, so the join is null-safe.
+    cond = [with_lead[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys] + [with_lead["_blk"] == carry["_c_blk"]]
+    joined = with_lead.join(carry, cond, "left").drop(*[f"_c_{k}" for k in keys], "_c_blk")
+    return (joined.withColumn(valid_from, F.col(pos))
+            .withColumn(valid_to, F.coalesce("_lead", "_next_block_first"))
+            .drop("_blk", "_lead", "_next_block_first"))
+
+
 def latest_per_key(df: DataFrame, keys, order, columns) -> DataFrame:
     """The row with the greatest ``order`` per key, as a partial (map-side) aggregate.
 
