@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmaker.operators.temporal import asof_join, blocked_validity_intervals
+from playmaker.operators.temporal import asof_join, blocked_validity_intervals, latest_per_key
 
 # Rule histories up to this many versions are broadcast whole to the event scan.
 RULE_BROADCAST_ROWS = 200_000
@@ -33,11 +33,18 @@ def rule_versions(changelog: DataFrame) -> DataFrame:
     return blocked_validity_intervals(versions, ["event_type"], "seq").select(*VERSION_COLUMNS, "record_ts")
 
 
-def current_rules(versions: DataFrame) -> DataFrame:
-    """The latest version per key (``valid_to`` null), dropped only afterwards when deleted."""
-    return (versions.where(F.col("valid_to").isNull() & ~F.col("deleted"))
-            .select("event_type", "min_stake", "reward", "active",
-                    F.col("valid_from").alias("since_seq")))
+def current_rules(changelog: DataFrame) -> DataFrame:
+    """The rules in force after every change: the latest change per key, taken as a partial
+    (map-side) aggregate, and only then dropped when it is a delete.
+
+    ``changelog`` is the flat form of ``rule_cdc_scan``; snapshot rows (null ``seq``) count as
+    older than every change. ``since_seq`` is the position of that change, null for a snapshot row.
+    """
+    order = F.struct(F.col("seq").isNotNull(), F.col("seq"))
+    latest = latest_per_key(changelog, ["event_type"], order,
+                            ["seq", "op", "min_stake", "reward", "active"])
+    return (latest.where(F.col("op") != F.lit("d"))
+            .select("event_type", "min_stake", "reward", "active", F.col("seq").alias("since_seq")))
 
 
 def rules_as_of(events: DataFrame, versions: DataFrame, versions_bound: int | None = None) -> DataFrame:

@@ -240,7 +240,7 @@ WHERE h.next_open = false
 
 def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return reports.rule_backtest(inp.candidates, rule_ops.current_rules(inp.versions))
+    return reports.rule_backtest(inp.candidates, rule_ops.current_rules(inp.changelog))
 
 
 RULE_BACKTEST_SQL = BASE_CTES + """,
@@ -257,7 +257,7 @@ GROUP BY ALL
 
 def stake_threshold_for_budget(spark: SparkSession, root: str, share: float = 0.1) -> DataFrame:
     inp = Inputs(spark, root)
-    return reports.stake_threshold_for_budget(inp.candidates, rule_ops.current_rules(inp.versions), share)
+    return reports.stake_threshold_for_budget(inp.candidates, rule_ops.current_rules(inp.changelog), share)
 
 
 def offer_dead_letters(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ SELECT event_type, valid_from, valid_to, deleted, min_stake, reward, active FROM
 
 
 def current_rules(spark: SparkSession, root: str) -> DataFrame:
-    return ops.current_rules(Inputs(spark, root).versions)
+    return ops.current_rules(Inputs(spark, root).changelog)
 
 
 CURRENT_RULES_SQL = BASE_CTES + """

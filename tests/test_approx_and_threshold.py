@@ -70,7 +70,7 @@ def test_heavy_bettors_bounds(spark, root):
 def test_stake_threshold_matches_brute_force(spark, root):
     inp = Inputs(spark, root)
     cands = inp.candidates.select("event_type", "stake").collect()
-    rules = [r.event_type for r in current_rules(inp.versions).collect()]
+    rules = [r.event_type for r in current_rules(inp.changelog).collect()]
     got = {r.event_type: r for r in offer_jobs.stake_threshold_for_budget(spark, root).collect()}
     assert set(got) == set(rules)
     for t in rules:
