@@ -132,7 +132,9 @@ def offers_by_rule_version(versions: DataFrame, judged: DataFrame, candidates: D
               .drop("_vt", "_vf"))
     joined = (joined.join(c, (joined["event_type"] == c["_vt"]) & joined["valid_from"].eqNullSafe(c["_vf"]),
                           "left").drop("_vt", "_vf"))
-    zero = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+    def zero(name: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+
     return joined.select("event_type", "valid_from", "deleted", zero("events"), zero("candidates"),
                          zero("offered"), zero("inactive"), zero("below_min_stake"), zero("no_rule"))
 

@@ -19,18 +19,14 @@ GRID_BROADCAST_ROWS = 2_000_000
 
 
 def validity_intervals(df: DataFrame, keys, pos: str = "seq", valid_from: str = "valid_from",
-                       valid_to: str = "valid_to", extra_window=None) -> DataFrame:
+                       valid_to: str = "valid_to") -> DataFrame:
     """Add ``valid_from`` (this record's position) and ``valid_to`` (the next record's, or null).
 
     ``lead`` is computed over every record, so a record that closes or deletes still ends the
-    version before it. ``extra_window`` may add more window columns over the same ordering,
-    which Spark evaluates in the same exchange and sort.
+    version before it.
     """
     w = Window.partitionBy(*keys).orderBy(pos)
-    out = df.withColumn(valid_from, F.col(pos)).withColumn(valid_to, F.lead(pos).over(w))
-    for name, fn in (extra_window or {}).items():
-        out = out.withColumn(name, fn(w))
-    return out
+    return df.withColumn(valid_from, F.col(pos)).withColumn(valid_to, F.lead(pos).over(w))
 
 
 def blocked_validity_intervals(df: DataFrame, keys, pos: str = "seq", valid_from: str = "valid_from",

@@ -9,6 +9,7 @@ so a replayed or late batch can never replace a newer offer with an older one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,8 @@ class OffersTable:
     def latest_version(self) -> int | None:
         try:
             row = self.spark.read.parquet(self._commits).agg(F.max("version")).first()
-        except Exception as err:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):   # no commit yet
                 return None
             raise
         return row[0]

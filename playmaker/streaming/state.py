@@ -35,8 +35,6 @@ OPEN_BET = T.StructType([T.StructField("seq", T.LongType(), True),
 
 # Rows entering the operator: kind 0 is a bet record, kind 1 a match event.
 BET_KIND, EVENT_KIND = 0, 1
-INPUT_COLUMNS = ["kind", "seq", "record_ts", "event_id", "salt", "bet_id", "player_id", "market",
-                 "stake", "status", "event_type"]
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("event_seq", T.LongType(), True), T.StructField("event_id", T.StringType(), True),
     T.StructField("event_type", T.StringType(), True),
