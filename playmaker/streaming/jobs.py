@@ -130,7 +130,19 @@ def keyed_records(bets: DataFrame, events: DataFrame | None, salts: int) -> Data
     return b.unionByName(e)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """The keyed state operator runs only on the RocksDB state store, which also keeps large
+    state on local disk instead of the executor heap; select it when the session has not."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def open_bet_candidates(records: DataFrame) -> DataFrame:
+    use_rocksdb_state(records.sparkSession)
     out = (records.groupBy("event_id", "salt")
            .transformWithStateInPandas(st.OpenBetsProcessor(), outputStructType=st.CANDIDATE_SCHEMA,
                                        outputMode="Append", timeMode="None"))
