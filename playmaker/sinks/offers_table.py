@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from playmaker import schemas
 from playmaker.functions.records import utc_wall_clock
-from playmaker.operators.reports import latest_offer_per_player
 
 OFFER_COLUMNS = [f.name for f in schemas.OFFER.fields]
 TABLE_COLUMNS = OFFER_COLUMNS + ["updated_at"]
@@ -113,17 +112,18 @@ class OffersTable:
         before = self.read_full()
         check_schema(before.schema)
         new = writable(offers)
-        latest = latest_offer_per_player(new)
+        cols = ["bet_id", "event_id", "event_type", "stake", "reward", "event_seq", "bet_seq"]
+        # One pass per player: the newest offer and, for a row written for the first time,
+        # the record time of the earliest offer.
+        aggs = [F.max_by(F.struct(*cols), F.struct("event_seq", "bet_seq")).alias("_o")]
         if first_written is None:
-            stamp = (new.groupBy("player_id")
-                     .agg(F.min_by("event_ts", "event_seq").alias("_first_ts"))
-                     .select("player_id", utc_wall_clock("_first_ts").alias("_stamp")))
-        else:
-            stamp = new.select("player_id").distinct().withColumn("_stamp", first_written)
-        incoming = latest.join(stamp, "player_id", "left").select(
-            "player_id", *[F.col(c).alias(f"n_{c}") for c in OFFER_COLUMNS if c != "player_id"],
-            F.col("event_seq").alias("n_event_seq"), F.col("bet_seq").alias("n_bet_seq"),
-            F.col("_stamp").alias("n_stamp"))
+            aggs.append(F.min_by("event_ts", "event_seq").alias("_first_ts"))
+        per_player = new.groupBy("player_id").agg(*aggs)
+        stamp = (utc_wall_clock("_first_ts") if first_written is None else first_written)
+        incoming = per_player.select(
+            "player_id", *[F.col(f"_o.{c}").alias(f"n_{c}") for c in OFFER_COLUMNS if c != "player_id"],
+            F.col("_o.event_seq").alias("n_event_seq"), F.col("_o.bet_seq").alias("n_bet_seq"),
+            stamp.alias("n_stamp"))
         newer = F.col("n_event_seq").isNotNull() & (
             F.col("offer_event_seq").isNull()
             | (F.struct("n_event_seq", "n_bet_seq") > F.struct("offer_event_seq", "offer_bet_seq")))

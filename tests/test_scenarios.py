@@ -10,7 +10,6 @@ import math
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 import model
 from playmaker.plans import offer_jobs, table_jobs
@@ -216,3 +215,34 @@ def test_random_interleavings_match_model(spark, seed):
         else:
             w.delete_rule(rnd.choice(["GOAL", "RED_CARD"]))
     run(spark, w)
+
+
+def test_generated_histories_match_model(spark):
+    """Hypothesis draws short histories of bets, goals and rule edits on two matches."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    step = st.one_of(
+        st.tuples(st.just("bet"), st.integers(1, 4), st.sampled_from([5.0, 10.0, 20.0, float("nan")]),
+                  st.sampled_from(["OPEN", "OPEN", "SETTLED", "VOID"]), st.sampled_from(["match-1", "match-2"])),
+        st.tuples(st.just("goal"), st.sampled_from(["match-1", "match-2"]), st.sampled_from(["GOAL", "RED_CARD"])),
+        st.tuples(st.just("rule"), st.sampled_from(["GOAL", "RED_CARD"]), st.sampled_from([5, 15]),
+                  st.booleans()),
+        st.tuples(st.just("delete"), st.sampled_from(["GOAL", "RED_CARD"])))
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(step, min_size=5, max_size=30))
+    def check(steps):
+        w = World().rule("GOAL", 10)
+        for s in steps:
+            if s[0] == "bet":
+                w.bet(s[1], s[2], status=s[3], match=s[4])
+            elif s[0] == "goal":
+                w.goal(s[1], s[2])
+            elif s[0] == "rule":
+                w.change("u", s[1], min_stake=s[2], active=s[3])
+            else:
+                w.delete_rule(s[1])
+        run(spark, w)
+
+    check()

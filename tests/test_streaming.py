@@ -136,3 +136,34 @@ def test_offers_table_stream_keeps_newest_offer(spark):
     cols = ["player_id", "bet_id", "event_id", "event_type", "stake", "reward"]
     assert compare.canonical_rows(compare.spark_rows(table), cols) == \
         compare.canonical_rows(compare.spark_rows(latest), cols)
+
+
+def test_live_rules_stream_equals_rules_as_of(spark):
+    w = scenario(13)
+    root, _ = batch_offers(spark, w)
+    seqs = sorted({r[0] for r in w.events + w.changes})
+    folder = w.write_split(spark, tempfile.mkdtemp(prefix="split-", dir="/tmp"),
+                           [seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3]])
+    _, events, rules = stream_inputs(spark, folder)
+    t = spark.createDataFrame(w.rules, "event_type STRING, min_stake DECIMAL(10,2), reward STRING, active BOOLEAN")
+    out = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    jobs.live_rules_job(events, rules, t, out, f"{out}/ckpt")
+    got = jobs.read_batches(spark, f"{out}/judged")
+    assert len(glob.glob(f"{out}/judged/batch=*")) == 3
+    compare.assert_same(got, compare.duckdb_result(REFERENCE_SQL["rules_as_of"], root), "live rules")
+
+
+def test_bet_scan_restart_neither_loses_nor_repeats(spark):
+    w = scenario(17)
+    root, _ = batch_offers(spark, w)
+    seqs = sorted({r[0] for r in w.bets})
+    full = w.write_split(spark, tempfile.mkdtemp(prefix="split-", dir="/tmp"), [seqs[len(seqs) // 2]])
+    live = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    os.makedirs(os.path.join(live, "bets"))
+    shutil.copy2(os.path.join(full, "bets", "bets-000.parquet"), os.path.join(live, "bets"))
+    out = tempfile.mkdtemp(prefix="scan-", dir="/tmp")
+    jobs.bet_scan(read_log_stream(spark, os.path.join(live, "bets"), "bets"), f"{out}/sink", f"{out}/ckpt")
+    shutil.copy2(os.path.join(full, "bets", "bets-001.parquet"), os.path.join(live, "bets"))
+    jobs.bet_scan(read_log_stream(spark, os.path.join(live, "bets"), "bets"), f"{out}/sink", f"{out}/ckpt")
+    got = jobs.read_batches(spark, f"{out}/sink")
+    compare.assert_same(got, compare.duckdb_result(REFERENCE_SQL["bet_stream_scan"], root), "bet scan")
