@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmaker.functions.records import not_nan
 from playmaker.operators import bets as ops
 from playmaker.plans.inputs import Inputs
-from playmaker.plans.reference_sql import BASE_CTES
+from playmaker.plans.expected_sql import BASE_CTES
 
 # The processing position that open_bets_at_time reports on unless told otherwise.
 DEFAULT_AS_OF = 227010000000000000

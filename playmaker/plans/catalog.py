@@ -1,4 +1,4 @@
-"""Every batch job of the library by name, with the reference SQL that states its result.
+"""Every batch job of the library by name, with the expected-result SQL that states its result.
 
 Used by the command line (``python -m playmaker``) and by the tests.
 """
@@ -78,7 +78,7 @@ JOBS = {
     "topic_key_mismatch": ingest_jobs.topic_key_mismatch,
 }
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "bet_record_validation": log_jobs.BET_RECORD_VALIDATION_SQL,
     "match_event_validation": log_jobs.MATCH_EVENT_VALIDATION_SQL,
     "redelivered_records": log_jobs.REDELIVERED_RECORDS_SQL,

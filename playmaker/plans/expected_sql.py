@@ -1,4 +1,4 @@
-"""Shared building blocks of the reference SQL kept beside each job as its own test.
+"""Shared building blocks of the expected-result SQL kept beside each job as its own test.
 
 The SQL runs on DuckDB over views named after the input tables. Each job module appends its own
 final ``SELECT`` to these common table expressions, so the test states the expected result in

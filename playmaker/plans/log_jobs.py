@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmaker.plans.inputs import Inputs
-from playmaker.plans.reference_sql import BASE_CTES
+from playmaker.plans.expected_sql import BASE_CTES
 from playmaker.sources import cdc, logs
 
 

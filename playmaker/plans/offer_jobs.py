@@ -10,7 +10,7 @@ from playmaker.operators import offers as ops
 from playmaker.operators import reports
 from playmaker.operators import rules as rule_ops
 from playmaker.plans.inputs import Inputs
-from playmaker.plans.reference_sql import BASE_CTES
+from playmaker.plans.expected_sql import BASE_CTES
 from playmaker.sinks.offers_table import dead_letters
 
 

@@ -9,7 +9,7 @@ from playmaker.functions.records import seconds_between
 from playmaker.operators import reports
 from playmaker.operators import rules as ops
 from playmaker.plans.inputs import Inputs
-from playmaker.plans.reference_sql import BASE_CTES
+from playmaker.plans.expected_sql import BASE_CTES
 from playmaker.sources import cdc
 
 

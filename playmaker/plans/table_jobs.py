@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmaker import schemas
 from playmaker.plans.inputs import Inputs
-from playmaker.plans.reference_sql import BASE_CTES
+from playmaker.plans.expected_sql import BASE_CTES
 from playmaker.session import job_dir
 from playmaker.sinks.offers_table import OffersTable, schema_guard
 from playmaker.sources.tables import table_path

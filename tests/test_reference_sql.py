@@ -8,15 +8,15 @@ import os
 import pytest
 
 import compare
-from playmaker.plans.catalog import JOBS, REFERENCE_SQL
+from playmaker.plans.catalog import JOBS, EXPECTED_SQL
 
-CHECKED = sorted(n for n in REFERENCE_SQL if n in JOBS)
+CHECKED = sorted(n for n in EXPECTED_SQL if n in JOBS)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_expected_sql(spark, data_root, folder, name):
     root = os.path.join(data_root, folder)
     df = JOBS[name](spark, root)
-    expected = compare.duckdb_result(REFERENCE_SQL[name], root)
+    expected = compare.duckdb_result(EXPECTED_SQL[name], root)
     compare.assert_same(df, expected, f"{name}@{folder}")

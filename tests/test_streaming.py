@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import compare
 from playmaker.operators import offers as offer_ops
-from playmaker.plans.catalog import REFERENCE_SQL
+from playmaker.plans.catalog import EXPECTED_SQL
 from playmaker.plans.inputs import Inputs
 from playmaker.sinks.offers_table import OffersTable
 from playmaker.streaming import jobs
@@ -113,7 +113,7 @@ def test_open_bets_state_equals_batch(spark):
     bets = read_log_stream(spark, os.path.join(folder, "bets"), "bets", max_files_per_trigger=1)
     jobs.open_bets_state_job(bets, ckpt)
     got = jobs.read_open_bets_state(spark, ckpt)
-    expected = compare.duckdb_result(REFERENCE_SQL["open_bets_per_match"], root)
+    expected = compare.duckdb_result(EXPECTED_SQL["open_bets_per_match"], root)
     compare.assert_same(got, expected, "open bets state")
 
 
@@ -150,7 +150,7 @@ def test_live_rules_stream_equals_rules_as_of(spark):
     jobs.live_rules_job(events, rules, t, out, f"{out}/ckpt")
     got = jobs.read_batches(spark, f"{out}/judged")
     assert len(glob.glob(f"{out}/judged/batch=*")) == 3
-    compare.assert_same(got, compare.duckdb_result(REFERENCE_SQL["rules_as_of"], root), "live rules")
+    compare.assert_same(got, compare.duckdb_result(EXPECTED_SQL["rules_as_of"], root), "live rules")
 
 
 def test_bet_scan_restart_neither_loses_nor_repeats(spark):
@@ -166,4 +166,4 @@ def test_bet_scan_restart_neither_loses_nor_repeats(spark):
     shutil.copy2(os.path.join(full, "bets", "bets-001.parquet"), os.path.join(live, "bets"))
     jobs.bet_scan(read_log_stream(spark, os.path.join(live, "bets"), "bets"), f"{out}/sink", f"{out}/ckpt")
     got = jobs.read_batches(spark, f"{out}/sink")
-    compare.assert_same(got, compare.duckdb_result(REFERENCE_SQL["bet_stream_scan"], root), "bet scan")
+    compare.assert_same(got, compare.duckdb_result(EXPECTED_SQL["bet_stream_scan"], root), "bet scan")
