@@ -106,6 +106,7 @@ EXPECTED_SQL = {
     "unruled_event_types": rule_jobs.UNRULED_EVENT_TYPES_SQL,
     "rule_effect_delay": rule_jobs.RULE_EFFECT_DELAY_SQL,
     "cdc_table_filter": rule_jobs.CDC_TABLE_FILTER_SQL,
+    "live_rule_edit_latency": rule_jobs.LIVE_RULE_EDIT_LATENCY_SQL,
     "open_bets_asof_join": offer_jobs.OPEN_BETS_ASOF_JOIN_SQL,
     "event_fanout_counts": offer_jobs.EVENT_FANOUT_COUNTS_SQL,
     "idle_match_events": offer_jobs.IDLE_MATCH_EVENTS_SQL,
@@ -125,6 +126,7 @@ EXPECTED_SQL = {
     "offers_by_rule_version": offer_jobs.OFFERS_BY_RULE_VERSION_SQL,
     "offers_on_closed_bets": offer_jobs.OFFERS_ON_CLOSED_BETS_SQL,
     "rule_backtest": offer_jobs.RULE_BACKTEST_SQL,
+    "stake_threshold_for_budget": offer_jobs.STAKE_THRESHOLD_FOR_BUDGET_SQL,
     "offer_table_refresh": table_jobs.OFFER_TABLE_REFRESH_SQL,
     "offers_table_scan": table_jobs.OFFERS_TABLE_SCAN_SQL,
     "offer_table_diff": table_jobs.OFFER_TABLE_DIFF_SQL,

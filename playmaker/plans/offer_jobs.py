@@ -268,3 +268,38 @@ OFFER_DEAD_LETTERS_SQL = BASE_CTES + """
 SELECT player_id, bet_id, event_id, event_type, stake, reward, event_seq, bet_seq, 'null_key' AS error
 FROM offer_rows WHERE player_id IS NULL
 """
+
+
+STAKE_THRESHOLD_FOR_BUDGET_SQL = BASE_CTES + """,
+cur AS (SELECT event_type FROM versions WHERE valid_to IS NULL AND NOT deleted),
+c AS (SELECT c.event_type, c.stake, c.stake_nan,
+             CAST(floor(CASE WHEN c.stake_nan OR isinf(c.stake) THEN 0 ELSE c.stake END * 100) AS BIGINT) AS f
+      FROM cand c JOIN cur ON cur.event_type = c.event_type),
+k AS (SELECT event_type, stake_nan OR stake = 'inf'::DOUBLE AS always,
+             CASE WHEN stake_nan OR isinf(stake) THEN 0
+                  WHEN (f - 1) / 100.0 > stake THEN greatest(f - 1, 0)
+                  WHEN f / 100.0 > stake THEN greatest(f, 0)
+                  WHEN (f + 1) / 100.0 > stake THEN greatest(f + 1, 0)
+                  ELSE greatest(f + 2, 0) END AS cut
+      FROM c),
+tot AS (SELECT event_type, count(*) AS candidates, CAST(floor(0.1 * count(*)) AS BIGINT) AS budget,
+               count(*) FILTER (WHERE always) AS always_n,
+               count(*) FILTER (WHERE NOT always AND cut > 0) AS above_zero
+        FROM k GROUP BY event_type),
+cut_hist AS (SELECT event_type, cut, count(*) AS n FROM k WHERE NOT always AND cut > 0 GROUP BY ALL),
+opts AS (
+  SELECT event_type, 0 AS t, above_zero AS above FROM tot
+  UNION ALL
+  SELECT event_type, cut, coalesce(sum(n) OVER (PARTITION BY event_type ORDER BY cut
+                                                ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)
+  FROM cut_hist),
+best AS (SELECT o.event_type, min(o.t) AS t FROM opts o JOIN tot USING (event_type)
+         WHERE tot.always_n + o.above <= tot.budget GROUP BY o.event_type)
+SELECT cur.event_type, coalesce(tot.candidates, 0) AS candidates, coalesce(tot.budget, 0) AS budget,
+       CASE WHEN tot.event_type IS NULL THEN 0.0 ELSE best.t / 100.0 END AS threshold,
+       CASE WHEN tot.event_type IS NULL THEN 0
+            WHEN best.t IS NULL THEN NULL
+            ELSE tot.always_n + (SELECT o.above FROM opts o WHERE o.event_type = best.event_type AND o.t = best.t LIMIT 1)
+       END AS passing
+FROM cur LEFT JOIN tot ON tot.event_type = cur.event_type LEFT JOIN best ON best.event_type = cur.event_type
+"""

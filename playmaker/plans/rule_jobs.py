@@ -137,3 +137,18 @@ def live_rule_edit_latency(spark: SparkSession, root: str) -> DataFrame:
         "first_event_ts",
         seconds_between("captured_ts", "commit_ts").alias("capture_seconds"),
         seconds_between("first_event_ts", "commit_ts").alias("edit_to_effect_seconds"))
+
+
+LIVE_RULE_EDIT_LATENCY_SQL = BASE_CTES + """
+SELECT v.event_type, v.valid_from, v.deleted, k.commit_ts, k.record_ts AS captured_ts,
+       f.first_event_seq, f.first_ts AS first_event_ts,
+       (epoch_us(k.record_ts) - k.commit_ms * 1000) / 1e6 AS capture_seconds,
+       (epoch_us(f.first_ts) - k.commit_ms * 1000) / 1e6 AS edit_to_effect_seconds
+FROM versions v
+LEFT JOIN changes k ON k.seq = v.valid_from
+LEFT JOIN (SELECT event_type, rule_from, min(event_seq) AS first_event_seq,
+                  arg_min(event_ts, event_seq) AS first_ts
+           FROM judged WHERE rule_from IS NOT NULL GROUP BY ALL) f
+  ON f.event_type = v.event_type AND f.rule_from = v.valid_from
+WHERE v.valid_from IS NOT NULL
+"""
