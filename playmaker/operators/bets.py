@@ -35,15 +35,15 @@ def bet_history(bets: DataFrame) -> DataFrame:
             .drop("_prev_seq")
             .withColumn("is_open", is_open()))
     later = w.rowsBetween(1, Window.unboundedFollowing)
-    return (once
-            .withColumn("valid_from", F.col("seq"))
-            .withColumn("valid_to", F.lead("seq").over(w))
-            .withColumn("prev_open", F.lag("is_open").over(w))
-            .withColumn("next_open", F.lead("is_open").over(w))
-            .withColumn("next_status", F.lead("status").over(w))
-            .withColumn("next_ts", F.lead("record_ts").over(w))
-            .withColumn("open_later", F.coalesce(F.max(F.col("is_open").cast("int")).over(later) == 1,
-                                                 F.lit(False))))
+    return once.withColumns({
+        "valid_from": F.col("seq"),
+        "valid_to": F.lead("seq").over(w),
+        "prev_open": F.lag("is_open").over(w),
+        "next_open": F.lead("is_open").over(w),
+        "next_status": F.lead("status").over(w),
+        "next_ts": F.lead("record_ts").over(w),
+        "open_later": F.coalesce(F.max(F.col("is_open").cast("int")).over(later) == 1, F.lit(False)),
+    })
 
 
 def bet_validity_intervals(history: DataFrame) -> DataFrame:

@@ -127,31 +127,31 @@ def asof_join(left: DataFrame, right: DataFrame, *, key: str, at: str,
                                          F.count(F.lit(1)).alias("_nl")))
     rstats = (right_sizes if right_sizes is not None
               else right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")))
+    nb = F.greatest(F.lit(1), F.ceil(F.col("_nl") / F.lit(left_rows_per_bucket)))
     grid = (lstats.where(F.col(key).isNotNull()).join(rstats, key, "inner")
-            .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_nl") / F.lit(left_rows_per_bucket))))
-            .withColumn("_w", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_nb"))))
-            .withColumn("_ns", F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(right_rows_per_salt))))
-            .select(key, "_lo", "_hi", "_w", "_ns"))
+            .select(key, "_lo", "_hi",
+                    F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / nb)).alias("_w"),
+                    F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(right_rows_per_salt))).alias("_ns")))
     if grid_rows_bound is not None and grid_rows_bound <= GRID_BROADCAST_ROWS:
         grid = F.broadcast(grid)
     else:
         grid = broadcast_if_small(materialize(grid, "asof-grid"))
 
-    lb = (left.join(grid, key, "inner")
-          .withColumn("_b", F.expr(f"({at} - _lo) div _w"))
-          .withColumn("_s", F.explode(F.sequence(F.lit(0), (F.col("_ns") - 1).cast("int"))))
-          .drop("_lo", "_hi", "_w", "_ns"))
+    lb = left.join(grid, key, "inner").select(
+        *left.columns,
+        F.expr(f"({at} - _lo) div _w").alias("_b"),
+        F.explode(F.sequence(F.lit(0), (F.col("_ns") - 1).cast("int"))).alias("_s"))
 
     start = F.greatest(F.coalesce(F.col(valid_from), F.col("_lo")), F.col("_lo"))
     end = F.least(F.coalesce(F.col(valid_to) - 1, F.col("_hi")), F.col("_hi"))
     salt_src = F.col(salt_by) if salt_by else F.col(valid_from)
     rb = (right.join(grid, key, "inner")
-          .withColumn("_start", start).withColumn("_end", end)
+          .select(*right.columns, "_lo", "_w", "_ns", start.alias("_start"), end.alias("_end"))
           .where(F.col("_start") <= F.col("_end"))
-          .withColumn("_b", F.explode(F.sequence(F.expr("(_start - _lo) div _w"),
-                                                 F.expr("(_end - _lo) div _w"))))
-          .withColumn("_s", F.pmod(F.xxhash64(salt_src), F.col("_ns")).cast("int"))
-          .drop("_lo", "_hi", "_w", "_ns", "_start", "_end"))
+          .select(*right.columns,
+                  F.explode(F.sequence(F.expr("(_start - _lo) div _w"),
+                                       F.expr("(_end - _lo) div _w"))).alias("_b"),
+                  F.pmod(F.xxhash64(salt_src), F.col("_ns")).cast("int").alias("_s")))
 
     lcols = list(left.columns)
     rcols = [c for c in right.columns if c != key]
