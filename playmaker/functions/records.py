@@ -77,7 +77,3 @@ def utc_date(ts) -> Column:
 def utc_wall_clock(ts: str) -> Column:
     """A timestamp as its UTC wall-clock TIMESTAMP_NTZ, whatever the session time zone."""
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({ts}), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
-
-
-def millis_to_timestamp(ms) -> Column:
-    return F.timestamp_millis(c(ms))

@@ -1,5 +1,7 @@
 """Every batch job of the library by name, with the expected-result SQL that states its result.
 
+Streaming jobs appear here in their batch form (the same rows, read once as a batch).
+
 Used by the command line (``python -m playmaker``) and by the tests.
 """
 
@@ -14,6 +16,9 @@ JOBS = {
     "redelivered_records": log_jobs.redelivered_records,
     "late_records": log_jobs.late_records,
     "match_event_resends": log_jobs.match_event_resends,
+    "bet_stream_scan": log_jobs.bet_stream_scan_batch,
+    "match_event_stream_scan": log_jobs.match_event_stream_scan_batch,
+    "stream_ordered_merge": log_jobs.stream_ordered_merge_batch,
     # bets
     "bet_validity_intervals": bet_jobs.bet_validity_intervals,
     "open_bets_per_match": bet_jobs.open_bets_per_match,
