@@ -47,3 +47,26 @@ def test_upsert_keeps_first_written_and_newest_offer(spark):
     again = {r.player_id: r for r in table.read().collect()}
     assert again == first
     assert table.latest_version() == 4
+
+
+def test_batch_job_rerun_adds_nothing(spark):
+    import sys
+    import os
+    sys.path.insert(0, os.path.dirname(__file__))
+    from world import World
+    from playmaker.plans.replay import rejection_audit_of, run_offer_replay
+    w = World().rule("GOAL", 15)
+    w.bet(1, 10), w.bet(2, 20), w.bet(3, 30, player=None)
+    w.goal(), w.goal()
+    root = w.write(spark, tempfile.mkdtemp(prefix="world-", dir="/tmp"))
+    out = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    first = run_offer_replay(spark, root, out)
+    log1 = sorted((tuple(r) for r in spark.read.parquet(first.offer_log).collect()), key=str)
+    table1 = sorted(tuple(r) for r in OffersTable(spark, first.offers_table).read().collect())
+    second = run_offer_replay(spark, root, out)                 # the same input again
+    log2 = sorted((tuple(r) for r in spark.read.parquet(second.offer_log).collect()), key=str)
+    table2 = sorted(tuple(r) for r in OffersTable(spark, second.offers_table).read().collect())
+    assert log1 == log2 and len(log1) == 4
+    assert table1 == table2 and [r[0] for r in table1] == ["player-2"]
+    assert spark.read.parquet(second.dead_letters).count() == 2
+    assert {r.reason for r in rejection_audit_of(spark, second).collect()} == {"below_min_stake"}
