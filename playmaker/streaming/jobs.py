@@ -26,7 +26,7 @@ from playmaker.operators.rules import rule_versions
 from playmaker.operators.stage import materialize
 from playmaker.operators.temporal import asof_join
 from playmaker.sinks.offers_table import OffersTable, dead_letters
-from playmaker.sources import cdc
+from playmaker.sources import cdc, topic_decode
 from playmaker.sources.logs import BET_COLUMNS, MATCH_EVENT_COLUMNS
 from playmaker.streaming import state as st
 
@@ -110,6 +110,25 @@ def merge_scan(bets: DataFrame, events: DataFrame, rules: DataFrame, out: str, c
     run_available(ordered_merge(bets, events, rules), checkpoint, append_batches(out, order))
 
 
+def decode_records(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Decode the landed message log as it arrives: decodable records per topic to
+    ``<out>/decoded/<topic>``, corrupt ones with their reason to ``<out>/corrupt``; a bad record
+    never stops the stream."""
+    def handle(df: DataFrame, batch_id: int) -> None:
+        df = materialize(df, "decode-batch")
+        for topic in topic_decode.TOPIC_FIELDS:
+            topic_decode.decoded(df, topic).write.mode("overwrite").parquet(
+                _batch_dir(f"{out}/decoded/{topic}", batch_id))
+        topic_decode.corrupt_records(df).write.mode("overwrite").parquet(_batch_dir(f"{out}/corrupt", batch_id))
+    run_available(stream, checkpoint, handle)
+
+
+def corrupt_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Corrupt records per topic and reason over every batch decoded so far."""
+    return (read_batches(spark, f"{out}/corrupt").groupBy("topic", "reason")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 # Open bets state -------------------------------------------------------------------------------
 
 def keyed_records(bets: DataFrame, events: DataFrame | None, salts: int) -> DataFrame:

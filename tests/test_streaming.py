@@ -167,3 +167,19 @@ def test_bet_scan_restart_neither_loses_nor_repeats(spark):
     jobs.bet_scan(read_log_stream(spark, os.path.join(live, "bets"), "bets"), f"{out}/sink", f"{out}/ckpt")
     got = jobs.read_batches(spark, f"{out}/sink")
     compare.assert_same(got, compare.duckdb_result(EXPECTED_SQL["bet_stream_scan"], root), "bet scan")
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_decode_stream_counts_equal_batch(spark, data_root, folder):
+    from playmaker.sources import topic_decode
+    from playmaker.sources.tables import Tables
+    root = os.path.join(data_root, folder)
+    out = tempfile.mkdtemp(prefix="decode-", dir="/tmp")
+    stream = read_log_stream(spark, root, "topic_records", glob="topic_records.parquet")
+    jobs.decode_records(stream, out, f"{out}/ckpt")
+    batch = topic_decode.corrupt_record_counts(Tables(spark, root).topic_records)
+    cols = ["topic", "reason", "records"]
+    assert compare.canonical_rows(compare.spark_rows(jobs.corrupt_counts(spark, out)), cols) == \
+        compare.canonical_rows(compare.spark_rows(batch), cols)
+    decoded = jobs.read_batches(spark, f"{out}/decoded/bets")
+    assert decoded.count() == topic_decode.decoded(Tables(spark, root).topic_records, "bets").count()
