@@ -135,6 +135,7 @@ EXPECTED_SQL = {
     "offer_table_refresh": table_jobs.OFFER_TABLE_REFRESH_SQL,
     "offers_table_scan": table_jobs.OFFERS_TABLE_SCAN_SQL,
     "offer_table_diff": table_jobs.OFFER_TABLE_DIFF_SQL,
+    "sink_schema_guard": table_jobs.SINK_SCHEMA_GUARD_SQL,
     "csv_bet_rows": ingest_jobs.CSV_BET_ROWS_SQL,
     "csv_match_event_rows": ingest_jobs.CSV_MATCH_EVENT_ROWS_SQL,
     "csv_rejected_lines": ingest_jobs.CSV_REJECTED_LINES_SQL,

@@ -92,3 +92,16 @@ def sink_schema_guard(spark: SparkSession, root: str) -> DataFrame:
     target = spark.read.parquet(table_path(root, "stored_offers")).schema
     return spark.createDataFrame(schema_guard(target, schemas.OFFER),
                                  "field STRING, offer_type STRING, target_type STRING, ok BOOLEAN")
+
+
+SINK_SCHEMA_GUARD_SQL = """
+WITH f AS (SELECT * FROM (VALUES ('player_id', 'string'), ('bet_id', 'string'), ('event_id', 'string'),
+                                  ('event_type', 'string'), ('stake', 'double'), ('reward', 'string')) v(field, offer_type)),
+t AS (SELECT column_name,
+             CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+                              WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                              WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS target_type
+      FROM (DESCRIBE stored_offers))
+SELECT f.field, f.offer_type, t.target_type, coalesce(t.target_type = f.offer_type, false) AS ok
+FROM f LEFT JOIN t ON t.column_name = f.field
+"""
