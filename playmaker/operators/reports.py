@@ -176,18 +176,22 @@ def stake_threshold_for_budget(candidates: DataFrame, rules: DataFrame, share: f
     types = rules.select("event_type").distinct()
     c = candidates.select("event_type", "stake").join(broadcast_if_small(types), "event_type", "inner")
     s = F.col("stake")
-    n0 = F.floor(s * F.lit(100))
-    # Smallest n among n0-1 .. n0+2 with n/100 > stake, evaluated in doubles as the test will be.
-    cut = F.lit(None).cast("bigint")
+    cents = s * F.lit(100.0)
+    # Whole numbers as doubles; above 2^53 every double is one, and neighbours lie further apart.
+    exact = F.abs(cents) < F.lit(2.0 ** 53)
+    n0 = F.when(exact, F.floor(F.when(exact, cents)).cast("double")).otherwise(cents)
+    step = F.greatest(F.lit(1.0), F.abs(cents) * F.lit(2.0 ** -52))
+    # Smallest n among n0-1 .. n0+2 steps with n/100 > stake, evaluated in doubles as the test will be.
+    cut = F.lit(float("inf"))
     for k in (2, 1, 0, -1):
-        cut = F.when((n0 + F.lit(k)) / F.lit(100.0) > s, n0 + F.lit(k)).otherwise(cut)
+        cut = F.when((n0 + F.lit(k) * step) / F.lit(100.0) > s, n0 + F.lit(k) * step).otherwise(cut)
     always = F.isnan(s) | (s == F.lit(float("inf")))
     # One pass over the candidates: a histogram of cut values per type, with always-passing
     # stakes under a sentinel and stakes that never pass a non-negative threshold under 0.
-    sentinel = F.lit(2 ** 62).cast("bigint")
+    sentinel = F.lit(float("inf"))
     never = s == F.lit(float("-inf"))
-    keyed = c.withColumn("_cut", F.when(always, sentinel).when(never, F.lit(0))
-                         .otherwise(F.greatest(cut, F.lit(0))))
+    keyed = c.withColumn("_cut", F.when(always, sentinel).when(never, F.lit(0.0))
+                         .otherwise(F.greatest(cut, F.lit(0.0))))
     counts = materialize(keyed.groupBy("event_type", "_cut").agg(F.count(F.lit(1)).alias("_n")),
                          "threshold-histogram")
     totals = counts.groupBy("event_type").agg(
@@ -203,7 +207,7 @@ def stake_threshold_for_budget(candidates: DataFrame, rules: DataFrame, share: f
             .groupBy("event_type").agg(F.max("_cut").alias("_need")))
     answer = (totals.join(over, "event_type", "left")
               .withColumn("_n", F.when(F.col("_always_n") <= F.col("budget"),
-                                       F.greatest(F.coalesce("_need", F.lit(0)), F.lit(0)))))
+                                       F.greatest(F.coalesce("_need", F.lit(0.0)), F.lit(0.0)))))
     passing = (hist.join(answer.select("event_type", F.col("_n").alias("_thr")), "event_type")
                .where(F.col("_cut") > F.col("_thr")).groupBy("event_type")
                .agg(F.sum("_n").alias("_above")))

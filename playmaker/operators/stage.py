@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playmaker.session import job_dir
+from playmaker.session import scratch_dir
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
-    path = job_dir(spark, name)
+    path = scratch_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -25,6 +25,7 @@ from playmaker.plans.inputs import Inputs
 from playmaker.functions.records import bet_is_valid
 from playmaker.session import job_dir
 from playmaker.sinks.offers_table import OffersTable, check_schema, dead_letters
+from playmaker.sources.tables import stored_schema
 
 OFFER_LOG_COLUMNS = offer_ops.OFFER_COLUMNS
 
@@ -92,8 +93,9 @@ def run_offer_replay(spark: SparkSession, root: str, out: str, run_id: str = "re
 
     table = OffersTable(spark, paths.offers_table)
     if not table.exists():
-        base = stored_offers if stored_offers is not None else inp.stored_offers
-        check_schema(base.schema)
+        if stored_offers is None:
+            check_schema(stored_schema(spark, inp.root, "stored_offers"))
+        base = inp.stored_offers if stored_offers is None else stored_offers
         table.create_from(base)
     table.upsert(offers_with_ts)
     return paths

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmaker.operators import offers as offer_ops
 from playmaker.session import job_dir
-from playmaker.sinks.offers_table import OffersTable
-from playmaker.sources.tables import Tables
+from playmaker.sinks.offers_table import OffersTable, check_schema
+from playmaker.sources.tables import Tables, stored_schema, table_path
 from playmaker.streaming import jobs
 from playmaker.streaming.sources import read_log_stream
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_log_stream(spark, root, name, glob=f"{name}.parquet")
+    # As a pattern, the path may be one file or a folder of part files; a stream takes no plain file.
+    return read_log_stream(spark, f"{table_path(root, name)[:-1]}[t]", name)
 
 
 def bet_stream_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +63,7 @@ def stream_live_rules(spark: SparkSession, root: str) -> DataFrame:
 def _offer_stream(spark: SparkSession, root: str, name: str) -> jobs.StreamPaths:
     out = job_dir(spark, name)
     t = Tables(spark, root)
+    check_schema(stored_schema(spark, root, "stored_offers"))
     return jobs.offer_stream(_stream(spark, root, "bets"), _stream(spark, root, "match_events"),
                              _stream(spark, root, "rule_changes"), t.promo_rules, t.stored_offers,
                              out, f"{out}/checkpoint")

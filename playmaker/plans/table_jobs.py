@@ -9,8 +9,8 @@ from playmaker import schemas
 from playmaker.plans.inputs import Inputs
 from playmaker.plans.expected_sql import BASE_CTES
 from playmaker.session import job_dir
-from playmaker.sinks.offers_table import OffersTable, schema_guard
-from playmaker.sources.tables import table_path
+from playmaker.sinks.offers_table import OffersTable, check_schema, schema_guard
+from playmaker.sources.tables import stored_schema
 
 
 def refresh_offers_table(spark: SparkSession, root: str, table_path_: str) -> OffersTable:
@@ -18,6 +18,7 @@ def refresh_offers_table(spark: SparkSession, root: str, table_path_: str) -> Of
     inp = Inputs(spark, root)
     table = OffersTable(spark, table_path_)
     if not table.exists():
+        check_schema(stored_schema(spark, root, "stored_offers"))
         table.create_from(inp.stored_offers)
     offers = inp.candidates.where(F.col("decision") == F.lit("offered"))
     table.upsert(offers)
@@ -89,7 +90,7 @@ FROM after a LEFT JOIN stored_offers s ON s.player_id = a.player_id
 
 def sink_schema_guard(spark: SparkSession, root: str) -> DataFrame:
     """Each offer field against the same-named column of the target table, as found on disk."""
-    target = spark.read.parquet(table_path(root, "stored_offers")).schema
+    target = stored_schema(spark, root, "stored_offers")
     return spark.createDataFrame(schema_guard(target, schemas.OFFER),
                                  "field STRING, offer_type STRING, target_type STRING, ok BOOLEAN")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC wall clock, adaptive execution with skew splitting,
@@ -41,8 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from the session (``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``).
-    Only when neither is set, as in a local test session, a fresh temporary folder is taken and
-    registered as the checkpoint folder.
+    Only a local session without either gets a fresh temporary folder. Elsewhere each machine would
+    write to its own disk, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="playmaker-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -58,3 +62,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared work folder for one run of a job."""
     return f"{checkpoint_root(spark)}/jobs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """As ``job_dir``, for an intermediate table: it is deleted when this process ends."""
+    path = job_dir(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def remove() -> None:
+        try:
+            files.delete(folder, True)
+        except (Py4JError, OSError):
+            pass  # the JVM has ended first; nothing else can be done from here
+
+    atexit.register(remove)
+    return path

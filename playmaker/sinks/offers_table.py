@@ -9,6 +9,8 @@ so a replayed or late batch can never replace a newer offer with an older one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,40 +61,47 @@ class OffersTable:
     def _commits(self) -> str:
         return f"{self.path}/commits"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/versions/v{version:010d}"
-
-    def latest_version(self) -> int | None:
+    def latest_commit(self) -> tuple[int, str] | None:
+        """The highest committed version and the folder that holds it."""
         try:
-            row = self.spark.read.parquet(self._commits).agg(F.max("version")).first()
+            row = (self.spark.read.parquet(self._commits)
+                   .agg(F.max("version"), F.max_by("path", "version")).first())
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):   # no commit yet
                 return None
             raise
-        return row[0]
+        return None if row[0] is None else (row[0], row[1])
+
+    def latest_version(self) -> int | None:
+        commit = self.latest_commit()
+        return commit and commit[0]
 
     def exists(self) -> bool:
         return self.latest_version() is not None
 
     def read_full(self) -> DataFrame:
         """The latest committed version, with the offer positions."""
-        version = self.latest_version()
-        if version is None:
+        commit = self.latest_commit()
+        if commit is None:
             raise FileNotFoundError(f"no committed version of the offers table at {self.path}")
-        return self.spark.read.parquet(self._version_path(version))
+        return self.spark.read.parquet(commit[1])
 
     def read(self) -> DataFrame:
         """The table as its users see it: one row per player."""
         return self.read_full().select(*TABLE_COLUMNS)
 
     def commit(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version, then record the commit."""
+        """Write ``rows`` as the next version, then record the commit.
+
+        Every attempt has a folder of its own, so what a stopped write left behind is never read
+        and never in the way.
+        """
         current = self.latest_version()
         version = 1 if current is None else current + 1
-        rows.select(*TABLE_COLUMNS, *POSITION_COLUMNS).write.mode("errorifexists").parquet(
-            self._version_path(version))
+        path = f"{self.path}/versions/v{version:010d}-{uuid.uuid4().hex[:12]}"
+        rows.select(*TABLE_COLUMNS, *POSITION_COLUMNS).write.mode("errorifexists").parquet(path)
         commit = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"),
-                                            F.lit(self._version_path(version)).alias("path"))
+                                            F.lit(path).alias("path"))
         commit.coalesce(1).write.mode("append").parquet(self._commits)
         return version
 

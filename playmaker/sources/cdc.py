@@ -14,13 +14,14 @@ from playmaker.sources.logs import distinct_records
 
 # The captured table that holds the campaign rules.
 RULES_TABLE = "promo_rules"
+RULES_SCHEMA = "public"
 
 CHANGELOG_COLUMNS = ["seq", "event_type", "op", "min_stake", "reward", "active", "commit_ts"]
 
 
-def cdc_table_filter(raw: DataFrame, table: str = RULES_TABLE) -> DataFrame:
-    """Keep each change of ``table`` once; tombstones are kept when they name a rule key."""
-    is_table = F.col("value.source.table") == F.lit(table)
+def cdc_table_filter(raw: DataFrame, table: str = RULES_TABLE, schema: str = RULES_SCHEMA) -> DataFrame:
+    """Keep each change of ``schema.table`` once; tombstones are kept when they name a rule key."""
+    is_table = (F.col("value.source.table") == F.lit(table)) & (F.col("value.source.schema") == F.lit(schema))
     tombstone = F.col("value").isNull() & F.col("key.event_type").isNotNull()
     return distinct_records(raw.where(F.coalesce(is_table, F.lit(False)) | tombstone))
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number (optional sign, fraction, exponent, surrounding white space) or NaN/Infinity.
-DECIMAL_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*\z"
 # An integer: optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 BET_FIELDS = ["bet_id", "player_id", "event_id", "market", "stake", "status"]
 MATCH_EVENT_FIELDS = ["event_id", "minute", "event_type", "home_score", "away_score", "ts"]
@@ -39,16 +39,19 @@ TOPICS = {
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (not line 1) with ``blank``, the split ``fields`` and their count ``n_fields``."""
+    """Data lines (all but line 1) as ``split_fields`` gives them."""
+    return split_fields(lines.where(F.col("line_no") > 1))
+
+
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Lines with ``blank``, the split ``fields`` and their count ``n_fields``."""
     text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")) \
         .otherwise(F.col("line"))
     parts = F.split(text, ",", -1)
     # Position from the end of the last non-empty field; 0 when every field is empty.
     last = F.array_position(F.transform(F.reverse(parts), lambda x: x != F.lit("")), True)
     n_fields = F.when(last == 0, F.lit(0)).otherwise(F.size(parts) - last + 1)
-    # A line delivered twice (same file and line number) is the same line.
-    return (lines.where(F.col("line_no") > 1).dropDuplicates(["file", "line_no"])
-            .withColumn("_text", text)
+    return (lines.withColumn("_text", text)
             .withColumn("blank", F.col("_text").rlike(r"^\s*$"))
             .withColumn("fields", parts)
             .withColumn("n_fields", n_fields.cast("int")))
@@ -86,16 +89,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_summary(lines: DataFrame) -> DataFrame:
-    """Per file: data lines, blank lines, loaded lines and rejected lines."""
+    """Per file: data lines, blank lines, loaded lines and rejected lines; zeros for a lone header."""
     split = split_lines(lines)
     judged = [parse_topic(split, t).select("file", "line_no", "reason") for t in TOPICS]
     outcome = judged[0].unionByName(judged[1])
     counts = outcome.groupBy("file").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
-    per_file = split.groupBy("file").agg(
-        F.first("topic").alias("topic"), F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(F.col("blank"), 1)).alias("blank"))
+    is_data = F.col("line_no") > 1
+    per_file = split_fields(lines).groupBy("file").agg(
+        F.first("topic").alias("topic"), F.count(F.when(is_data, 1)).alias("data_lines"),
+        F.count(F.when(is_data & F.col("blank"), 1)).alias("blank"))
     return (per_file.join(counts, "file", "left")
             .select("file", "topic", "data_lines", "blank",
                     F.coalesce("loaded", F.lit(0)).alias("loaded"),
@@ -113,7 +117,8 @@ def publish(lines: DataFrame, out: str) -> None:
         record = parsed.where(F.col("reason").isNull()).select(
             "file", "line_no", F.col(names[0]).cast("string").alias("key"),
             F.to_json(F.struct(*names)).alias("value"))
-        (record.repartition("file").sortWithinPartitions("file", "line_no").write
+        # Ranges of lines, not whole files: a large file is written by several tasks.
+        (record.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file").parquet(f"{out}/log/topic={topic}"))
     (rejected_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

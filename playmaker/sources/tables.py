@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playmaker import schemas
 
@@ -26,3 +27,8 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def stored_schema(spark: SparkSession, root: str, name: str) -> StructType:
+    """The schema that the files of ``name`` themselves have, whatever is declared for it."""
+    return spark.read.parquet(table_path(root, name)).schema

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END_MARK = "end of record"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # Per topic: (field, kind, Spark type). "string" fields need a JSON string, "number" any JSON
@@ -41,7 +42,9 @@ def _type_ok(name: str, kind: str) -> Column:
     if kind == "string":
         return t == F.lit("STRING")
     if kind == "number":
-        return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        # JSON has no NaN; the loader publishes one as this text.
+        not_a_number = F.expr(f"try_variant_get(_v, '$.{name}', 'string')") == F.lit("NaN")
+        return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL") | not_a_number
     is_integer = t == F.lit("BIGINT")
     if kind == "int":
         v = F.expr(f"variant_get(_v, '$.{name}', 'bigint')")
@@ -52,14 +55,13 @@ def _type_ok(name: str, kind: str) -> Column:
 def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     """All records of ``topic`` with ``reason`` (null when decodable) and the typed fields."""
     fields = TOPIC_FIELDS[topic]
-    # One row per (topic, partition, offset); the value is parsed inside that aggregate, so
-    # later filters on the outcome refer to the parsed column instead of parsing again.
-    parsed = (records.where(F.col("topic") == F.lit(topic))
-              .groupBy("topic", "partition", "offset")
-              .agg(F.first("timestamp").alias("timestamp"), F.first("key").alias("key"),
-                   F.first("value").alias("value"),
-                   F.first(F.expr("try_parse_json(value)")).alias("_v")))
-    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
+    # The parser stops after the first JSON value, so the text is read as a list that must hold
+    # just this value and an end mark: text after the object makes the record corrupt.
+    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(f',"{END_MARK}"]')))
+    parsed = (records.where(F.col("topic") == F.lit(topic)).withColumn("_list", listed)
+              .withColumn("_v", F.expr(f"""if(try_variant_get(_list, '$[1]', 'string') = '{END_MARK}',
+                                              try_variant_get(_list, '$[0]', 'variant'), null)""")))
+    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
     wrong = F.lit(False)
     for name, kind, _ in fields:
@@ -74,7 +76,7 @@ def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     for name, _, spark_type in fields:
         out = out.withColumn(name, F.when(F.col("reason").isNull(),
                                           F.expr(f"variant_get(_v, '$.{name}', '{spark_type}')")))
-    return out.drop("_v")
+    return out.drop("_v", "_list")
 
 
 def decoded(records: DataFrame, topic: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The continuous jobs on Structured Streaming.
 
 Every job reads its logs as file streams from the earliest record and writes through
-``foreachBatch`` into one folder per batch id, overwritten when a batch is retried, so a batch
-delivered twice changes nothing. Records sharing a ``seq`` are one record delivered again; they
-share a micro-batch when batches follow ``seq`` order, and are dropped there.
+``foreachBatch`` into one folder per batch id, never rewritten once it is complete, so a batch
+delivered twice changes nothing. Records sharing a ``seq`` are one record delivered again, and count
+once, whichever batch the copy arrives in.
 
 ``offer_stream`` is the whole offer job: bet records and match events are merged per match in
 ``seq`` order into keyed state (``OpenBetsProcessor``), which emits one candidate per open bet at
@@ -45,20 +45,44 @@ def _batch_dir(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id:012d}"
 
 
-def run_available(stream: DataFrame, checkpoint: str, handler, name: str | None = None) -> None:
-    """Process everything available now through ``handler(df, batch_id)``, then stop."""
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's folder under ``path``, unless an earlier attempt completed it."""
+    spark, target = df.sparkSession, _batch_dir(path, batch_id)
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").parquet(target)
+
+
+def unseen(df: DataFrame, path: str, batch_id: int, keys: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """The distinct records of a batch that no earlier batch under ``path`` holds.
+
+    The last key is the position. Only earlier records in the batch's own range of positions are read.
+    """
+    once = df.dropDuplicates(list(keys))
+    low, high = once.agg(F.min(keys[-1]), F.max(keys[-1])).first() if batch_id else (None, None)
+    if low is None:
+        return once
+    earlier = (df.sparkSession.read.parquet(path)
+               .where((F.col("batch") < batch_id) & F.col(keys[-1]).between(low, high)).select(*keys))
+    return once.join(earlier, list(keys), "left_anti").select(*df.columns)
+
+
+def run_stream(stream: DataFrame, checkpoint: str, handler, trigger: dict | None = None) -> None:
+    """Process the stream through ``handler(df, batch_id)``.
+
+    By default everything available now, then stop. With another trigger, such as
+    ``{"processingTime": "5 seconds"}``, the job runs until it is stopped.
+    """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
 
 
-def append_batches(path: str, transform=None):
-    """A foreachBatch handler writing each batch, once per batch id, under ``path``."""
+def append_batches(path: str, transform, keys: tuple[str, ...] = ("seq",), order: tuple[str, ...] = ()):
+    """A foreachBatch handler writing each batch's new records under ``path``, sorted by ``order``."""
     def handle(df: DataFrame, batch_id: int) -> None:
-        out = transform(df) if transform else df
-        out.write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+        out = unseen(transform(df), path, batch_id, keys)
+        write_batch(out.sortWithinPartitions(*order) if order else out, path, batch_id)
     return handle
 
 
@@ -73,25 +97,26 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def bet_scan(stream: DataFrame, out: str, checkpoint: str) -> None:
     def clean(df: DataFrame) -> DataFrame:
-        return df.where(bet_is_valid()).dropDuplicates(["seq"]).select(*BET_COLUMNS)
-    run_available(stream, checkpoint, append_batches(out, clean))
+        return df.where(bet_is_valid()).select(*BET_COLUMNS)
+    run_stream(stream, checkpoint, append_batches(out, clean))
 
 
 def match_event_scan(stream: DataFrame, out: str, checkpoint: str) -> None:
     def clean(df: DataFrame) -> DataFrame:
-        return df.where(F.col("event_id").isNotNull()).dropDuplicates(["seq"]).select(*MATCH_EVENT_COLUMNS)
-    run_available(stream, checkpoint, append_batches(out, clean))
+        return df.where(F.col("event_id").isNotNull()).select(*MATCH_EVENT_COLUMNS)
+    run_stream(stream, checkpoint, append_batches(out, clean))
 
 
 def rule_capture(stream: DataFrame, out: str, checkpoint: str, table: str = cdc.RULES_TABLE) -> None:
-    run_available(stream, checkpoint, append_batches(out, lambda df: cdc.rule_capture_job(df, table)))
+    run_stream(stream, checkpoint, append_batches(out, lambda df: cdc.rule_capture_job(df, table)))
 
 
 def ordered_merge(bets: DataFrame, events: DataFrame, rules: DataFrame) -> DataFrame:
     """One stream of the valid records of all three logs, tagged by source, keyed for routing."""
     return (bets.where(bet_is_valid()).select(F.lit("bet").alias("source"), "seq", "record_ts",
                                               F.col("bet_id").alias("key"))
-            .unionByName(rules.where(F.coalesce(F.col("value.source.table") == F.lit(cdc.RULES_TABLE),
+            .unionByName(rules.where(F.coalesce((F.col("value.source.table") == F.lit(cdc.RULES_TABLE))
+                                                & (F.col("value.source.schema") == F.lit(cdc.RULES_SCHEMA)),
                                                 F.lit(False))
                                      | (F.col("value").isNull() & F.col("key.event_type").isNotNull()))
                          .select(F.lit("rule").alias("source"), "seq", "record_ts",
@@ -102,12 +127,10 @@ def ordered_merge(bets: DataFrame, events: DataFrame, rules: DataFrame) -> DataF
 
 
 def merge_scan(bets: DataFrame, events: DataFrame, rules: DataFrame, out: str, checkpoint: str) -> None:
-    def order(df: DataFrame) -> DataFrame:
-        # Processing order inside the batch: seq, then bets and rules before match events.
-        rank = F.when(F.col("source") == F.lit("match_event"), 1).otherwise(0)
-        return (df.dropDuplicates(["source", "seq"]).withColumn("_rank", rank)
-                .sortWithinPartitions("seq", "_rank").drop("_rank"))
-    run_available(ordered_merge(bets, events, rules), checkpoint, append_batches(out, order))
+    # Processing order inside the batch: seq, then bets and rules before match events.
+    rank = F.when(F.col("source") == F.lit("match_event"), 1).otherwise(0)
+    run_stream(ordered_merge(bets, events, rules), checkpoint,
+               append_batches(out, lambda df: df, ("source", "seq"), ("seq", rank)))
 
 
 def decode_records(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -120,7 +143,7 @@ def decode_records(stream: DataFrame, out: str, checkpoint: str) -> None:
             topic_decode.decoded(df, topic).write.mode("overwrite").parquet(
                 _batch_dir(f"{out}/decoded/{topic}", batch_id))
         topic_decode.corrupt_records(df).write.mode("overwrite").parquet(_batch_dir(f"{out}/corrupt", batch_id))
-    run_available(stream, checkpoint, handle)
+    run_stream(stream, checkpoint, handle)
 
 
 def corrupt_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -131,16 +154,26 @@ def corrupt_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Open bets state -------------------------------------------------------------------------------
 
+def skipped_records(bets: DataFrame, events: DataFrame) -> DataFrame:
+    """Records that lack a field the job needs: log and seq."""
+    return (bets.where(~bet_is_valid()).select(F.lit("bets").alias("log"), "seq")
+            .unionByName(events.where(F.col("event_id").isNull()).select(F.lit("match_events").alias("log"), "seq")))
+
+
 def keyed_records(bets: DataFrame, events: DataFrame | None, salts: int) -> DataFrame:
-    """Bet records and match events as one stream routed to (match, salt) groups."""
-    b = bets.where(bet_is_valid()).select(
+    """Bet records and match events as one stream routed to (match, salt) groups.
+
+    A record delivered again, in whatever batch, must not fire twice or reopen a closed bet, so the
+    positions seen are kept as state too.
+    """
+    b = bets.where(bet_is_valid()).dropDuplicates(["seq"]).select(
         F.lit(st.BET_KIND).alias("kind"), "seq", "record_ts", "event_id",
         F.pmod(F.xxhash64("bet_id"), F.lit(salts)).cast("int").alias("salt"),
         "bet_id", "player_id", "market", "stake", "status",
         F.lit(None).cast("string").alias("event_type"))
     if events is None:
         return b
-    e = events.where(F.col("event_id").isNotNull()).select(
+    e = events.where(F.col("event_id").isNotNull()).dropDuplicates(["seq"]).select(
         F.lit(st.EVENT_KIND).alias("kind"), "seq", "record_ts", "event_id",
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
         F.lit(None).cast("string").alias("bet_id"), F.lit(None).cast("string").alias("player_id"),
@@ -172,7 +205,7 @@ def open_bet_candidates(records: DataFrame) -> DataFrame:
 def open_bets_state_job(bets: DataFrame, checkpoint: str, salts: int = DEFAULT_SALTS) -> None:
     """Maintain the open bets per match from the bet stream, in checkpointed state."""
     candidates = open_bet_candidates(keyed_records(bets, None, salts))
-    run_available(candidates, checkpoint, lambda df, batch_id: df.write.format("noop").mode("overwrite").save())
+    run_stream(candidates, checkpoint, lambda df, batch_id: df.write.format("noop").mode("overwrite").save())
 
 
 def read_open_bets_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -203,7 +236,7 @@ class RuleStore:
 
     def append(self, raw_rules: DataFrame, batch_id: int) -> None:
         rows = cdc.cdc_unwrap(cdc.cdc_table_filter(raw_rules)).select(*RULE_ROW_COLUMNS)
-        rows.write.mode("overwrite").parquet(_batch_dir(self.path, batch_id))
+        write_batch(unseen(rows, self.path, batch_id), self.path, batch_id)
 
     def versions(self) -> DataFrame:
         changes = self.spark.read.parquet(f"{self.path}/batch=*").select(*RULE_ROW_COLUMNS)
@@ -244,21 +277,21 @@ def live_rules_job(events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
         df = materialize(df, "live-rules-batch")
         store.append(df.where(F.col("_kind") == "rule").select(F.col("event_seq").alias("seq"),
                                                                 "record_ts", "key", "value"), batch_id)
-        batch = (df.where(F.col("_kind") == "event").dropDuplicates(["event_seq"])
+        batch = (unseen(df.where(F.col("_kind") == "event"), f"{out}/judged", batch_id, ("event_seq",))
                  .select("event_seq", "event_id", "event_type", F.col("event_seq").alias("_pos")))
         judged = judge(batch.withColumn("stake", F.lit(0.0)), store.versions())
-        judged.select("event_seq", "event_id", "event_type", "rule_found", "min_stake",
-                      F.when(F.col("rule_found"), F.col("rule_reward")).alias("reward"), "active") \
-            .write.mode("overwrite").parquet(_batch_dir(f"{out}/judged", batch_id))
+        write_batch(judged.select("event_seq", "event_id", "event_type", "rule_found", "min_stake",
+                                  F.when(F.col("rule_found"), F.col("rule_reward")).alias("reward"), "active"),
+                    f"{out}/judged", batch_id)
 
-    run_available(ev.unionByName(rl), checkpoint, handle)
+    run_stream(ev.unionByName(rl), checkpoint, handle)
 
 
 # The whole offer job ---------------------------------------------------------------------------
 
 def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
                  stored_offers: DataFrame | None, out: str, checkpoint: str,
-                 salts: int = DEFAULT_SALTS) -> StreamPaths:
+                 salts: int = DEFAULT_SALTS, trigger: dict | None = None) -> StreamPaths:
     spark = bets.sparkSession
     paths = StreamPaths(out.rstrip("/"))
     store = RuleStore(spark, paths.rules, promo_rules)
@@ -270,7 +303,9 @@ def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rul
         F.lit("candidate").alias("_kind"), *st.CANDIDATE_COLUMNS)
     rule_rows = rules.select(F.lit("rule").alias("_kind"), F.col("seq").alias("event_seq"),
                              F.col("record_ts").alias("rule_ts"), "key", "value")
-    merged = cands.unionByName(rule_rows, allowMissingColumns=True)
+    skipped = skipped_records(bets, events).select(F.lit("skipped").alias("_kind"), F.col("seq").alias("event_seq"), "log")
+    merged = (cands.unionByName(rule_rows, allowMissingColumns=True)
+              .unionByName(skipped, allowMissingColumns=True))
 
     def handle(df: DataFrame, batch_id: int) -> None:
         df = materialize(df, "offer-stream-batch")
@@ -278,17 +313,18 @@ def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rul
             F.col("event_seq").alias("seq"), F.col("rule_ts").alias("record_ts"), "key", "value"), batch_id)
         batch = df.where(F.col("_kind") == "candidate").select(
             *st.CANDIDATE_COLUMNS, F.col("event_seq").alias("_pos"))
-        judge(batch, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS).write.mode(
-            "overwrite").parquet(_batch_dir(paths.decisions, batch_id))
+        write_batch(df.where(F.col("_kind") == "skipped").groupBy("log").agg(F.count("*").alias("invalid")),
+                    paths.skipped, batch_id)
+        write_batch(judge(batch, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS), paths.decisions, batch_id)
         decided = spark.read.parquet(_batch_dir(paths.decisions, batch_id))
         offers = decided.where(F.col("decision") == F.lit("offered")).select(*offer_ops.OFFER_COLUMNS)
-        offers.write.mode("overwrite").parquet(_batch_dir(paths.offer_log, batch_id))
+        write_batch(offers, paths.offer_log, batch_id)
         offers = spark.read.parquet(_batch_dir(paths.offer_log, batch_id))
-        dead_letters(offers).write.mode("overwrite").parquet(_batch_dir(paths.dead_letters, batch_id))
+        write_batch(dead_letters(offers), paths.dead_letters, batch_id)
         if table.exists():
             table.upsert(offers, first_written=utc_wall_clock("current_timestamp()"))
 
-    run_available(merged, checkpoint, handle)
+    run_stream(merged, checkpoint, handle, trigger)
     return paths
 
 

@@ -11,12 +11,12 @@ def read_log_stream(spark: SparkSession, path: str, name: str, glob: str | None
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A file-log stream of table ``name`` (its declared schema) under folder ``path``.
 
-    ``glob`` picks the files of this log when the folder holds several (default
-    ``<name>*.parquet``). The file source starts from the earliest file and its checkpoint
+    ``path`` may be a pattern, and ``glob`` picks files by name where a folder holds several logs. The file source starts from the earliest file and its checkpoint
     records which files were read, so a restart neither loses nor repeats records.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
