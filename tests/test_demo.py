@@ -1,80 +1,45 @@
-"""The demo campaign: five matches, 24 bets, 30 match events, 6 settlements and three rules,
-replayed in five variants. All records are made up; the expected totals follow from the rules
-of the engine applied record by record."""
+"""A small campaign worked out by hand: two matches, five bets and five match events.
 
-import tempfile
+The players, bets and rewards are made up for this test.
+"""
 
-import pytest
+import tempfile
 
+from playmaker.plans import table_jobs
 from playmaker.plans.inputs import Inputs
 from world import World
 
-# (match, [(player, stake), ...]) in bet order; bets are numbered 1..24 in this order.
-BETS = [
-    (1, [(1, 5), (2, 8), (3, 12), (4, 20), (5, 30), (6, 45), (7, 55), (8, 60)]),
-    (2, [(9, 9), (10, 15), (11, 26), (12, 40), (13, 51), (1, 70)]),
-    (3, [(14, 7.5), (15, 11), (16, 24), (17, 49), (2, 80)]),
-    (4, [(18, 4), (19, 18), (20, 25), (3, 50), (4, 95)]),
-]
-EVENTS = "1G 2G 5G 1R 3G 1H 4G 2R 5G 3G 1G 4R 2H 3G 1G 5H 4G 2G 3H 1R 4H 2G 3G 5R 1G 4G 2G 3G 5G 4G"
-TYPES = {"G": "GOAL", "R": "RED_CARD", "H": "HALF_TIME"}
-SETTLED = (3, 4, 6, 8, 11, 14)
-
 
-def demo(variant: str) -> World:
-    w = World()
-    w.rule("GOAL", 10, "free_bet_5").rule("RED_CARD", 25, "cashout_offer").rule("HALF_TIME", 50, "free_bet_10")
-    n = 0
-    for match, bets in BETS:
-        for player, stake in bets:
-            n += 1
-            w.bet(n, stake, match=f"match-{match}", player=f"player-{player}")
-    bet_match = {}
-    n = 0
-    for match, bets in BETS:
-        for _ in bets:
-            n += 1
-            bet_match[n] = match
-    if variant == "settled":
-        for b in SETTLED:
-            w.settle(b, match=f"match-{bet_match[b]}")
-    elif variant == "goal_inactive":
-        w.change("u", "GOAL", min_stake=10, reward="free_bet_5", active=False)
-    elif variant == "goal_55":
-        w.change("u", "GOAL", min_stake=55, reward="free_bet_5")
-    elif variant == "red_deleted":
-        w.delete_rule("RED_CARD")
-    for e in EVENTS.split():
-        w.goal(f"match-{e[0]}", TYPES[e[1]])
+def campaign() -> World:
+    w = World().rule("GOAL", 10, "scarf_voucher").rule("PENALTY", 20, "free_entry")
+    w.bet(1, 12, match="harbour-hill", player="ana")
+    w.bet(2, 8, match="harbour-hill", player="ben")
+    w.bet(3, 25, match="harbour-hill", player="cleo")
+    w.bet(4, 30, match="mill-lake", player="ana")
+    w.bet(5, 20, match="mill-lake", player="dev")
+    w.goal("harbour-hill", "GOAL")       # ana and cleo earn an offer, ben staked too little
+    w.goal("mill-lake", "PENALTY")       # both earn one; 20 just reaches the minimum
+    w.settle(3, match="harbour-hill")
+    w.goal("harbour-hill", "GOAL")       # cleo's bet is closed: only ana earns one
+    w.goal("harbour-hill", "CORNER")     # no rule for corners
+    w.change("u", "GOAL", min_stake=10, reward="scarf_voucher", active=False)
+    w.goal("mill-lake", "GOAL")          # the rule is switched off
     return w
 
 
-# variant: candidates, (goal, red card, half time) offers, below minimum, inactive, no rule, players
-EXPECTED = {
-    "none": (152, (80, 15, 7), 50, 0, 0, 17),
-    "settled": (112, (56, 9, 5), 42, 0, 0, 13),
-    "goal_inactive": (152, (0, 15, 7), 29, 101, 0, 12),
-    "goal_55": (152, (21, 15, 7), 109, 0, 0, 12),
-    "red_deleted": (152, (80, 0, 7), 38, 0, 27, 17),
-}
-
-
-@pytest.mark.parametrize("variant", sorted(EXPECTED))
-def test_demo_totals(spark, variant):
-    w = demo(variant)
-    root = w.write(spark, tempfile.mkdtemp(prefix="demo-", dir="/tmp"))
-    rows = Inputs(spark, root).candidates.select("event_type", "player_id", "decision").collect()
-    count = lambda d, t=None: sum(1 for r in rows if r.decision == d and (t is None or r.event_type == t))
-    offers = tuple(count("offered", t) for t in ("GOAL", "RED_CARD", "HALF_TIME"))
-    players = len({r.player_id for r in rows if r.decision == "offered"})
-    got = (len(rows), offers, count("below_min_stake"), count("inactive"), count("no_rule"), players)
-    assert got == EXPECTED[variant]
+def test_every_decision(spark):
+    root = campaign().write(spark, tempfile.mkdtemp(prefix="demo-", dir="/tmp"))
+    rows = Inputs(spark, root).candidates.select("event_type", "bet_id", "decision").collect()
+    assert sorted(map(tuple, rows)) == sorted([
+        ("GOAL", "bet-1", "offered"), ("GOAL", "bet-2", "below_min_stake"), ("GOAL", "bet-3", "offered"),
+        ("PENALTY", "bet-4", "offered"), ("PENALTY", "bet-5", "offered"),
+        ("GOAL", "bet-1", "offered"), ("GOAL", "bet-2", "below_min_stake"),
+        ("CORNER", "bet-1", "no_rule"), ("CORNER", "bet-2", "no_rule"),
+        ("GOAL", "bet-4", "inactive"), ("GOAL", "bet-5", "inactive")])
 
 
-def test_demo_final_table(spark):
-    from playmaker.plans import table_jobs
-    root = demo("none").write(spark, tempfile.mkdtemp(prefix="demo-", dir="/tmp"))
-    table = {r.player_id: r for r in table_jobs.offer_table_refresh(spark, root).collect()}
-    assert {r.event_type for r in table.values()} == {"GOAL"}
-    assert [table[f"player-{p}"].bet_id for p in (1, 2, 3, 4)] == ["bet-14", "bet-19", "bet-23", "bet-24"]
-    assert not {"player-9", "player-14", "player-18"} & set(table)
+def test_final_table(spark):
+    root = campaign().write(spark, tempfile.mkdtemp(prefix="demo-", dir="/tmp"))
+    rows = table_jobs.offer_table_refresh(spark, root).select("player_id", "bet_id", "reward").collect()
+    assert sorted(map(tuple, rows)) == [("ana", "bet-1", "scarf_voucher"), ("cleo", "bet-3", "scarf_voucher"),
+                                        ("dev", "bet-5", "free_entry")]
