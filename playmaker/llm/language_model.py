@@ -1,6 +1,7 @@
 """Pseudo-likelihood of documents under a small masked language model.
 
-A network predicts each word from the two words before and the two after it. The log-probabilities of
+A network predicts each word from the two words before and the two after it: first its class, then the
+word within the class. The log-probabilities of
 all words of a text, each given its surroundings, add up to its score: odd texts score low. The model
 is trained in numpy, inside Spark tasks, over the whole corpus: every task walks through its own
 documents, hiding some words, and the tasks' parameters are averaged by how many words they saw.
@@ -23,13 +24,20 @@ from playmaker.llm.samples import fold
 
 #: Words are told apart by hash: so many kinds are counted, and so many have a vector of their own.
 KINDS, VECTORS, WIDTH = 1 << 16, 1 << 12, 16
-#: The most frequent kinds have an output each; the last output stands for all others together.
-OUTPUTS = 64
+#: Outputs come in classes. A word's class is predicted first, then its output among those of the class.
+CLASSES, MEMBERS = 64, 64
+OUTPUTS = CLASSES * MEMBERS
+#: So many of the most frequent kinds have an output each; the others share what is left, dealt by hash.
+OWN = 3 * OUTPUTS // 4
 AROUND = (-2, -1, 1, 2)
 PAD = VECTORS
-#: Rows of the parameter matrix: word vectors, outputs, output biases, and what each place weighs.
-ROWS = VECTORS + 1 + OUTPUTS + OUTPUTS // WIDTH + len(AROUND)
+#: Options to predict: the classes, then the outputs of each class.
+OPTIONS = CLASSES + OUTPUTS
+#: Rows of the parameter matrix: word vectors, options, their biases, and what each place weighs.
+ROWS = VECTORS + 1 + OPTIONS + OPTIONS // WIDTH + len(AROUND)
 REMEMBERED = 1_000_000
+#: Sums over options are matrix products, which are faster.
+ONES = np.ones(CLASSES, np.float32)
 RESULT = StructType([StructField("n_tokens", LongType()), StructField("log_likelihood", DoubleType()),
                      StructField("per_token", DoubleType())])
 
@@ -51,6 +59,11 @@ class Kinds:
         return np.fromiter((self.known[w] for own in words for w in own), np.int64, int(sizes.sum())), sizes
 
 
+def in_classes(target: np.ndarray) -> np.ndarray:
+    """The order that puts outputs of the same class together."""
+    return np.argsort((target // MEMBERS).astype(np.uint8), kind="stable")
+
+
 @dataclass
 class Network:
     """params: one matrix with all parameters. output: the output of each kind. rest: the log share
@@ -62,7 +75,7 @@ class Network:
     kinds: Kinds = field(default_factory=Kinds, repr=False)
 
     def parts(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        a, b, c = VECTORS + 1, VECTORS + 1 + OUTPUTS, ROWS - len(AROUND)
+        a, b, c = VECTORS + 1, VECTORS + 1 + OPTIONS, ROWS - len(AROUND)
         return of[:a], of[a:b], of[b:c].reshape(-1), of[c:]
 
     def surroundings(self, kinds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -78,19 +91,40 @@ class Network:
         vectors, _, _, places = self.parts(self.params)
         return np.tanh(sum(vectors[around[:, i]] * places[i] for i in range(len(AROUND))))
 
-    def log_shares(self, hidden: np.ndarray) -> np.ndarray:
+    def choices(self, target: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The choices that lead to outputs, which must be in order of classes: words that take part, their options, those taken."""
+        group, member = np.divmod(target, MEMBERS)
+        yield slice(0, len(target)), slice(0, CLASSES), group
+        edges = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+        for first, start, end in zip(range(CLASSES, OPTIONS, MEMBERS), edges, edges[1:]):
+            if start < end:
+                yield slice(start, end), slice(first, first + MEMBERS), member[start:end]
+
+    def logits(self, hidden: np.ndarray, options: slice) -> np.ndarray:
         _, outputs, biases, _ = self.parts(self.params)
-        logits = hidden @ outputs.T + biases
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        logits = hidden @ outputs[options].T
+        logits += biases[options]
+        logits -= logits.max()
+        return logits
+
+    def likelihoods(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The log-probability of each word's output, given the words around it."""
+        order = in_classes(target)
+        hidden, likely = self.hidden(around[order]), np.zeros(len(target))
+        for rows, options, taken in self.choices(target[order]):
+            logits = self.logits(hidden[rows], options)
+            likely[rows] += logits[np.arange(len(taken)), taken]
+            likely[rows] -= np.log(np.exp(logits, out=logits) @ ONES)
+        out = np.empty_like(likely)
+        out[order] = likely
+        return out
 
     def score(self, texts: list[str | None]) -> list[tuple[int, float, float | None]]:
         kinds, sizes = self.kinds.of(texts)
         around, target = self.surroundings(kinds, sizes), self.output[kinds]
         likely = np.empty(len(kinds))
         for at in range(0, len(kinds), 16_384):
-            shares = self.log_shares(self.hidden(around[at:at + 16_384]))
-            likely[at:at + 16_384] = shares[np.arange(len(shares)), target[at:at + 16_384]]
+            likely[at:at + 16_384] = self.likelihoods(around[at:at + 16_384], target[at:at + 16_384])
         likely += self.rest[kinds]
         ends = np.concatenate([[0], np.cumsum(likely)])[np.concatenate([[0], np.cumsum(sizes)])]
         return [(n, total, total / n if n else None) for n, total in zip(sizes.tolist(), np.diff(ends).tolist())]
@@ -98,19 +132,26 @@ class Network:
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float, squares: np.ndarray) -> None:
         """One step (Adagrad) on words given their surroundings."""
         vectors, outputs, _, places = self.parts(self.params)
+        order = in_classes(target)
+        around, target = around[order], target[order]
         hidden = self.hidden(around)
-        miss = np.exp(self.log_shares(hidden))
-        miss[np.arange(len(miss)), target] -= 1
-        miss /= len(miss)
-        slope = np.zeros_like(self.params)
+        slope, back = np.zeros_like(self.params), np.zeros_like(hidden)
         d_vectors, d_outputs, d_biases, d_places = self.parts(slope)
-        d_outputs[:] = miss.T @ hidden
-        d_biases[:] = miss.sum(axis=0)
-        back = (miss @ outputs) * (1 - hidden ** 2)
+        for rows, options, taken in self.choices(target):
+            miss = self.logits(hidden[rows], options)
+            np.exp(miss, out=miss)
+            miss /= (miss @ ONES)[:, None]
+            miss[np.arange(len(taken)), taken] -= 1
+            d_outputs[options] = miss.T @ hidden[rows]
+            d_biases[options] = miss.sum(axis=0)
+            back[rows] += miss @ outputs[options]
+        back *= 1 - hidden ** 2
         for i in range(len(AROUND)):
             own = around[:, i]
             d_places[i] = (back * vectors[own]).sum(axis=0)
-            np.add.at(d_vectors, own, back * places[i])
+            cells = own[:, None] * WIDTH + np.arange(WIDTH)
+            d_vectors += np.bincount(cells.ravel(), (back * places[i]).ravel(), d_vectors.size).reshape(d_vectors.shape)
+        slope /= len(target)
         squares += slope ** 2
         self.params -= rate * slope / (np.sqrt(squares) + 1e-6)
 
@@ -133,16 +174,19 @@ def kind_counts(texts: DataFrame) -> np.ndarray:
 
 def start(counts: np.ndarray) -> Network:
     """An untrained network whose outputs follow the corpus: log shares start at the overall ones."""
-    order = np.argsort(-counts, kind="stable")[:OUTPUTS - 1]
-    output = np.full(KINDS, OUTPUTS - 1)
-    output[order] = np.arange(OUTPUTS - 1)
+    order = np.argsort(-counts, kind="stable")[:OWN]
+    number = OWN + np.arange(KINDS) % (OUTPUTS - OWN)
+    number[order] = np.arange(OWN)
+    # Neighbours in frequency go to different classes, so that all classes are about as likely.
+    output = number % CLASSES * MEMBERS + number // CLASSES
     smooth = counts + 0.5
     shares = np.bincount(output, smooth, OUTPUTS)
-    rest = np.where(output == OUTPUTS - 1, np.log(smooth / shares[-1]), 0.0)
+    rest = np.log(smooth / shares[output])
     params = np.random.default_rng(11).normal(0, 0.1, (ROWS, WIDTH)).astype(np.float32)
     network = Network(params, output, rest)
     _, _, biases, places = network.parts(params)
-    biases[:] = np.log(shares / shares.sum())
+    classes = shares.reshape(CLASSES, MEMBERS).sum(axis=1)
+    biases[:] = np.log(np.concatenate([classes / classes.sum(), shares / np.repeat(classes, MEMBERS)]))
     places[:] = 1
     return network
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,19 @@ def test_likely_texts_score_higher(spark):
     assert plain[1] > mixed[1] and plain[0] == 6 and empty == (0, 0.0, None)
 
 
+def test_every_word_depends_on_its_neighbours(spark):
+    pairs = [(f"left{i}", f"right{i}") for i in range(500)]
+    text = " ".join(f"{a} {b}" for a, b in random.Random(2).sample(pairs * 4, 2000))
+    network = language_model.fit(spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING"))
+    kinds, sizes = network.kinds.of([text])
+    squares = np.full_like(network.params, 1e-4)
+    for _ in range(200):
+        network.learn(network.surroundings(kinds, sizes), network.output[kinds], 0.1, squares)
+    score = lambda shift: sum(total for _, total, _ in network.score(
+        [f"{a} {pairs[i - shift][1]}" for i, (a, _) in enumerate(pairs)]))
+    assert score(0) > score(1) + 2 * len(pairs)
+
+
 def test_pipeline_on_odd_rows(spark, tmp_path):
     chance = random.Random(12)
     clean = [prose(chance, 80) for _ in range(80)]
