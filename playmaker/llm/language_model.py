@@ -4,7 +4,8 @@ A network predicts each word from the two words before and the two after it: fir
 word within the class. The log-probabilities of
 all words of a text, each given its surroundings, add up to its score: odd texts score low. The model
 is trained in numpy, inside Spark tasks, over the whole corpus: every task walks through its own
-documents, hiding some words, and the tasks' parameters are averaged by how many words they saw.
+documents, and the tasks' parameters are averaged by how many words they saw. What surrounds a word
+never includes the word itself, so every word can be learned from without hiding it first.
 """
 
 from __future__ import annotations
@@ -67,11 +68,12 @@ def in_classes(target: np.ndarray) -> np.ndarray:
 @dataclass
 class Network:
     """params: one matrix with all parameters. output: the output of each kind. rest: the log share
-    of each kind within its output, zero where it has one of its own."""
+    of each kind within its output, zero where it has one of its own. seen: words learned from."""
 
     params: np.ndarray
     output: np.ndarray
     rest: np.ndarray
+    seen: int = 0
     kinds: Kinds = field(default_factory=Kinds, repr=False)
 
     def parts(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -214,16 +216,17 @@ def train_round(texts: DataFrame, network: Network, hide: float, rate: float, ba
     schema = "row bigint, seen double, " + ", ".join(f"{c} double" for c in columns)
     rows = texts.mapInArrow(train, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in ["seen", *columns])).collect()
     params = network.params.copy()
+    seen = network.seen + int(max((r["seen"] for r in rows), default=0))
     for r in rows:
         params[r["row"]] = np.array([r[c] for c in columns]) / r["seen"]
-    return Network(params, network.output, network.rest)
+    return Network(params, network.output, network.rest, seen)
 
 
-def fit(documents: DataFrame, rounds: int = 2, hide: float = 0.15, rate: float = 0.05) -> Network:
+def fit(documents: DataFrame, rounds: int = 2, hide: float = 1.0, rate: float = 0.05) -> Network:
     """Train on all texts of ``documents`` (doc_id, text).
 
     Each round takes its own share of the documents, dealt by id, so every document is learned from
-    once; ``hide`` is the share of its words that are predicted. What the tasks send grows with the
+    once, and all its words are predicted; a ``hide`` below 1 predicts only that share of them. What the tasks send grows with the
     corpus, while the model, and what reaches the driver, has a fixed size.
     """
     texts = documents.filter("text is not null")

@@ -103,7 +103,8 @@ def test_classifiers_learn(spark):
 def test_likely_texts_score_higher(spark):
     rows = [(i, "the cat sat on the mat and the dog ran " * 20) for i in range(60)] + [(None, "the cat"), (99, None)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
-    network = language_model.fit(docs, hide=0.5)
+    network = language_model.fit(docs)
+    assert network.seen == 60 * 200 + 2
     plain, mixed, empty = network.score(["the cat sat on the mat", "mat the the on sat cat", None])
     assert plain[1] > mixed[1] and plain[0] == 6 and empty == (0, 0.0, None)
 
