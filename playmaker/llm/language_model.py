@@ -10,52 +10,55 @@ never includes the word itself, so every word can be learned from without hiding
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from playmaker.llm.batches import pieces, text_function
 from playmaker.llm.samples import fold
+from playmaker.operators.stage import materialize
 
-#: Words are told apart by hash: so many kinds are counted, and so many have a vector of their own.
-KINDS, VECTORS, WIDTH = 1 << 16, 1 << 12, 16
+WIDTH = 16
 #: Outputs come in classes. A word's class is predicted first, then its output among those of the class.
 CLASSES, MEMBERS = 64, 64
 OUTPUTS = CLASSES * MEMBERS
-#: So many of the most frequent kinds have an output each; the others share what is left, dealt by hash.
+#: So many of the most frequent words have an output each; the others share what is left, dealt by hash.
 OWN = 3 * OUTPUTS // 4
+SHARED = OUTPUTS - OWN
 AROUND = (-2, -1, 1, 2)
-PAD = VECTORS
+#: A word's surroundings have a vector for each output, and one for places beyond the text.
+PAD = OUTPUTS
 #: Options to predict: the classes, then the outputs of each class.
 OPTIONS = CLASSES + OUTPUTS
 #: Rows of the parameter matrix: word vectors, options, their biases, and what each place weighs.
-ROWS = VECTORS + 1 + OPTIONS + OPTIONS // WIDTH + len(AROUND)
+ROWS = OUTPUTS + 1 + OPTIONS + OPTIONS // WIDTH + len(AROUND)
 REMEMBERED = 1_000_000
 #: Sums over options are matrix products, which are faster.
 ONES = np.ones(CLASSES, np.float32)
-RESULT = StructType([StructField("n_tokens", LongType()), StructField("log_likelihood", DoubleType()),
-                     StructField("per_token", DoubleType())])
+READ = StructType([StructField("n_tokens", LongType()), StructField("log_likelihood", DoubleType()),
+                   StructField("shared", ArrayType(LongType()))])
 
 
-class Kinds:
-    """The kinds of the words of texts, remembered within a task."""
+class Words:
+    """The ids of the words of texts, 64-bit hashes, remembered within a task."""
 
     def __init__(self) -> None:
         self.known: dict[str, int] = {}
 
     def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The kinds of all words end to end, and the number of words of each text."""
+        """The ids of all words end to end, and the number of words of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         words = [(text or "").split() for text in texts]
         new = set().union(*words).difference(self.known)
-        self.known.update((word, zlib.crc32(word.encode("utf-8", "replace")) % KINDS) for word in new)
+        digests = np.array([xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) for word in new], np.uint64)
+        self.known.update(zip(new, digests.view(np.int64).tolist()))
         sizes = np.array(list(map(len, words)), np.int64)
         return np.fromiter((self.known[w] for own in words for w in own), np.int64, int(sizes.sum())), sizes
 
@@ -67,26 +70,34 @@ def in_classes(target: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Network:
-    """params: one matrix with all parameters. output: the output of each kind. rest: the log share
-    of each kind within its output, zero where it has one of its own. seen: words learned from."""
+    """params: one matrix with all parameters. own: ids of the words with an output of their own, in
+    order. output: their outputs. held: how many words of the corpus share each output, 1 where none
+    do. seen: words learned from."""
 
     params: np.ndarray
+    own: np.ndarray
     output: np.ndarray
-    rest: np.ndarray
+    held: np.ndarray
     seen: int = 0
-    kinds: Kinds = field(default_factory=Kinds, repr=False)
+    words: Words = field(default_factory=Words, repr=False)
 
     def parts(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        a, b, c = VECTORS + 1, VECTORS + 1 + OPTIONS, ROWS - len(AROUND)
+        a, b, c = OUTPUTS + 1, OUTPUTS + 1 + OPTIONS, ROWS - len(AROUND)
         return of[:a], of[a:b], of[b:c].reshape(-1), of[c:]
 
-    def surroundings(self, kinds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each word the vectors' numbers of the words around it; none reach into another text."""
+    def outputs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The output of each word, and whether it shares it with others."""
+        at = np.minimum(np.searchsorted(self.own, ids), len(self.own) - 1)
+        shared = self.own[at] != ids
+        return np.where(shared, numbered(OWN + ids % SHARED), self.output[at]), shared
+
+    def surroundings(self, target: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each word the outputs of the words around it; none reach into another text."""
         reach = max(AROUND)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        padded = np.full(len(kinds) + reach * (len(sizes) + 1), PAD)
-        at = np.arange(len(kinds)) + reach * (text + 1)
-        padded[at] = kinds % VECTORS
+        padded = np.full(len(target) + reach * (len(sizes) + 1), PAD)
+        at = np.arange(len(target)) + reach * (text + 1)
+        padded[at] = target
         return np.stack([padded[at + step] for step in AROUND], axis=1)
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
@@ -121,15 +132,23 @@ class Network:
         out[order] = likely
         return out
 
-    def score(self, texts: list[str | None]) -> list[tuple[int, float, float | None]]:
-        kinds, sizes = self.kinds.of(texts)
-        around, target = self.surroundings(kinds, sizes), self.output[kinds]
-        likely = np.empty(len(kinds))
-        for at in range(0, len(kinds), 16_384):
+    def read(self, texts: list[str | None]) -> list[tuple[int, float, np.ndarray]]:
+        """Words, log-likelihood and the words that share an output, each taken as seen once in the corpus."""
+        ids, sizes = self.words.of(texts)
+        target, shared = self.outputs(ids)
+        around = self.surroundings(target, sizes)
+        likely = np.empty(len(ids))
+        for at in range(0, len(ids), 16_384):
             likely[at:at + 16_384] = self.likelihoods(around[at:at + 16_384], target[at:at + 16_384])
-        likely += self.rest[kinds]
-        ends = np.concatenate([[0], np.cumsum(likely)])[np.concatenate([[0], np.cumsum(sizes)])]
-        return [(n, total, total / n if n else None) for n, total in zip(sizes.tolist(), np.diff(ends).tolist())]
+        likely -= np.where(shared, np.log(self.held)[target], 0)
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        totals = np.diff(np.concatenate([[0], np.cumsum(likely)])[edges])
+        return [(n, total, ids[a:b][shared[a:b]]) for n, total, a, b in
+                zip(sizes.tolist(), totals.tolist(), edges.tolist(), edges[1:].tolist())]
+
+    def score(self, texts: list[str | None]) -> list[tuple[int, float, float | None]]:
+        """Words, log-likelihood and its mean, as ``read`` has them."""
+        return [(n, total, total / n if n else None) for n, total, _ in self.read(texts)]
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float, squares: np.ndarray) -> None:
         """One step (Adagrad) on words given their surroundings."""
@@ -158,37 +177,42 @@ class Network:
         self.params -= rate * slope / (np.sqrt(squares) + 1e-6)
 
 
-def kind_counts(texts: DataFrame) -> np.ndarray:
-    """How often each kind of word occurs in the whole corpus."""
+def numbered(rank: np.ndarray) -> np.ndarray:
+    """Outputs by rank. Neighbours in frequency go to different classes, so that all are about as likely."""
+    return rank % CLASSES * MEMBERS + rank // CLASSES
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """How often each word occurs in the whole corpus: word (its id), n. The table grows with the corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds, total = Kinds(), np.zeros(KINDS, np.int64)
+        words = Words()
         for batch in batches:
             for part in pieces(batch.column(0)):
-                total += np.bincount(kinds.of(part)[0], minlength=KINDS)
-        some = np.flatnonzero(total)
-        yield pa.record_batch({"kind": pa.array(some), "n": pa.array(total[some])})
+                ids, n = np.unique(words.of(part)[0], return_counts=True)
+                yield pa.record_batch({"word": pa.array(ids), "n": pa.array(n)})
 
-    out = np.zeros(KINDS)
-    for row in texts.mapInArrow(count, "kind bigint, n bigint").groupBy("kind").agg(F.sum("n").alias("n")).collect():
-        out[row["kind"]] = row["n"]
-    return out
+    counted = documents.select("text").mapInArrow(count, "word bigint, n bigint")
+    return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
-def start(counts: np.ndarray) -> Network:
+def start(counts: DataFrame) -> Network:
     """An untrained network whose outputs follow the corpus: log shares start at the overall ones."""
-    order = np.argsort(-counts, kind="stable")[:OWN]
-    number = OWN + np.arange(KINDS) % (OUTPUTS - OWN)
-    number[order] = np.arange(OWN)
-    # Neighbours in frequency go to different classes, so that all classes are about as likely.
-    output = number % CLASSES * MEMBERS + number // CLASSES
-    smooth = counts + 0.5
-    shares = np.bincount(output, smooth, OUTPUTS)
-    rest = np.log(smooth / shares[output])
+    top = counts.orderBy(F.desc("n"), "word").limit(OWN).collect()
+    own, often = np.array([r["word"] for r in top] or [0], np.int64), np.array([r["n"] for r in top] or [0])
+    totals = np.zeros(OUTPUTS)
+    for r in counts.groupBy(F.pmod("word", F.lit(SHARED)).alias("at")).agg(F.sum("n").alias("n")).collect():
+        totals[OWN + r["at"]] = r["n"]
+    np.subtract.at(totals, OWN + own % SHARED, often)
+    totals[:len(own)] = often
+    held = np.empty(OUTPUTS)
+    held[numbered(np.arange(OUTPUTS))] = totals
+    order = np.argsort(own)
     params = np.random.default_rng(11).normal(0, 0.1, (ROWS, WIDTH)).astype(np.float32)
-    network = Network(params, output, rest)
+    network = Network(params, own[order], numbered(order), np.maximum(held, 1))
     _, _, biases, places = network.parts(params)
-    classes = shares.reshape(CLASSES, MEMBERS).sum(axis=1)
-    biases[:] = np.log(np.concatenate([classes / classes.sum(), shares / np.repeat(classes, MEMBERS)]))
+    smooth = held + 0.5
+    classes = smooth.reshape(CLASSES, MEMBERS).sum(axis=1)
+    biases[:] = np.log(np.concatenate([classes / classes.sum(), smooth / np.repeat(classes, MEMBERS)]))
     places[:] = 1
     return network
 
@@ -198,14 +222,15 @@ def train_round(texts: DataFrame, network: Network, hide: float, rate: float, ba
     columns = [f"v{i}" for i in range(WIDTH)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Network(network.params.copy(), network.output, network.rest)
+        own = replace(network, params=network.params.copy(), words=Words())
         squares, seen = np.full_like(own.params, 1e-4), 0
         for batch in batches:
             for part in pieces(batch.column(0)):
-                kinds, sizes = own.kinds.of(part)
+                ids, sizes = own.words.of(part)
+                target, _ = own.outputs(ids)
                 # The choice of hidden words follows from the texts, so that a repeated task does the same.
-                chosen = np.flatnonzero(np.random.default_rng([len(kinds), int(kinds.sum())]).random(len(kinds)) < hide)
-                around, target = own.surroundings(kinds, sizes)[chosen], own.output[kinds[chosen]]
+                chosen = np.flatnonzero(np.random.default_rng([len(ids), int(target.sum())]).random(len(ids)) < hide)
+                around, target = own.surroundings(target, sizes)[chosen], target[chosen]
                 for at in range(0, len(chosen), batch_words):
                     own.learn(around[at:at + batch_words], target[at:at + batch_words], rate, squares)
                 seen += len(chosen)
@@ -219,27 +244,34 @@ def train_round(texts: DataFrame, network: Network, hide: float, rate: float, ba
     seen = network.seen + int(max((r["seen"] for r in rows), default=0))
     for r in rows:
         params[r["row"]] = np.array([r[c] for c in columns]) / r["seen"]
-    return Network(params, network.output, network.rest, seen)
+    return replace(network, params=params, seen=seen)
 
 
-def fit(documents: DataFrame, rounds: int = 2, hide: float = 1.0, rate: float = 0.05) -> Network:
-    """Train on all texts of ``documents`` (doc_id, text).
+def fit(documents: DataFrame, counts: DataFrame | None = None, rounds: int = 2, hide: float = 1.0, rate: float = 0.05) -> Network:
+    """Train on all texts of ``documents`` (doc_id, text). ``counts``: their ``word_counts``, if at hand.
 
     Each round takes its own share of the documents, dealt by id, so every document is learned from
     once, and all its words are predicted; a ``hide`` below 1 predicts only that share of them. What the tasks send grows with the
     corpus, while the model, and what reaches the driver, has a fixed size.
     """
     texts = documents.filter("text is not null")
-    network = start(kind_counts(texts.select("text")))
+    network = start(word_counts(texts) if counts is None else counts)
     for turn in range(rounds):
         network = train_round(texts.filter(F.coalesce(fold("doc_id", rounds), F.lit(0)) == turn).select("text"),
                               network, hide, rate)
     return network
 
 
-def pseudo_likelihood(text: Column | str, network: Network) -> Column:
-    """Score a text column: n_tokens, log_likelihood (summed) and per_token.
+def pseudo_likelihood(documents: DataFrame, network: Network, counts: DataFrame) -> DataFrame:
+    """Score ``documents`` (doc_id, text): doc_id, n_tokens, log_likelihood (summed) and per_token.
 
-    A null or blank text has no tokens, log-likelihood 0 and a null per_token.
+    Words that share an output are told apart by how often each occurs, from ``counts``; one that isn't
+    there is taken as seen once. A null or blank text has no tokens, log-likelihood 0 and a null per_token.
     """
-    return text_function(network.score, RESULT)(text)
+    found = documents.select("doc_id", text_function(network.read, READ)("text").alias("found"))
+    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "words-read")
+    often = (found.select("row", F.explode("shared").alias("word")).join(counts.filter("n > 1"), "word")
+             .groupBy("row").agg(F.sum(F.log("n")).alias("often")))
+    total = F.col("log_likelihood") + F.coalesce("often", F.lit(0.0))
+    return found.join(often, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"), F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("per_token"))

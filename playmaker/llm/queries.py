@@ -42,9 +42,8 @@ def codec(folder: str | None = None) -> bpe.BytePairCodec:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each text is, word by word, under a masked language model of the whole table."""
     documents = read(spark, root, "documents")
-    network = language_model.fit(documents)
-    scored = documents.select("doc_id", language_model.pseudo_likelihood("text", network).alias("score"))
-    return scored.select("doc_id", "score.*")
+    counts = language_model.word_counts(documents)
+    return language_model.pseudo_likelihood(documents, language_model.fit(documents, counts), counts)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,10 @@ from collections import Counter
 import corpus_pipeline
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from playmaker.llm import host_rules, language, language_model, quality, sharding, simhash, toxicity
+from playmaker.llm import host_rules, language, language_model, quality, queries, sharding, simhash, toxicity
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -113,15 +114,26 @@ def test_every_word_depends_on_its_neighbours(spark):
     pairs = [(f"left{i}", f"right{i}") for i in range(500)]
     text = " ".join(f"{a} {b}" for a, b in random.Random(2).sample(pairs * 4, 2000))
     network = language_model.fit(spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING"))
-    kinds, sizes = network.kinds.of([text])
+    ids, sizes = network.words.of([text])
+    target, _ = network.outputs(ids)
     squares = np.full_like(network.params, 1e-4)
     for _ in range(200):
-        network.learn(network.surroundings(kinds, sizes), network.output[kinds], 0.1, squares)
+        network.learn(network.surroundings(target, sizes), target, 0.1, squares)
     score = lambda shift: sum(total for _, total, _ in network.score(
         [f"{a} {pairs[i - shift][1]}" for i, (a, _) in enumerate(pairs)]))
     assert score(0) > score(1) + 2 * len(pairs)
 
 
+def test_rare_words_count_as_often_as_they_occur(spark, tmp_path):
+    common = " ".join(f"common{i}" for i in range(4000))
+    number = lambda word: xxhash.xxh64_intdigest(word.encode()) % 1024
+    often, once = "rare0", next(w for w in (f"rare{i}" for i in range(1, 99_999)) if number(w) == number("rare0"))
+    rows = enumerate([common] * 9 + [often] * 3 + [once])
+    spark.createDataFrame(rows, "doc_id BIGINT, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    score = {r.doc_id: r.log_likelihood for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    assert [score[9] - score[11], score[9] - score[12]] == pytest.approx([0, np.log(3)])
+
+
 def test_pipeline_on_odd_rows(spark, tmp_path):
     chance = random.Random(12)
     clean = [prose(chance, 80) for _ in range(80)]
