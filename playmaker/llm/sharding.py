@@ -1,9 +1,10 @@
 """Equal shards of documents that keep linked documents together, by balanced label propagation.
 
-Documents start on shards drawn by hash. In every round, each linked document that hasn't settled looks
-where most of its neighbours are, among the shards with room, and moves there as far as that shard's
-quota allows; a shard that more documents want than it can take draws lots. Groups larger than a
-shard spread over as few shards as hold them. Documents without links then even out the sizes exactly.
+Documents start on shards drawn by hash. In every round, each group of linked documents that has no
+home yet looks where most of its documents are, among the shards with room for all of it, and moves
+there whole as far as the shard's size allows. Groups that fit nowhere then spread over as few shards
+as hold them; where more of their documents want a shard than it can take, it draws lots. Documents
+without links even out the sizes exactly.
 """
 
 from __future__ import annotations
@@ -52,13 +53,52 @@ def targets(linked: DataFrame, room: list[int]) -> DataFrame:
             .select("link", F.slice(best, F.lit(1), F.ceil(F.col("waiting") / fair).cast("int")).alias("best")))
 
 
-def propagate(rows: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame:
-    """Settle linked documents next to their neighbours: row, shard, settled."""
-    groups = rows.filter("link is not null").groupBy("link").agg(F.count("*").alias("n")).filter("n > 1").select("link")
-    linked = materialize(rows.join(groups, "link").select("row", "link", "shard", F.lit(False).alias("settled")), "shards")
+def find_homes(groups: DataFrame, room: list[int]) -> DataFrame:
+    """Whole groups on shards, none beyond its room: link, home (null where no shard has room for the group).
+
+    ``groups`` has link, n, and held: documents by shard. A shard takes the groups that want it in the
+    order of blocks and links, up to its room, so every round settles groups until none fits any more.
+    """
+    groups = materialize(groups.withColumn("home", F.lit(None).cast("int")), "shards")
+    blocks, left = groups.count() // BLOCK_ROWS + 1, room
+    while True:
+        choice = F.array(*[F.struct((-F.coalesce(F.try_element_at("held", F.lit(s)), F.lit(0).cast("long"))).alias("order"),
+                                    F.xxhash64("link", F.lit(s)).alias("tie"), F.lit(s).alias("shard"),
+                                    F.lit(n).cast("long").alias("room")) for s, n in enumerate(left)])
+        best = F.array_min(F.filter(choice, lambda c: c["room"] >= F.col("n")))
+        waiting = (groups.filter("home is null").select("link", "n", best.alias("best"))
+                   .filter("best is not null").select("link", "n", "best.shard", "best.room")
+                   .withColumn("block", F.pmod(F.xxhash64("link"), F.lit(blocks))))
+        sizes = waiting.groupBy("shard", "block").agg(F.sum("n").alias("held"))
+        before = F.sum("held").over(Window.partitionBy("shard").orderBy("block")) - F.col("held")
+        inside = F.sum("n").over(Window.partitionBy("block", "shard").orderBy("link"))
+        taken = (waiting.withColumn("inside", inside)
+                 .join(sizes.select("shard", "block", before.alias("before")), ["shard", "block"])
+                 .filter("before + inside <= room").select("link", "shard"))
+        groups = materialize(groups.join(taken, "link", "left").select(
+            "link", "n", "held", F.coalesce("home", "shard").alias("home")), "shards")
+        used = {r["home"]: r["n"] for r in groups.groupBy("home").agg(F.sum("n").alias("n")).collect()}
+        now = [n - used.get(s, 0) for s, n in enumerate(room)]
+        if now == left:
+            return groups.select("link", "home")
+        left = now
+
+
+def propagate(rows: DataFrame, sizes: list[int], rounds: int) -> DataFrame:
+    """Settle linked documents next to their neighbours: row, shard, tier (0 in a whole group, 1 in one
+    that is spread, 2 not settled)."""
+    shards = len(sizes)
+    groups = (rows.filter("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
+              .groupBy("link").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("held"))
+              .filter("n > 1"))
+    homes = find_homes(groups, sizes)
+    found = materialize(rows.join(homes, "link").select("row", "link", "shard", "home"), "shards")
+    whole = found.filter("home is not null").select("row", F.col("home").alias("shard"), F.lit(0).alias("tier"))
+    taken = {r["shard"]: r["n"] for r in whole.groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    linked = found.filter("home is null").select("row", "link", "shard", F.lit(False).alias("settled"))
     for turn in range(rounds):
         held = {r["shard"]: r["n"] for r in linked.filter("settled").groupBy("shard").agg(F.count("*").alias("n")).collect()}
-        room = [quota - held.get(s, 0) for s in range(shards)]
+        room = [sizes[s] - taken.get(s, 0) - held.get(s, 0) for s in range(shards)]
         if max(room) <= 0 or linked.filter("not settled").isEmpty():
             break
         wishes = materialize(linked.join(targets(linked, room), "link", "left").select(
@@ -69,17 +109,17 @@ def propagate(rows: DataFrame, quota: int, shards: int, rounds: int) -> DataFram
         moves = F.col("wish").isNotNull() & (lot("row", F.lit(turn)) < F.get(share, F.col("wish")))
         linked = materialize(wishes.select("row", "link", F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard"),
                                            (F.col("settled") | F.coalesce(moves, F.lit(False))).alias("settled")), "shards")
-    return linked.select("row", "shard", "settled")
+    return whole.union(linked.select("row", "shard", F.when(F.col("settled"), 1).otherwise(2)))
 
 
-def place(counts: dict[tuple[int, bool], int], shards: int) -> tuple[list[int], list[int], list[int], list[int]]:
+def place(counts: dict[tuple[int, int], int], shards: int) -> tuple[list[int], list[int], list[int], list[int]]:
     """From the sizes before evening out: final sizes, where each shard's surplus starts in the line of
     all documents to be moved, where each shard's vacancies end in it, and how many documents stay."""
     total = sum(counts.values())
-    now = [counts.get((s, True), 0) + counts.get((s, False), 0) for s in range(shards)]
+    now = [sum(counts.get((s, tier), 0) for tier in range(3)) for s in range(shards)]
     final = [total // shards + 0] * shards
-    # The larger shards keep the documents that are over, so fewer move.
-    for s in sorted(range(shards), key=lambda s: -now[s])[:total % shards]:
+    # Shards full of whole groups keep the documents that are over, then the larger ones, so fewer move.
+    for s in sorted(range(shards), key=lambda s: (counts.get((s, 0), 0) <= final[s], -now[s]))[:total % shards]:
         final[s] += 1
     surplus, vacant, starts, ends = 0, 0, [], []
     for s in range(shards):
@@ -100,21 +140,22 @@ def balanced_shards(documents: DataFrame, shards: int = 24, rounds: int = 6) ->
     rows = materialize(documents.select("key", "link").withColumn("row", F.monotonically_increasing_id()), "shards")
     total = rows.count()
     start = rows.select("row", "link", F.floor(lot("row", F.lit("start")) * shards).cast("int").alias("shard"))
-    settled = propagate(start, -(-total // shards), shards, rounds)
+    settled = propagate(start, [total // shards + (s < total % shards) for s in range(shards)], rounds)
     chosen = (start.alias("s").join(settled.alias("t"), "row", "left")
               .select("row", F.coalesce("t.shard", "s.shard").alias("shard"),
-                      F.coalesce("t.settled", F.lit(False)).alias("settled")))
-    chosen = materialize(ranked(chosen, ["shard", "settled"], total), "shards")
-    counts = {(r["shard"], r["settled"]): r["n"] for r in
-              chosen.groupBy("shard", "settled").agg(F.count("*").alias("n")).collect()}
+                      F.coalesce("t.tier", F.lit(2)).alias("tier")))
+    chosen = materialize(ranked(chosen, ["shard", "tier"], total), "shards")
+    counts = {(r["shard"], r["tier"]): r["n"] for r in
+              chosen.groupBy("shard", "tier").agg(F.count("*").alias("n")).collect()}
     final, starts, ends, stay = place(counts, shards)
 
     def per_shard(values: list[int], shard: Column) -> Column:
         return F.get(F.array(*[F.lit(v).cast("long") for v in values]), shard)
 
-    # Settled documents come first in a shard, so those over its size are others while there are any.
-    at = F.col("rank") + F.when(F.col("settled"), 0).otherwise(
-        per_shard([counts.get((s, True), 0) for s in range(shards)], F.col("shard")))
+    # Whole groups come first in a shard, then spread ones, so those over its size are others while there are any.
+    first, second = ([counts.get((s, tier), 0) for s in range(shards)] for tier in (0, 1))
+    at = (F.col("rank") + F.when(F.col("tier") > 0, per_shard(first, F.col("shard"))).otherwise(0)
+          + F.when(F.col("tier") > 1, per_shard(second, F.col("shard"))).otherwise(0))
     over = at - per_shard(final, F.col("shard"))
     line = F.when(over >= 0, over + per_shard(starts, F.col("shard")))
     other = F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= F.col("line")))

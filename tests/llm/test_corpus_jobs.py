@@ -47,7 +47,7 @@ def test_groups_of_odd_documents(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id BIGINT, text STRING")).count() == 0
 
 
-@pytest.mark.parametrize("sizes", [[], [1], [100, 40, 3, 2, 2] + [1] * 53])
+@pytest.mark.parametrize("sizes", [[], [1], [100, 40, 3, 2, 2] + [1] * 53, [1000] + [3] * 300 + [1] * 1100])
 def test_shards_are_even_and_keep_links(spark, sizes):
     rows = [(f"d{i}", g if n > 1 else None) for i, (g, n) in enumerate((g, n) for g, n in enumerate(sizes) for _ in range(n))]
     out = sharding.balanced_shards(spark.createDataFrame(rows, "key STRING, link BIGINT"), shards=4).collect()
