@@ -1,15 +1,17 @@
 """Licence notices in texts, by matching statistics against a generalised suffix automaton.
 
-The automaton holds every run of words of all notices. Reading a text word by word, it tells at each
+The automaton holds every run of words of all notices and of whole licence texts. Reading a text word by word, it tells at each
 place how long a run ending there occurs in some notice. Long runs of the same notice, in order and
 close together, are chained into the part of the notice that the text covers, so that notices with
-changed or missing words are found too. Whole phrases are found by the same reading.
+changed or missing words are found too. A long part is enough, however little of the licence it is. Where
+notices of several licences match the same words, the one that covers most of them counts. Whole phrases are found by the same reading.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from importlib.resources import files
 
 from pyspark.sql import Column
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
@@ -36,6 +38,13 @@ NOTICES = [
             "General Public License as published by the Free Software Foundation"),
     ("gpl", "licensed under the GNU General Public License, version 3"),
     ("gpl", "licensed under the GNU General Public License, version 2"),
+    ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
+    ("agpl", "licensed under the GNU Affero General Public License"),
+    ("agpl", "Notwithstanding any other provision of this License, if you modify the Program, your modified version "
+             "must prominently offer all users interacting with it remotely through a computer network"),
     ("lgpl", "licensed under the GNU Lesser General Public License"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
@@ -51,6 +60,12 @@ RESULT = StructType([
         StructField("last_word", IntegerType()), StructField("coverage", DoubleType())])))])
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence texts with their labels; what follows an underscore in a file's name is the version."""
+    found = sorted((file.name, file) for file in files("playmaker.llm").joinpath("licence_texts").iterdir())
+    return [(name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")) for name, file in found]
+
+
 class SuffixAutomaton:
     """All runs of words of several sequences. ``ends`` has a place of each state: sequence, last word."""
 
@@ -120,10 +135,13 @@ class Match:
 
 class LicenceScanner:
     """min_run: words of the shortest run that counts. max_gap: words that may lie between two runs.
-    min_coverage: the share of a notice's words that must be found."""
+    min_coverage: the share of a notice's words that must be found. long_part: so many words are enough
+    whatever their share. notices: by default ``NOTICES`` and whole licence texts."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES,
-                 min_run: int = 4, max_gap: int = 8, min_coverage: float = 0.6):
+    def __init__(self, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] | None = None,
+                 min_run: int = 4, max_gap: int = 8, min_coverage: float = 0.6, long_part: int = 30):
+        notices = NOTICES + whole_texts() if notices is None else notices
+        self.long_part = long_part
         self.min_run, self.max_gap, self.min_coverage = min_run, max_gap, min_coverage
         texts = [(label, phrase, True) for phrase, label in phrases.items()]
         texts += [(label, notice, False) for label, notice in notices]
@@ -181,19 +199,31 @@ class LicenceScanner:
             by_notice[match.notice].append(match)
         found = []
         for notice, own in by_notice.items():
-            chain: list[Match] = []
-            for match in sorted(own, key=lambda m: (m.first, m.at)) + [None]:
-                if match and chain and 0 < match.first - chain[-1].first \
-                        and match.first - chain[-1].last <= self.max_gap + 1 and match.at > chain[-1].at:
-                    chain.append(match)
-                    continue
-                if chain:
-                    covered = {m.at + i for m in chain for i in range(m.last - m.first + 1)}
-                    share = len(covered) / len(self.words[notice])
-                    if share >= self.min_coverage:
-                        found.append((self.labels[notice], chain[0].first, chain[-1].last, share))
-                chain = [match] if match else []
-        return sorted(found, key=lambda x: x[1:3])
+            done, live = [], []
+            for match in sorted(own, key=lambda m: (m.first, m.at)):
+                done += [c for c in live if match.first - c[-1].last > self.max_gap + 1]
+                live = [c for c in live if match.first - c[-1].last <= self.max_gap + 1]
+                # A run can stand at several places of a notice; it belongs to the longest part it continues.
+                fits = [c for c in live if match.first > c[-1].first and match.at > c[-1].at]
+                if fits:
+                    max(fits, key=lambda c: c[-1].last - c[0].first).append(match)
+                else:
+                    live.append([match])
+            for chain in done + live:
+                covered = len({m.at + i for m in chain for i in range(m.last - m.first + 1)})
+                share = covered / len(self.words[notice])
+                if share >= self.min_coverage or covered >= self.long_part:
+                    found.append((covered, (self.labels[notice], chain[0].first, chain[-1].last, share)))
+        return sorted(self.best(found), key=lambda x: x[1:3])
+
+    def best(self, found: list[tuple[int, tuple[str, int, int, float]]]) -> list[tuple[str, int, int, float]]:
+        """Without the parts that lie within one of another licence that covers more words."""
+        kept: list[tuple[int, tuple[str, int, int, float]]] = []
+        for covered, part in sorted(found, key=lambda x: -x[0]):
+            if not any(more > covered and other[0] != part[0] and other[1] <= part[1] and part[2] <= other[2]
+                       for more, other in kept):
+                kept.append((covered, part))
+        return [part for _, part in kept]
 
     def scan(self, text: str | None) -> tuple:
         words = folded(text).split()

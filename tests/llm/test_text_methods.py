@@ -80,6 +80,17 @@ def test_licence_phrases_and_changed_notices():
     assert scanner.scan("the terms of this software are such that you may use it")[3] == []
 
 
+def test_parts_of_licence_texts():
+    scanner, texts = licences.LicenceScanner(), dict(licences.whole_texts())
+    labels = lambda text: scanner.scan(text)[3]
+    assert {name: labels(text) for name, text in texts.items()} == {name: [name] for name in texts}
+    assert labels(texts["mit"][texts["mit"].index("THE SOFTWARE IS"):]) == ["mit"]
+    assert labels(texts["bsd"][texts["bsd"].index("THIS SOFTWARE IS"):]) == ["bsd"]
+    notice = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by"
+    assert [labels("This program is free software: " + notice.format(kind)) for kind in ("", "Lesser ", "Affero ")] \
+        == [["gpl"], ["lgpl"], ["agpl"]]
+
+
 def test_fingerprint_equals_its_definition():
     for text in [*ODD, "One two THREE four five", "É b\x0bc\x1cd e"]:
         own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
