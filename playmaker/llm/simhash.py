@@ -53,15 +53,15 @@ def simhash(text: Column | str, shingle: int = 3) -> Column:
 
 
 def segment_keys(max_bits: int) -> Column:
-    """The index keys of column ``bits``: every segment whole and with each bit left out in turn."""
+    """The index keys of column ``bits``: every segment, named by its first bit, whole and with each bit left out in turn."""
     count = max_bits // 2 + 1
     edges = [BITS * i // count for i in range(count + 1)]
     keys = []
-    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+    for low, high in zip(edges, edges[1:]):
         width = high - low
         value = f"(shiftrightunsigned(bits, {low}) & {(1 << width) - 1 if width < 64 else -1}L)"
-        keys.append(f"array(struct({i} segment, -1 hole, {value} value))")
-        keys.append(f"transform(sequence(0, {width - 1}), h -> struct({i} segment, h hole, "
+        keys.append(f"array(struct({low} segment, -1 hole, {value} value))")
+        keys.append(f"transform(sequence(0, {width - 1}), h -> struct({low} segment, h hole, "
                     f"{value} & ~shiftleft(1L, h) value))")
     return F.expr(f"concat({', '.join(keys)})")
 
@@ -76,8 +76,7 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     """
     keyed = nodes.select("node", "bits", F.explode(segment_keys(max_bits)).alias("key"))
     keyed = keyed.select("node", "bits", F.xxhash64("key").alias("key"), F.col("key.hole").alias("hole"),
-                         F.expr("if(key.hole < 0, node, shiftrightunsigned(bits, key.hole + key.segment * "
-                                f"{BITS // (max_bits // 2 + 1)}) & 1L)").alias("side"))
+                         F.expr("if(key.hole < 0, node, shiftrightunsigned(bits, key.hole + key.segment) & 1L)").alias("side"))
     # A key counts where nodes differ in the bit left out, or, for whole segments, where there are two.
     shared = (keyed.groupBy("key").agg(F.min("side").alias("low"), F.max("side").alias("high"),
                                        F.min(F.struct("node", "bits")).alias("hub"))

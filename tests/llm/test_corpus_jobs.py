@@ -40,6 +40,18 @@ def test_groups_equal_brute_force(spark):
     assert [found.get(i, i) for i in range(len(prints))] == group
 
 
+def test_all_pairs_within_eight_bits_meet(spark):
+    chance, nodes = random.Random(3), []
+    segments = [range(0, 12), range(12, 25), range(25, 38), range(38, 51), range(51, 64)]
+    for i in range(60):
+        bits = chance.getrandbits(63)
+        counts = chance.sample([1, 1, 2, 2, 2], 5)
+        flips = sum(1 << b for own, n in zip(segments, counts) for b in chance.sample([b for b in own if b < 63], n))
+        nodes += [(2 * i, bits), (2 * i + 1, bits ^ flips)]
+    links = simhash.near_links(spark.createDataFrame(nodes, "node BIGINT, bits BIGINT"), 8)
+    assert {(r.a, r.b) for r in links.filter("a <> b").collect()} == {(2 * i + 1, 2 * i) for i in range(60)}
+
+
 def test_groups_of_odd_documents(spark):
     rows = [(7, "a b c d"), (3, "A b  c d"), (None, "a b c d"), (5, None), (4, " "), (9, "other words here")]
     found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
