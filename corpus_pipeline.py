@@ -35,11 +35,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id stays, once."""
     found = simhash.near_duplicates(docs, shingle=3, max_bits=3, carry=whole(docs))
-    # Where no document of a group has an id, one of each fingerprint stays.
-    group = F.coalesce(F.col("component_id"), F.col("bits"))
-    return (found.filter("doc_id <=> component_id")
-            .withColumns({"group": group, "named": F.col("component_id").isNotNull()})
-            .dropDuplicates(["group", "named"]).select("carry.*"))
+    return found.filter("doc_id <=> component_id").dropDuplicates(["group"]).select("carry.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

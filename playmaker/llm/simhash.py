@@ -95,19 +95,21 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3, carry: Column | None = None) -> DataFrame:
-    """Every document with its fingerprint and group: doc_id, bits, component_id, and ``carry``, if given.
+    """Every document with its fingerprint and group: doc_id, bits, component_id, group, and ``carry``, if given.
 
     ``documents`` has an integer doc_id and a text. Documents are linked if their fingerprints differ in
-    at most ``max_bits`` bits; component_id is the smallest doc_id reachable over links. Texts without
-    words all have fingerprint zero and are linked like others. A null doc_id can't name a group, but
-    its row gets the group that its fingerprint belongs to. Other columns are ignored, unless ``carry``
+    at most ``max_bits`` bits; component_id is the smallest doc_id reachable over links, and group the
+    smallest fingerprint, which tells groups apart where different texts share a doc_id. Texts without
+    words all have fingerprint zero and are linked like others. A null doc_id can't name a group: one
+    that has no other has a null component_id. Other columns are ignored, unless ``carry``
     packs them.
     """
     carried = [] if carry is None else [carry.alias("carry")]
     prints = materialize(documents.select("doc_id", simhash("text", shingle).alias("bits"), *carried), "simhash")
-    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-    known = nodes.filter("node is not null")
-    found = connected_components(near_links(known, max_bits), "simhash-links")
-    groups = (known.join(found, "node", "left")
-              .select("bits", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(groups, "bits", "left").select("doc_id", "bits", "component_id", *(["carry"] if carried else []))
+    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "simhash-nodes")
+    found = connected_components(near_links(nodes.select(F.col("bits").alias("node"), "bits"), max_bits), "simhash-links")
+    groups = materialize(nodes.join(found.withColumnRenamed("node", "bits"), "bits", "left")
+                         .select("bits", "least", F.coalesce("component", "bits").alias("group")), "simhash-groups")
+    names = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    named = groups.select("bits", "group").join(names, "group")
+    return prints.join(named, "bits").select("doc_id", "bits", "component_id", "group", *(["carry"] if carried else []))

@@ -146,6 +146,14 @@ def test_rare_words_count_as_often_as_they_occur(spark, tmp_path):
     assert [score[9] - score[11], score[9] - score[12]] == pytest.approx([0, np.log(3)])
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    chance = random.Random(4)
+    one, other = prose(chance, 80), prose(chance, 80)
+    rows = [(7, one), (7, other), (8, one), (9, other), (None, one)]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "").collect()
+    assert sorted(map(tuple, kept)) == sorted([(7, one), (7, other)])
+
+
 def test_pipeline_on_odd_rows(spark, tmp_path):
     chance = random.Random(12)
     clean = [prose(chance, 80) for _ in range(80)]
