@@ -104,7 +104,7 @@ def tokens_with_ids(text: str) -> Column:
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each text, learned from two of three folds of the labelled texts."""
     documents = read(spark, root, "documents")
-    model = language.fit(labelled_sample(documents, documents, "lang", fold("doc_id", 3) != 1, LANGUAGE_ROWS))
+    model = language.fit(labelled_sample(documents, documents, "lang", fold("doc_id", 3) != 1, LANGUAGE_ROWS, even=True))
     scored = documents.select("doc_id", language.language("text", model).alias("found"))
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("found.lang").alias("lang_pred"),
                          "found.score")

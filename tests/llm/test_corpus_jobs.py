@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from playmaker.llm import host_rules, language, language_model, quality, queries, sharding, simhash, toxicity
+from playmaker.llm import host_rules, language, language_model, quality, queries, samples, sharding, simhash, toxicity
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -113,6 +113,12 @@ def test_classifiers_learn(spark):
     assert [lang for lang, _ in told.predict([prose(chance, 30, s) for s in tongue.values()])] == ["xx", "yy"]
 
 
+def test_rare_languages_are_learned_from(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "'a b' text", "if(id % 5000 = 7, 'rare', if(id % 3 = 0, 'xx', 'yy')) lang")
+    drawn = samples.labelled_sample(docs, docs, "lang", F.lit(True), 100, even=True)
+    assert {r.label: r["count"] for r in drawn.groupBy("label").count().collect()} == {"rare": 4, "xx": 48, "yy": 48}
+
+
 def test_likely_texts_score_higher(spark):
     rows = [(i, "the cat sat on the mat and the dog ran " * 20) for i in range(60)] + [(None, "the cat"), (99, None)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
