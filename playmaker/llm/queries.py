@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from playmaker.llm import (bpe, decontamination, host_rules, language, language_model, licences,
-                           quality, sharding, simhash, toxicity)
+from playmaker.llm import (bpe, collocations, decontamination, host_rules, language, language_model, licences,
+                           manifest, minhash, quality, sharding, simhash, toxicity)
 from playmaker.llm.samples import fold, labelled_sample
 from playmaker.sources.tables import table_path
 
@@ -133,3 +133,35 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, "documents").select("doc_id", found.alias("found")).select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def shingle_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share most of their three-word shingles, grouped; the smallest id of a group is kept."""
+    found = minhash.near_duplicates(read(spark, root, "documents"), shingle=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together far more often than apart."""
+    return collocations.collocations(read(spark, root, "documents"), min_count=100, max_words=5, top=2000)
+
+
+def tampered(text: Column) -> Column:
+    """A change that a manifest must notice: capitals A-Z turned into small letters."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def manifest_audit(spark: SparkSession, root: str, lift: int = manifest.LIFT) -> DataFrame:
+    """Each document's place in the dataset's Merkle manifest, and whether it still verifies.
+
+    The text of every third document, by the hash of its id, is changed first, so that the audit has something to find.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.when(fold("doc_id", 3) == 0, manifest.row_digest(*fields, tampered(F.col("text"))))
+    rows = read(spark, root, "documents").select(
+        "doc_id", "lang", manifest.row_digest(*fields, "text").alias("leaf"), changed.alias("changed"))
+    top, proofs = manifest.manifest(rows, "lang", ["doc_id"], "leaf", F.struct("doc_id", "changed"), lift)
+    now = F.coalesce("carry.changed", "digest")
+    return (proofs.withColumn("folded_root", manifest.folded(now, "siblings", "turns"))
+            .select("carry.doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(top).cast("string").alias("root"),
+                    F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.lit(top)).alias("verified")))
