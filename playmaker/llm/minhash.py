@@ -67,7 +67,9 @@ def most_differing_bits(percent: int) -> int:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets of shingles are similar enough."""
-    one, other = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")) for end in "ab")
+    # Most sets are in no pair, and those are left out before any set moves.
+    one, other = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
+                  .join(pairs.select(end).distinct(), end, "left_semi") for end in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(one, "a").join(other, "b")
             .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
