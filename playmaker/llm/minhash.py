@@ -25,8 +25,8 @@ HASHES = BANDS * BAND_WIDTH
 FACTORS, TERMS = np.random.default_rng(20).integers(0, 2 ** 64, (2, HASHES, 1), np.uint64)
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SIGNED = StructType([
-    StructField("n_shingles", LongType()), StructField("digest", StringType()), StructField("shingles", ArrayType(LongType())),
-    StructField("bands", ArrayType(LongType())), StructField("low", LongType()), StructField("high", LongType())])
+    StructField("n_shingles", LongType()), StructField("digest", StringType()),
+    StructField("bands", ArrayType(LongType())), StructField("sketch", ArrayType(LongType()))])
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -47,22 +47,30 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signed(text: str | None, width: int) -> tuple:
-    """A text's set of shingles, a digest that names the set, its band keys, and one bit of each minimum."""
+    """The size of a text's set of shingles, a digest that names it, its band keys, and four bits of each minimum."""
     shingles = shingle_set(text, width)
     if not len(shingles):
-        return 0, None, [], [], 0, 0
+        return 0, None, [], []
     least = signature(shingles)
     rows = least.astype("<u4").reshape(BANDS, BAND_WIDTH)
     keys = np.fromiter((xxhash.xxh64_intdigest(row.tobytes(), band) for band, row in enumerate(rows)), np.uint64)
-    low, high = np.packbits(np.resize((least & np.uint64(1)).astype(bool), 128) & (np.arange(128) < HASHES)).view("<i8")
-    return (len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()), shingles.view(np.int64), keys.view(np.int64),
-            int(low), int(high))
+    bits = np.zeros(-(-HASHES // 16) * 16, np.uint8)
+    bits[:HASHES] = least & np.uint64(15)
+    sketch = (bits[::2] | bits[1::2] << 4).view("<i8")
+    return len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()), keys.view(np.int64), sketch
 
 
-def most_differing_bits(percent: int) -> int:
-    """How many of the signatures' bits may differ: six deviations above what is expected at the limit."""
-    odds = (100 - percent) / 200
-    return int(HASHES * odds + 6 * (HASHES * odds * (1 - odds)) ** 0.5) + 1
+def differing(one: str, other: str) -> str:
+    """SQL for the number of minima in which two sketches differ: of any four bits that do, one is counted."""
+    words = (f"({one}[{i}] ^ {other}[{i}])" for i in range(-(-HASHES // 16)))
+    return " + ".join(f"bit_count(({w} | shiftright({w}, 1) | shiftright({w}, 2) | shiftright({w}, 3)) & {0x1111111111111111}L)"
+                      for w in words)
+
+
+def most_differing(percent: int) -> int:
+    """How many minima may differ: four deviations above what is expected at the limit."""
+    odds = (100 - percent) / 100
+    return int(HASHES * odds + 4 * (HASHES * odds * (1 - odds)) ** 0.5) + 1
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -75,27 +83,58 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def similar_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def alike(one: str, other: str, percent: int) -> str:
+    """SQL that holds where the sizes and sketches of two sets allow enough similarity."""
+    return (f"100 * least({one}.size, {other}.size) >= {percent} * greatest({one}.size, {other}.size)"
+            f" and {differing(f'{one}.sketch', f'{other}.sketch')} <= {most_differing(percent)}")
+
+
+def nearest_hubs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """For each node the most similar of one node drawn for each of its bands, where outside its group: a, b."""
+    node = F.struct("node", "component", "size", "sketch")
+    hubs = placed.groupBy("key").agg(F.min_by(node, F.xxhash64("node", F.lit(turn))).alias("b"))
+    met = placed.select("key", node.alias("a")).join(hubs, "key").filter(f"a.component <> b.component and {alike('a', 'b', percent)}")
+    order = F.struct(F.expr(differing("a.sketch", "b.sketch")), "b.node")
+    return (met.groupBy("a.node").agg(F.min_by("b.node", order).alias("b"))
+            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+
+
+def still_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes that share a band but no group, and may be similar enough: a, b."""
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    apart = materialize(placed.join(mixed.select("key"), "key"), "minhash-apart")
+    pairs = apart.alias("a").join(apart.alias("b"), F.expr(
+        f"a.key = b.key and a.component < b.component and {alike('a', 'b', percent)}"))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def similar_links(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links that connect all candidates with similar enough sets: a, b.
 
-    ``nodes`` has one row (node, bands, low, high) for each distinct set, ``sets`` its shingles. Not every pair
-    is listed. First each node is compared with the smallest one that it shares a band with, which joins up
-    large groups at the cost of one pair for each node. Then only nodes whose groups differ are compared.
+    ``nodes`` has one row (node, size, bands, sketch, text_key) for each distinct set, and ``texts`` (text_key, text) the
+    texts. Not every pair is listed. Each node is first compared with one other, the most similar of a few drawn from
+    its bands, as often as that links many. This joins up large groups at the cost of one pair for each node. At
+    last all candidates that are still apart are compared.
     """
-    keyed = nodes.select("node", "low", "high", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub <> last")
-    meeting = materialize(keyed.join(shared.select("key", "hub"), "key"), "minhash-keys")
-    first = meeting.groupBy("node").agg(F.min("hub").alias("hub")).filter("node <> hub")
-    stars = materialize(confirmed(materialize(first.selectExpr("node a", "hub b"), "minhash-pairs"), sets, percent), "minhash-stars")
-    groups = materialize(connected_components(stars, "minhash-stars"), "minhash-groups")
-    apart = meeting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = apart.groupBy("key").agg(F.min("component").alias("low_component"), F.max("component").alias("high_component"))
-    apart = materialize(apart.join(mixed.filter("low_component <> high_component").select("key"), "key"), "minhash-apart")
-    rest = apart.alias("a").join(apart.alias("b"), F.expr(
-        f"a.key = b.key and a.component < b.component and "
-        f"bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) <= {most_differing_bits(percent)}"))
-    rest = materialize(rest.selectExpr("a.node a", "b.node b").distinct(), "minhash-pairs")
-    return stars.union(confirmed(rest, sets, percent))
+    keyed = nodes.select("node", F.explode("bands").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    meeting = materialize(keyed.join(shared.select("key"), "key"), "minhash-keys")
+    marks = materialize(nodes.select("node", "size", "sketch", "text_key").join(meeting.select("node").distinct(), "node"), "minhash-marks")
+    # Few texts meet another, so only theirs are made into sets again, instead of keeping those of all.
+    wanted = texts.join(marks.select("node", "text_key"), "text_key").dropDuplicates(["node"])
+    shingles = text_function(lambda texts: [(shingle_set(t, shingle).view(np.int64),) for t in texts],
+                             StructType([StructField("shingles", ArrayType(LongType()))]))("text")
+    sets = materialize(wanted.select("node", shingles.alias("found")).select("node", "found.shingles"), "minhash-sets")
+    meeting = meeting.join(marks.drop("text_key"), "node")
+    placed, links, turn, many = meeting.withColumn("component", F.col("node")), None, 0, True
+    while many:
+        pairs = materialize(nearest_hubs(placed, turn, percent), "minhash-pairs")
+        found = materialize(confirmed(pairs, sets, percent), "minhash-found")
+        links, turn, many = links.union(found) if links else found, turn + 1, 10 * found.count() > pairs.count()
+        groups = materialize(connected_components(links, "minhash-groups"), "minhash-groups")
+        placed = meeting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = materialize(still_apart(placed, percent), "minhash-pairs")
+    return links.union(confirmed(rest, sets, percent))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, carry: Column | None = None) -> DataFrame:
@@ -110,14 +149,15 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, c
     """
     carried = [] if carry is None else [carry.alias("carry")]
     found = text_function(lambda texts: [signed(t, shingle) for t in texts], SIGNED)("text")
-    prints = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found"), *carried)
-    prints = materialize(prints.select("doc_id", "row", "found.*", *(["carry"] if carried else [])), "minhash")
+    prints = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found"),
+                              F.md5("text").alias("text_key"), *carried)
+    prints = materialize(prints.select("doc_id", "row", "text_key", "found.*", *(["carry"] if carried else [])), "minhash")
     # Equal sets are one node, named by one of their rows.
     names = materialize(prints.filter("n_shingles > 0").groupBy("digest").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("least")), "minhash-nodes")
     chosen = prints.join(names.select(F.col("node").alias("row")), "row")
-    links = similar_links(chosen.select(F.col("row").alias("node"), "bands", "low", "high"),
-                          prints.select(F.col("row").alias("node"), "shingles"), percent)
+    links = similar_links(chosen.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands", "sketch", "text_key"),
+                          documents.select(F.md5("text").alias("text_key"), "text"), shingle, percent)
     groups = names.join(connected_components(links, "minhash-links"), "node", "left").select(
         "digest", "least", F.coalesce("component", "node").alias("component"))
     groups = materialize(groups, "minhash-groups")
