@@ -14,6 +14,7 @@ from playmaker.session import job_dir
 from playmaker.sinks.offers_table import OffersTable, check_schema
 from playmaker.sources.tables import Tables, stored_schema, table_path
 from playmaker.streaming import jobs
+from playmaker.streaming.merge import OrderedMerge
 from playmaker.streaming.sources import read_log_stream
 
 
@@ -74,6 +75,17 @@ def offer_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_batches(spark, paths.offer_log).select(*offer_ops.OFFER_COLUMNS)
 
 
+def stream_skipped_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that the offer job skipped, with the reason and the number of deliveries skipped."""
+    paths = _offer_stream(spark, root, "skipped-records")
+    return OrderedMerge(spark, paths.merge, jobs.LOGS).skipped()
+
+
+def stream_decision_times(spark: SparkSession, root: str) -> DataFrame:
+    """When the offer job judged each match event, and in which micro-batch."""
+    return jobs.read_batches(spark, _offer_stream(spark, root, "decision-times").decision_times)
+
+
 def offer_table_stream_job(spark: SparkSession, root: str) -> DataFrame:
     paths = _offer_stream(spark, root, "offer-table-stream")
     return OffersTable(spark, paths.offers_table).read()

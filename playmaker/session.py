@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
@@ -64,6 +67,16 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/jobs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Intermediate tables of this process that still exist: what deletes each, and the thread that made it.
+_scratch: dict[str, tuple[Callable[[], None], int]] = {}
+
+
+@atexit.register
+def _discard(paths: list[str] | None = None) -> None:
+    for path in list(_scratch) if paths is None else paths:
+        _scratch.pop(path)[0]()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """As ``job_dir``, for an intermediate table: it is deleted when this process ends."""
     path = job_dir(spark, name)
@@ -76,5 +89,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         except (Py4JError, OSError):
             pass  # the JVM has ended first; nothing else can be done from here
 
-    atexit.register(remove)
+    _scratch[path] = (remove, threading.get_ident())
     return path
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Delete the intermediate tables made inside the block, by this thread, at its end.
+
+    For jobs that run for days, such as the handler of a stream's micro-batches.
+    """
+    before = set(_scratch)
+    try:
+        yield
+    finally:
+        own = threading.get_ident()
+        _discard([p for p, (_, thread) in list(_scratch.items()) if p not in before and thread == own])

@@ -5,30 +5,35 @@ Every job reads its logs as file streams from the earliest record and writes thr
 delivered twice changes nothing. Records sharing a ``seq`` are one record delivered again, and count
 once, whichever batch the copy arrives in.
 
-``offer_stream`` is the whole offer job: bet records and match events are merged per match in
-``seq`` order into keyed state (``OpenBetsProcessor``), which emits one candidate per open bet at
-each match event; rule changes flow through the same query, are appended to the rule changelog
-and the whole changelog is re-read for every batch, so an edit applies from the next event
-without a restart. Each batch then judges its candidates, appends the offer log, the decisions
-and the dead letters, and upserts the offers table.
+``offer_stream`` is the whole offer job. It first merges the three logs into one processing order
+(``OrderedMerge``), holding match events back for a log that lags. What is released goes per match into
+keyed state (``OpenBetsProcessor``), which emits one candidate per open bet at each match event. Rule
+changes are appended to the rule changelog and the whole changelog is re-read for every batch, so an
+edit applies from the next event without a restart. Each batch then judges its candidates, appends the
+offer log, the decisions, their times and the dead letters, and upserts the offers table.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playmaker.functions.records import bet_is_valid, decision, utc_wall_clock
+from playmaker.functions.records import BET_REQUIRED, bet_is_valid, decision, first_null_reason, utc_wall_clock
 from playmaker.operators import offers as offer_ops
 from playmaker.operators.rules import rule_versions
 from playmaker.operators.stage import materialize
 from playmaker.operators.temporal import asof_join
+from playmaker.session import scratch_space
 from playmaker.sinks.offers_table import OffersTable, dead_letters
 from playmaker.sources import cdc, topic_decode
 from playmaker.sources.logs import BET_COLUMNS, MATCH_EVENT_COLUMNS
 from playmaker.streaming import state as st
+from playmaker.streaming.batches import batch_dir, unseen, write_batch
+from playmaker.streaming.merge import OrderedMerge
 
 DEFAULT_SALTS = 4
 
@@ -41,32 +46,6 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def _batch_dir(path: str, batch_id: int) -> str:
-    return f"{path}/batch={batch_id:012d}"
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's folder under ``path``, unless an earlier attempt completed it."""
-    spark, target = df.sparkSession, _batch_dir(path, batch_id)
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
-    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
-        df.write.mode("overwrite").parquet(target)
-
-
-def unseen(df: DataFrame, path: str, batch_id: int, keys: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """The distinct records of a batch that no earlier batch under ``path`` holds.
-
-    The last key is the position. Only earlier records in the batch's own range of positions are read.
-    """
-    once = df.dropDuplicates(list(keys))
-    low, high = once.agg(F.min(keys[-1]), F.max(keys[-1])).first() if batch_id else (None, None)
-    if low is None:
-        return once
-    earlier = (df.sparkSession.read.parquet(path)
-               .where((F.col("batch") < batch_id) & F.col(keys[-1]).between(low, high)).select(*keys))
-    return once.join(earlier, list(keys), "left_anti").select(*df.columns)
-
-
 def run_stream(stream: DataFrame, checkpoint: str, handler, trigger: dict | None = None) -> None:
     """Process the stream through ``handler(df, batch_id)``.
 
@@ -141,8 +120,8 @@ def decode_records(stream: DataFrame, out: str, checkpoint: str) -> None:
         df = materialize(df, "decode-batch")
         for topic in topic_decode.TOPIC_FIELDS:
             topic_decode.decoded(df, topic).write.mode("overwrite").parquet(
-                _batch_dir(f"{out}/decoded/{topic}", batch_id))
-        topic_decode.corrupt_records(df).write.mode("overwrite").parquet(_batch_dir(f"{out}/corrupt", batch_id))
+                batch_dir(f"{out}/decoded/{topic}", batch_id))
+        topic_decode.corrupt_records(df).write.mode("overwrite").parquet(batch_dir(f"{out}/corrupt", batch_id))
     run_stream(stream, checkpoint, handle)
 
 
@@ -154,26 +133,16 @@ def corrupt_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Open bets state -------------------------------------------------------------------------------
 
-def skipped_records(bets: DataFrame, events: DataFrame) -> DataFrame:
-    """Records that lack a field the job needs: log and seq."""
-    return (bets.where(~bet_is_valid()).select(F.lit("bets").alias("log"), "seq")
-            .unionByName(events.where(F.col("event_id").isNull()).select(F.lit("match_events").alias("log"), "seq")))
-
-
 def keyed_records(bets: DataFrame, events: DataFrame | None, salts: int) -> DataFrame:
-    """Bet records and match events as one stream routed to (match, salt) groups.
-
-    A record delivered again, in whatever batch, must not fire twice or reopen a closed bet, so the
-    positions seen are kept as state too.
-    """
-    b = bets.where(bet_is_valid()).dropDuplicates(["seq"]).select(
+    """Valid bet records and match events, each delivered once, as one stream routed to (match, salt) groups."""
+    b = bets.select(
         F.lit(st.BET_KIND).alias("kind"), "seq", "record_ts", "event_id",
         F.pmod(F.xxhash64("bet_id"), F.lit(salts)).cast("int").alias("salt"),
         "bet_id", "player_id", "market", "stake", "status",
         F.lit(None).cast("string").alias("event_type"))
     if events is None:
         return b
-    e = events.where(F.col("event_id").isNotNull()).dropDuplicates(["seq"]).select(
+    e = events.select(
         F.lit(st.EVENT_KIND).alias("kind"), "seq", "record_ts", "event_id",
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
         F.lit(None).cast("string").alias("bet_id"), F.lit(None).cast("string").alias("player_id"),
@@ -204,7 +173,9 @@ def open_bet_candidates(records: DataFrame) -> DataFrame:
 
 def open_bets_state_job(bets: DataFrame, checkpoint: str, salts: int = DEFAULT_SALTS) -> None:
     """Maintain the open bets per match from the bet stream, in checkpointed state."""
-    candidates = open_bet_candidates(keyed_records(bets, None, salts))
+    # A late copy of an older record changes nothing here, except that it could reopen a closed bet.
+    once = bets.where(bet_is_valid()).dropDuplicates(["seq"])
+    candidates = open_bet_candidates(keyed_records(once, None, salts))
     run_stream(candidates, checkpoint, lambda df, batch_id: df.write.format("noop").mode("overwrite").save())
 
 
@@ -289,43 +260,102 @@ def live_rules_job(events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
 
 # The whole offer job ---------------------------------------------------------------------------
 
-def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
-                 stored_offers: DataFrame | None, out: str, checkpoint: str,
-                 salts: int = DEFAULT_SALTS, trigger: dict | None = None) -> StreamPaths:
-    spark = bets.sparkSession
-    paths = StreamPaths(out.rstrip("/"))
-    store = RuleStore(spark, paths.rules, promo_rules)
-    table = OffersTable(spark, paths.offers_table)
-    if stored_offers is not None and not table.exists():
-        table.create_from(stored_offers)
+LOGS = ("bets", "match_events", "rule_changes")
 
+
+def log_records(bets: DataFrame, events: DataFrame, rules: DataFrame) -> DataFrame:
+    """The records of all three logs as one stream for ``OrderedMerge``, those to skip with the reason."""
+    def tagged(df: DataFrame, source: str, rank: int, reason) -> DataFrame:
+        return df.select(F.lit(source).alias("source"), F.col("seq").alias("position"), F.lit(rank).alias("rank"),
+                         reason.cast("string").alias("reason"), *df.columns)
+
+    captured = ((F.col("value.source.table") == F.lit(cdc.RULES_TABLE))
+                & (F.col("value.source.schema") == F.lit(cdc.RULES_SCHEMA)))
+    other = F.when(F.col("value").isNotNull() & ~F.coalesce(captured, F.lit(False)), F.lit("other_table"))
+    return (tagged(bets, "bets", 0, first_null_reason(BET_REQUIRED))
+            .unionByName(tagged(events.select("seq", "record_ts", "event_id", "event_type"), "match_events", 1,
+                                first_null_reason(("event_id",))), allowMissingColumns=True)
+            .unionByName(tagged(rules, "rule_changes", 0, other), allowMissingColumns=True))
+
+
+def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, paths: StreamPaths, checkpoint: str,
+                 salts: int) -> None:
+    """Judge the records released since the last call: state, decisions, offer log, dead letters, offers table."""
+    bets, events, rules = (released.where(F.col("source") == name) for name in LOGS)
     cands = open_bet_candidates(keyed_records(bets, events, salts)).select(
         F.lit("candidate").alias("_kind"), *st.CANDIDATE_COLUMNS)
     rule_rows = rules.select(F.lit("rule").alias("_kind"), F.col("seq").alias("event_seq"),
                              F.col("record_ts").alias("rule_ts"), "key", "value")
-    skipped = skipped_records(bets, events).select(F.lit("skipped").alias("_kind"), F.col("seq").alias("event_seq"), "log")
+    event_rows = events.select(F.lit("event").alias("_kind"), F.col("seq").alias("event_seq"), "event_id", "event_type")
     merged = (cands.unionByName(rule_rows, allowMissingColumns=True)
-              .unionByName(skipped, allowMissingColumns=True))
+              .unionByName(event_rows, allowMissingColumns=True))
 
     def handle(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
         df = materialize(df, "offer-stream-batch")
         store.append(df.where(F.col("_kind") == "rule").select(
             F.col("event_seq").alias("seq"), F.col("rule_ts").alias("record_ts"), "key", "value"), batch_id)
         batch = df.where(F.col("_kind") == "candidate").select(
             *st.CANDIDATE_COLUMNS, F.col("event_seq").alias("_pos"))
-        write_batch(df.where(F.col("_kind") == "skipped").groupBy("log").agg(F.count("*").alias("invalid")),
-                    paths.skipped, batch_id)
         write_batch(judge(batch, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS), paths.decisions, batch_id)
-        decided = spark.read.parquet(_batch_dir(paths.decisions, batch_id))
+        decided = spark.read.parquet(batch_dir(paths.decisions, batch_id))
         offers = decided.where(F.col("decision") == F.lit("offered")).select(*offer_ops.OFFER_COLUMNS)
         write_batch(offers, paths.offer_log, batch_id)
-        offers = spark.read.parquet(_batch_dir(paths.offer_log, batch_id))
+        counts = decided.groupBy("event_seq").agg(
+            F.count(F.lit(1)).alias("candidates"), F.count(F.when(F.col("decision") == F.lit("offered"), 1)).alias("offers"))
+        # The clock is read once the batch is judged, and a batch that runs again keeps what it wrote first.
+        write_batch(df.where(F.col("_kind") == "event").select("event_seq", "event_id", "event_type")
+                    .join(counts, "event_seq", "left").fillna(0, ["candidates", "offers"])
+                    .select("*", F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("decided_at")),
+                    paths.decision_times, batch_id)
+        offers = spark.read.parquet(batch_dir(paths.offer_log, batch_id))
         write_batch(dead_letters(offers), paths.dead_letters, batch_id)
         if table.exists():
             table.upsert(offers, first_written=utc_wall_clock("current_timestamp()"))
 
-    run_stream(merged, checkpoint, handle, trigger)
-    return paths
+    def handle_and_clean(df: DataFrame, batch_id: int) -> None:
+        with scratch_space():
+            handle(df, batch_id)
+
+    run_stream(merged, checkpoint, handle_and_clean)
+
+
+def offer_stream_of(records: DataFrame, merge: OrderedMerge, promo_rules: DataFrame, stored_offers: DataFrame | None,
+                    out: str, checkpoint: str, salts: int = DEFAULT_SALTS, every: float | None = None,
+                    small_batches: bool = False) -> StreamPaths:
+    """Judge merged records (see ``offer_stream``), whatever log they come from."""
+    spark = records.sparkSession
+    paths = StreamPaths(out.rstrip("/"))
+    store, table = RuleStore(spark, paths.rules, promo_rules), OffersTable(spark, paths.offers_table)
+    if stored_offers is not None and not table.exists():
+        table.create_from(stored_offers)
+    schema = T.StructType([f for f in records.schema.fields if f.name not in ("reason", "seq")] + [T.StructField("seq", T.LongType())])
+
+    def deliver() -> None:
+        released = spark.readStream.schema(schema).parquet(f"{merge.released}/batch=*")
+        judge_stream(released, store, table, paths, f"{checkpoint}/judge", salts)
+
+    while True:
+        merge.run(records, f"{checkpoint}/merge", deliver if small_batches else None)
+        deliver()
+        if every is None:
+            return paths
+        time.sleep(every)
+
+
+def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
+                 stored_offers: DataFrame | None, out: str, checkpoint: str,
+                 salts: int = DEFAULT_SALTS, every: float | None = None, hold_seconds: float = 5.0,
+                 small_batches: bool = False) -> StreamPaths:
+    """The offer job: every match event judged against the bets and rules that precede it.
+
+    Match events wait up to ``hold_seconds`` for a log that lags (see ``OrderedMerge``). By default the job
+    takes what is there and ends; with ``every``, it looks for more input after so many seconds, until it is
+    stopped. Either way it goes on from its checkpoint when it is started again. ``small_batches`` judges each
+    release by itself, which needs less memory but more time to catch up with a long backlog.
+    """
+    merge = OrderedMerge(bets.sparkSession, f"{out.rstrip('/')}/merge", LOGS, hold_seconds=hold_seconds)
+    return offer_stream_of(log_records(bets, events, rules), merge, promo_rules, stored_offers, out, checkpoint, salts, every, small_batches)
 
 
 def decision_totals(spark: SparkSession, decisions_path: str, out: str, checkpoint: str) -> None:

@@ -13,6 +13,7 @@ from playmaker.plans import stream_jobs
 from playmaker.sinks.offers_table import OffersTable
 from playmaker.sources import feed_csv, topic_decode
 from playmaker.streaming import jobs
+from playmaker.streaming.merge import OrderedMerge
 from test_streaming import run_stream, stream_inputs
 from world import World, _write_file
 
@@ -48,6 +49,9 @@ def test_copies_in_later_files_count_once(spark):
     offers = jobs.read_batches(spark, f"{out}/offer_log").select("event_seq", "bet_id").collect()
     first, second = (e[0] for e in w.events)
     assert sorted(map(tuple, offers)) == [(first, "bet-1"), (first, "bet-2"), (second, "bet-2")]
+    skipped = OrderedMerge(spark, f"{out}/merge", jobs.LOGS).skipped().collect()
+    assert sorted(map(tuple, skipped)) == sorted(
+        [("bets", w.bets[0][0], "redelivered", 1), ("match_events", first, "redelivered", 1), ("rule_changes", w.changes[0][0], "redelivered", 1)])
     bets, events, rules = stream_inputs(spark, root)
     jobs.merge_scan(bets, events, rules, f"{out}/merged", f"{out}/merge-ckpt")
     merged = jobs.read_batches(spark, f"{out}/merged").select("source", "seq").collect()

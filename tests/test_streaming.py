@@ -17,7 +17,7 @@ from playmaker.plans.inputs import Inputs
 from playmaker.sinks.offers_table import OffersTable
 from playmaker.streaming import jobs
 from playmaker.streaming.sources import read_log_stream
-from world import World
+from world import World, _write_file
 
 
 def scenario(seed=7) -> World:
@@ -48,10 +48,10 @@ def batch_offers(spark, w):
     return root, Inputs(spark, root).offers
 
 
-def run_stream(spark, w, folder, out, ckpt):
+def run_stream(spark, w, folder, out, ckpt, **options):
     bets, events, rules = stream_inputs(spark, folder)
     t = spark.createDataFrame(w.rules, "event_type STRING, min_stake DECIMAL(10,2), reward STRING, active BOOLEAN")
-    return jobs.offer_stream(bets, events, rules, t, None, out, ckpt)
+    return jobs.offer_stream(bets, events, rules, t, None, out, ckpt, hold_seconds=0.5, **options)
 
 
 def streamed_offers(spark, out):
@@ -71,8 +71,9 @@ def test_stream_equals_batch_for_seq_ordered_splits(spark):
     cuts = [seqs[len(seqs) // 4], seqs[len(seqs) // 2], seqs[3 * len(seqs) // 4]]
     folder = w.write_split(spark, tempfile.mkdtemp(prefix="split-", dir="/tmp"), cuts)
     out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    run_stream(spark, w, folder, out, f"{out}/ckpt")
-    assert len(glob.glob(f"{out}/offer_log/batch=*")) == 4
+    run_stream(spark, w, folder, out, f"{out}/ckpt", small_batches=True)
+    # One batch for each part of the input, and one for what was held back at its end.
+    assert len(glob.glob(f"{out}/offer_log/batch=*")) == 5
     same(streamed_offers(spark, out), expected)
 
 
@@ -93,15 +94,48 @@ def test_restart_and_redelivered_batch_change_nothing(spark):
             shutil.copy2(os.path.join(full, name, f"{name}-{i:03d}.parquet"), os.path.join(live, name))
     run_stream(spark, w, live, out, f"{out}/ckpt")            # restart from the checkpoint
     same(streamed_offers(spark, out), expected)
-    # Forget that the last batch was committed: the restart runs it again, to no effect.
-    commits = sorted(glob.glob(f"{out}/ckpt/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    last = commits[-1]
-    os.remove(last)
-    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
+    # Forget that the last batches were committed: the restart runs them again, to no effect.
+    for part in ("merge", "judge"):
+        last = max(glob.glob(f"{out}/ckpt/{part}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+        os.remove(last)
+        crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+        if os.path.exists(crc):
+            os.remove(crc)
+    times = jobs.read_batches(spark, f"{out}/decision_times")
+    before = sorted(map(tuple, times.collect()))
     run_stream(spark, w, live, out, f"{out}/ckpt")
     same(streamed_offers(spark, out), expected)
+    # Every judged event has one time, and running its batch again did not change it.
+    assert sorted(map(tuple, jobs.read_batches(spark, f"{out}/decision_times").collect())) == before
+    assert sorted(r[0] for r in before) == sorted({e[0] for e in w.events if e[2] is not None})
+
+
+def late_logs(spark, w, cut):
+    """The first file of each log has what came before ``cut``, but that of the bets and rules comes a batch later."""
+    folder = w.write_split(spark, tempfile.mkdtemp(prefix="late-", dir="/tmp"), [cut])
+    for name, rows in (("bets", w.bets), ("rule_changes", w.changes)):
+        for i, part in enumerate(([], rows)):
+            path = os.path.join(folder, name, f"{name}-{i:03d}.parquet")
+            _write_file(spark, part, name, path)
+            os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    return folder
+
+
+def test_events_wait_for_bets_and_rules_read_later(spark):
+    w = World().rule("GOAL", 5)
+    w.bet(1, 10)
+    w.bet(2, 4)
+    w.change("u", "GOAL", min_stake=3)
+    first = w.goal()
+    w.settle(1)
+    second = w.goal()
+    folder = late_logs(spark, w, second + 1)
+    out = tempfile.mkdtemp(prefix="held-", dir="/tmp")
+    bets, events, rules = stream_inputs(spark, folder)
+    snapshot = spark.createDataFrame(w.rules, "event_type STRING, min_stake DECIMAL(10,2), reward STRING, active BOOLEAN")
+    jobs.offer_stream(bets, events, rules, snapshot, None, out, f"{out}/ckpt", hold_seconds=12, small_batches=True)
+    offers = jobs.read_batches(spark, f"{out}/offer_log").select("event_seq", "bet_id").collect()
+    assert sorted(map(tuple, offers)) == [(first, "bet-1"), (first, "bet-2"), (second, "bet-2")]
 
 
 def test_open_bets_state_equals_batch(spark):
@@ -127,7 +161,7 @@ def test_offers_table_stream_keeps_newest_offer(spark):
     t = spark.createDataFrame(w.rules, "event_type STRING, min_stake DECIMAL(10,2), reward STRING, active BOOLEAN")
     stored = spark.createDataFrame([], "player_id STRING, bet_id STRING, event_id STRING, event_type STRING, "
                                        "stake DOUBLE, reward STRING, updated_at TIMESTAMP_NTZ")
-    jobs.offer_stream(bets, events, rules, t, stored, out, f"{out}/ckpt")
+    jobs.offer_stream(bets, events, rules, t, stored, out, f"{out}/ckpt", hold_seconds=0.5)
     table = OffersTable(spark, f"{out}/offers_table").read().drop("updated_at")
     latest = (expected.where(F.col("player_id").isNotNull()).groupBy("player_id")
               .agg(F.max_by(F.struct("bet_id", "event_id", "event_type", "stake", "reward"),
