@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmaker.functions.records import decision
 from playmaker.operators.rules import rules_as_of
-from playmaker.operators.temporal import asof_join
+from playmaker.operators.temporal import asof_join, running_total
 
 ASOF_COLUMNS = ["event_seq", "event_id", "event_type", "bet_seq", "bet_id", "player_id", "stake"]
 CANDIDATE_COLUMNS = ["event_seq", "event_id", "event_type", "bet_seq", "bet_id", "player_id",
@@ -60,16 +60,33 @@ def open_bets_asof_join(events: DataFrame, history: DataFrame, bets: DataFrame |
     return fan_out(probe, history, how="left", bets=bets, events=raw_events).select(*ASOF_COLUMNS)
 
 
-def event_fanout_counts(events: DataFrame, history: DataFrame, bets: DataFrame | None = None,
-                        raw_events: DataFrame | None = None) -> DataFrame:
+def event_fanout_counts(events: DataFrame, history: DataFrame) -> DataFrame:
     """For each valid match event, the number of bets open on its match then (zero included)."""
+    spans = history.where(F.col("is_open"))
+    changes = (spans.select("event_id", F.col("valid_from").alias("event_seq"), F.lit(1).alias("delta"))
+               .union(spans.where(F.col("valid_to").isNotNull()).select("event_id", "valid_to", F.lit(-1))))
     probe = events.select(F.col("seq").alias("event_seq"), "event_id", "event_type")
-    pairs = fan_out(probe.select("event_seq", "event_id"), history, how="inner", bets=bets,
-                    events=raw_events)
-    counts = pairs.groupBy("event_seq").agg(F.count(F.lit(1)).alias("open_bets"))
-    return (probe.join(counts, "event_seq", "left")
-            .select("event_seq", "event_id", "event_type",
-                    F.coalesce("open_bets", F.lit(0)).cast("bigint").alias("open_bets")))
+    return running_total(probe, changes, "event_id", "event_seq", name="open_bets")
+
+
+def candidate_skew(events: DataFrame, history: DataFrame, salts: int = 16) -> DataFrame:
+    """Per match with candidates and per salt of the bet id: distinct bets, candidates, and those of the whole match.
+
+    A bet's candidates are the match events while it was open: those before its end less those before its start.
+    """
+    fired = events.select("event_id", F.col("seq").alias("at"), F.lit(1).alias("delta"))
+    spans = history.where(F.col("is_open")).select("event_id", "bet_id", "valid_from", "valid_to")
+    ends = spans.select("event_id", "bet_id", F.explode(F.array(
+        F.struct(F.col("valid_from").alias("at"), F.lit(-1).alias("sign")),
+        F.struct(F.coalesce("valid_to", F.lit(2 ** 63 - 1)).alias("at"), F.lit(1).alias("sign")))).alias("end"))
+    counted = running_total(ends.select("event_id", "bet_id", "end.*"), fired, "event_id", "at", inclusive=False, name="before")
+    bets = (counted.groupBy("event_id", "bet_id").agg(F.sum(F.col("sign") * F.col("before")).alias("candidates"))
+            .where(F.col("candidates") > 0).withColumn("salt", F.pmod(F.xxhash64("bet_id"), F.lit(salts)).cast("int")))
+    held = bets.groupBy("event_id", "salt").agg(F.count(F.lit(1)).alias("bets"), F.sum("candidates").alias("candidates"))
+    totals = held.groupBy("event_id").agg(F.sum("candidates").alias("match_candidates"))
+    grid = totals.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    return (grid.join(held, ["event_id", "salt"], "left").fillna(0, ["bets", "candidates"])
+            .select("event_id", "salt", "bets", "candidates", "match_candidates"))
 
 
 def judged_events(events: DataFrame, versions: DataFrame, versions_bound: int | None = None) -> DataFrame:

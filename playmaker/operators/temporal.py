@@ -177,3 +177,31 @@ def asof_join(left: DataFrame, right: DataFrame, *, key: str, at: str,
     for c in rcols:
         missed = missed.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
     return matched.unionByName(missed.select(*lcols, *rcols))
+
+
+def running_total(probes: DataFrame, changes: DataFrame, key: str, at: str, inclusive: bool = True,
+                  name: str = "total", rows_per_block: int = 1_000_000) -> DataFrame:
+    """``probes`` with the sum of the changes of the same key up to position ``at``, as column ``name``.
+
+    ``changes`` has ``key``, ``at`` and ``delta``. A change at a probe's own position counts if ``inclusive``. Counting
+    what is open at a moment this way (+1 where it opens, -1 where it closes) takes one row for each change,
+    where a join would make one for each pair. Positions are cut into blocks, so that a hot key's running sum is
+    spread over tasks: each block is summed by itself, and starts with the sum of the key's blocks before it.
+    """
+    stats = changes.agg(F.min(at).alias("lo"), F.max(at).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    low, high = stats["lo"] or 0, stats["hi"] or 0
+    width = max(1, -(-(high - low + 1) // max(1, -(-stats["n"] // rows_per_block))))
+    block = F.expr(f"(greatest(least({at}, {high}), {low}) - {low}) div {width}")
+    rank = F.lit(1 if inclusive else -1)
+    packed = F.struct(*probes.columns)
+    rows = (changes.select(key, at, F.lit(0).alias("_rank"), F.col("delta").cast("bigint").alias("_delta"))
+            .unionByName(probes.select(key, at, rank.alias("_rank"), F.lit(0).cast("bigint").alias("_delta"), packed.alias("_probe")),
+                         allowMissingColumns=True).withColumn("_block", block))
+    sums = changes.select(key, block.alias("_block"), "delta").groupBy(key, "_block").agg(F.sum("delta").alias("_held"))
+    reached = probes.select(key, block.alias("_block")).distinct()
+    starts = (sums.join(reached, [key, "_block"], "full_outer")
+              .withColumn("_start", F.sum("_held").over(Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
+              .select(key, "_block", "_start"))
+    inside = F.sum("_delta").over(Window.partitionBy(key, "_block").orderBy(at, "_rank").rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("_inside", inside).where(F.col("_probe").isNotNull()).join(starts, [key, "_block"], "left")
+            .select("_probe.*", (F.col("_inside") + F.coalesce("_start", F.lit(0))).alias(name)))

@@ -152,12 +152,11 @@ def approx_stake_quantiles_by_market(spark: SparkSession, root: str) -> DataFram
 def approx_heavy_bettors(spark: SparkSession, root: str, share: float = 0.00075) -> DataFrame:
     """Players sending at least ``share`` of all bet records with a player.
 
-    One pass of partial counts per player, combined map-side so each task holds only its own
-    players; the cut at 0.075% sits between the 0.05% that must be left out and the 0.1% that
-    must be kept, and the counts reported are exact.
+    One pass keeps a sketch of the most frequent players, of the same size for any log. Its counts are at
+    most 0.004% of all records off, so a cut at 0.075% keeps every player with 0.1% and none with less than 0.05%.
     """
     bets = Inputs(spark, root).valid_bets.where(F.col("player_id").isNotNull())
-    per_player = bets.groupBy("player_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_player.agg(F.sum("_n")).first()[0] or 0
-    return (per_player.where(F.col("_n") >= F.lit(total * share))
-            .select("player_id", F.col("_n").cast("double").alias("records_est")))
+    most = int(1 / share) + 1  # no more players can have such a share
+    found = bets.agg(F.expr(f"approx_top_k(player_id, {most}, 100000)").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("top").alias("top"), "total").where(F.col("top.count") >= F.col("total") * F.lit(share))
+            .select(F.col("top.item").alias("player_id"), F.col("top.count").cast("double").alias("records_est")))

@@ -7,7 +7,7 @@ Used by the command line (``python -m playmaker``) and by the tests.
 
 from __future__ import annotations
 
-from playmaker.plans import bet_jobs, ingest_jobs, log_jobs, offer_jobs, replay, rule_jobs, table_jobs
+from playmaker.plans import bet_jobs, ingest_jobs, late_jobs, log_jobs, offer_jobs, replay, rule_jobs, table_jobs
 
 JOBS = {
     # logs
@@ -47,10 +47,13 @@ JOBS = {
     # offers
     "open_bets_asof_join": offer_jobs.open_bets_asof_join,
     "event_fanout_counts": offer_jobs.event_fanout_counts,
+    "hot_match_candidate_skew": offer_jobs.hot_match_candidate_skew,
     "idle_match_events": offer_jobs.idle_match_events,
     "approx_fanout_quantiles": offer_jobs.approx_fanout_quantiles,
     "candidate_decisions": offer_jobs.candidate_decisions,
     "offer_replay": replay.offer_replay,
+    "offer_replay_skipped_counts": replay.offer_replay_skipped_counts,
+    "late_data_offer_impact": late_jobs.late_data_offer_impact,
     "latest_offer_per_player": offer_jobs.latest_offer_per_player,
     "offer_first_seen": offer_jobs.offer_first_seen,
     "offer_dead_letters": offer_jobs.offer_dead_letters,
@@ -69,6 +72,8 @@ JOBS = {
     # offers table
     "offer_table_refresh": table_jobs.offer_table_refresh,
     "offers_table_scan": table_jobs.offers_table_scan,
+    "offers_table_history": table_jobs.offers_table_history,
+    "offers_log_publish": table_jobs.offers_log_publish,
     "offer_table_diff": table_jobs.offer_table_diff,
     "sink_schema_guard": table_jobs.sink_schema_guard,
     # ingest
@@ -134,6 +139,7 @@ EXPECTED_SQL = {
     "stake_threshold_for_budget": offer_jobs.STAKE_THRESHOLD_FOR_BUDGET_SQL,
     "offer_table_refresh": table_jobs.OFFER_TABLE_REFRESH_SQL,
     "offers_table_scan": table_jobs.OFFERS_TABLE_SCAN_SQL,
+    "offers_table_history": table_jobs.OFFERS_TABLE_HISTORY_SQL,
     "offer_table_diff": table_jobs.OFFER_TABLE_DIFF_SQL,
     "sink_schema_guard": table_jobs.SINK_SCHEMA_GUARD_SQL,
     "csv_bet_rows": ingest_jobs.CSV_BET_ROWS_SQL,

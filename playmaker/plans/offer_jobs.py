@@ -29,7 +29,7 @@ FROM vev e LEFT JOIN hist h
 
 def event_fanout_counts(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return ops.event_fanout_counts(inp.valid_events, inp.history, inp.bets, inp.match_events)
+    return ops.event_fanout_counts(inp.valid_events, inp.history)
 
 
 EVENT_FANOUT_COUNTS_SQL = BASE_CTES + """
@@ -41,6 +41,12 @@ GROUP BY ALL
 """
 
 
+def hot_match_candidate_skew(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly the candidates of each match spread over salts of the bet id."""
+    inp = Inputs(spark, root)
+    return ops.candidate_skew(inp.valid_events, inp.history)
+
+
 def idle_match_events(spark: SparkSession, root: str) -> DataFrame:
     return reports.idle_match_events(event_fanout_counts(spark, root))
 

@@ -25,6 +25,7 @@ from playmaker.plans.inputs import Inputs
 from playmaker.functions.records import bet_is_valid
 from playmaker.session import job_dir
 from playmaker.sinks.offers_table import OffersTable, check_schema, dead_letters
+from playmaker.sources.cdc import of_other_table
 from playmaker.sources.tables import stored_schema
 
 OFFER_LOG_COLUMNS = offer_ops.OFFER_COLUMNS
@@ -62,15 +63,14 @@ def skipped_counts(inp: Inputs) -> DataFrame:
     def per_log(df: DataFrame, source: str, valid) -> DataFrame:
         return df.groupBy("seq").agg(F.count(F.lit(1)).alias("_rows"), F.first(valid).alias("_ok")).agg(
             F.sum(F.col("_rows") - 1).alias("redelivered"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("delivered"),
             F.count(F.when(~F.col("_ok"), 1)).alias("invalid")).select(
-            F.lit(source).alias("source"), F.coalesce("redelivered", F.lit(0)).alias("redelivered"),
-            "invalid")
+            F.lit(source).alias("source"), "delivered", F.coalesce("redelivered", F.lit(0)).alias("redelivered"),
+            "invalid").withColumn("used", F.col("delivered") - F.col("redelivered") - F.col("invalid"))
 
-    kept = F.coalesce(F.col("value.source.table") == F.lit(inp.rules_table), F.lit(False)) | (
-        F.col("value").isNull() & F.col("key.event_type").isNotNull())
     return (per_log(inp.bets, "bets", bet_is_valid())
             .unionByName(per_log(inp.match_events, "match_events", F.col("event_id").isNotNull()))
-            .unionByName(per_log(inp.rule_changes, "rule_changes", kept)))
+            .unionByName(per_log(inp.rule_changes, "rule_changes", ~of_other_table(inp.rules_table))))
 
 
 def run_offer_replay(spark: SparkSession, root: str, out: str, run_id: str = "replay",
@@ -114,3 +114,7 @@ def offer_replay(spark: SparkSession, root: str) -> DataFrame:
     paths = run_offer_replay(spark, root, job_dir(spark, "offer-replay"))
     return spark.read.parquet(paths.offer_log).select(*OFFER_LOG_COLUMNS)
 
+
+def offer_replay_skipped_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid and redelivered records per input log, as the batch job reports them."""
+    return skipped_counts(Inputs(spark, root))

@@ -75,6 +75,15 @@ def offer_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_batches(spark, paths.offer_log).select(*offer_ops.OFFER_COLUMNS)
 
 
+def encoded_log_offer_job(spark: SparkSession, root: str) -> DataFrame:
+    """The offer job on encoded bet and match event records, as the message log delivers them."""
+    out = job_dir(spark, "encoded-offer-stream")
+    t = Tables(spark, root)
+    merge = jobs.encoded_offer_stream(_stream(spark, root, "topic_records"), _stream(spark, root, "rule_changes"),
+                                      t.promo_rules, t.stored_offers, out, f"{out}/checkpoint")
+    return jobs.encoded_offers(merge, f"{out}/offer_log")
+
+
 def stream_skipped_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record that the offer job skipped, with the reason and the number of deliveries skipped."""
     paths = _offer_stream(spark, root, "skipped-records")

@@ -6,21 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmaker import schemas
+from playmaker.operators import offers as offer_ops
+from playmaker.operators.stage import materialize
+from playmaker.operators.temporal import blocked_validity_intervals
 from playmaker.plans.inputs import Inputs
 from playmaker.plans.expected_sql import BASE_CTES
 from playmaker.session import job_dir
-from playmaker.sinks.offers_table import OffersTable, check_schema, schema_guard
+from playmaker.sinks.offers_log import publish_offers, read_offers_log
+from playmaker.sinks.offers_table import OffersTable, check_schema, dead_letters, schema_guard
 from playmaker.sources.tables import stored_schema
 
 
 def refresh_offers_table(spark: SparkSession, root: str, table_path_: str) -> OffersTable:
-    """Create the table from ``stored_offers`` when new, then upsert this data's offers."""
+    """Create the table from ``stored_offers`` when new, then upsert this data's offers.
+
+    Offers that the table can't key go to ``dead_letters`` beside it, with the error.
+    """
     inp = Inputs(spark, root)
     table = OffersTable(spark, table_path_)
     if not table.exists():
         check_schema(stored_schema(spark, root, "stored_offers"))
         table.create_from(inp.stored_offers)
-    offers = inp.candidates.where(F.col("decision") == F.lit("offered"))
+    offers = materialize(inp.candidates.where(F.col("decision") == F.lit("offered"))
+                         .select(*offer_ops.OFFER_COLUMNS, "event_ts"), "refresh-offers")
+    dead_letters(offers.drop("event_ts")).write.mode("overwrite").parquet(f"{table.path}/dead_letters")
     table.upsert(offers)
     return table
 
@@ -48,6 +57,36 @@ FROM latest l FULL OUTER JOIN stored_offers s ON s.player_id = l.player_id
 """
 
 
+def offers_log_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every offer to a new offers log, and return what lies there."""
+    path = f"{job_dir(spark, 'offers-log')}/offers"
+    publish_offers(Inputs(spark, root).offers, path)
+    return read_offers_log(spark, path)
+
+
+def offers_table_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each player's row in the offers table, with the positions between which it held."""
+    inp = Inputs(spark, root)
+    fields = ["bet_id", "event_id", "event_type", "stake", "reward"]
+    earned = (inp.offers.where(F.col("player_id").isNotNull()).groupBy("player_id", "event_seq")
+              .agg(F.max_by(F.struct(*fields), "bet_seq").alias("offer")).select("player_id", F.col("event_seq").alias("seq"), "offer.*"))
+    stored = inp.stored_offers.select("player_id", F.lit(None).cast("bigint").alias("seq"), *fields)
+    versions = blocked_validity_intervals(materialize(stored.unionByName(earned), "offer-versions"), ["player_id"])
+    return versions.select("player_id", "valid_from", "valid_to", *fields)
+
+
+OFFERS_TABLE_HISTORY_SQL = BASE_CTES + """,
+versions_of AS (
+  SELECT player_id, event_seq AS valid_from, unnest(arg_max({b: bet_id, m: event_id, t: event_type, s: stake, r: reward}, bet_seq))
+  FROM offer_rows WHERE player_id IS NOT NULL GROUP BY player_id, event_seq
+  UNION ALL
+  SELECT player_id, NULL, bet_id, event_id, event_type, stake, reward FROM stored_offers)
+SELECT player_id, valid_from, lead(valid_from) OVER (PARTITION BY player_id ORDER BY valid_from NULLS FIRST) AS valid_to,
+       b AS bet_id, m AS event_id, t AS event_type, s AS stake, r AS reward
+FROM versions_of
+"""
+
+
 def offers_table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The latest committed version of the offers table after a refresh."""
     path = job_dir(spark, "offers-table")

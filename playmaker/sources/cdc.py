@@ -7,7 +7,7 @@ that follows a delete. The capture also sees writes to other tables, which must
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmaker.sources.logs import distinct_records
@@ -19,6 +19,12 @@ RULES_SCHEMA = "public"
 CHANGELOG_COLUMNS = ["seq", "event_type", "op", "min_stake", "reward", "active", "commit_ts"]
 
 
+def of_other_table(table: str = RULES_TABLE, schema: str = RULES_SCHEMA) -> Column:
+    """A change whose source isn't the rules table. Tombstones name no source, and are not of another table."""
+    own = (F.col("value.source.table") == F.lit(table)) & (F.col("value.source.schema") == F.lit(schema))
+    return F.col("value").isNotNull() & ~F.coalesce(own, F.lit(False))
+
+
 def cdc_table_filter(raw: DataFrame, table: str = RULES_TABLE, schema: str = RULES_SCHEMA) -> DataFrame:
     """Keep each change of ``schema.table`` once; tombstones are kept when they name a rule key."""
     is_table = (F.col("value.source.table") == F.lit(table)) & (F.col("value.source.schema") == F.lit(schema))

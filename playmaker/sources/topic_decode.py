@@ -37,14 +37,13 @@ def _json_type(name: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '$.{name}', 'variant'))")
 
 
-def _type_ok(name: str, kind: str) -> Column:
+def _type_ok(name: str, kind: str, nan_text: bool) -> Column:
     t = _json_type(name)
     if kind == "string":
         return t == F.lit("STRING")
     if kind == "number":
-        # JSON has no NaN; the loader publishes one as this text.
-        not_a_number = F.expr(f"try_variant_get(_v, '$.{name}', 'string')") == F.lit("NaN")
-        return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL") | not_a_number
+        number = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        return number | (F.expr(f"try_variant_get(_v, '$.{name}', 'string')") == F.lit("NaN")) if nan_text else number
     is_integer = t == F.lit("BIGINT")
     if kind == "int":
         v = F.expr(f"variant_get(_v, '$.{name}', 'bigint')")
@@ -52,27 +51,39 @@ def _type_ok(name: str, kind: str) -> Column:
     return is_integer
 
 
-def decode_topic(records: DataFrame, topic: str) -> DataFrame:
-    """All records of ``topic`` with ``reason`` (null when decodable) and the typed fields."""
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Catalyst copies a plain column's expression into every filter and column that uses it, here a whole
+    JSON parse; it doesn't copy what comes out of an ``explode``.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def decode_topic(records: DataFrame, topic: str, nan_text: bool = False) -> DataFrame:
+    """All records of ``topic`` with ``reason`` (null when decodable) and the typed fields.
+
+    ``nan_text`` also takes the text "NaN" for a number: JSON has none, and the loader publishes it so.
+    """
     fields = TOPIC_FIELDS[topic]
     # The parser stops after the first JSON value, so the text is read as a list that must hold
     # just this value and an end mark: text after the object makes the record corrupt.
     listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(f',"{END_MARK}"]')))
-    parsed = (records.where(F.col("topic") == F.lit(topic)).withColumn("_list", listed)
-              .withColumn("_v", F.expr(f"""if(try_variant_get(_list, '$[1]', 'string') = '{END_MARK}',
-                                              try_variant_get(_list, '$[0]', 'variant'), null)""")))
+    parsed = _once(records.where(F.col("topic") == F.lit(topic)), "_list", listed)
+    parsed = _once(parsed, "_v", F.expr(f"""if(try_variant_get(_list, '$[1]', 'string') = '{END_MARK}',
+                                              try_variant_get(_list, '$[0]', 'variant'), null)"""))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
     wrong = F.lit(False)
     for name, kind, _ in fields:
         f = _field(name)
         missing = missing | f.isNull() | F.expr(f"is_variant_null(variant_get(_v, '$.{name}', 'variant'))")
-        wrong = wrong | ~F.coalesce(_type_ok(name, kind), F.lit(False))
+        wrong = wrong | ~F.coalesce(_type_ok(name, kind, nan_text), F.lit(False))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.col("_v").isNull() | ~is_object, F.lit("bad_json"))
               .when(missing, F.lit("missing_field"))
               .when(wrong, F.lit("wrong_type")))
-    out = parsed.withColumn("reason", reason)
+    out = _once(parsed, "reason", reason)
     for name, _, spark_type in fields:
         out = out.withColumn(name, F.when(F.col("reason").isNull(),
                                           F.expr(f"variant_get(_v, '$.{name}', '{spark_type}')")))

@@ -263,19 +263,21 @@ def live_rules_job(events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
 LOGS = ("bets", "match_events", "rule_changes")
 
 
+def tagged(df: DataFrame, source: str, rank: int, reason) -> DataFrame:
+    return df.select(F.lit(source).alias("source"), F.col("seq").alias("position"), F.lit(rank).alias("rank"),
+                     reason.cast("string").alias("reason"), *df.columns)
+
+
+def log_rules(rules: DataFrame) -> DataFrame:
+    return tagged(rules, "rule_changes", 0, F.when(cdc.of_other_table(), F.lit("other_table")))
+
+
 def log_records(bets: DataFrame, events: DataFrame, rules: DataFrame) -> DataFrame:
     """The records of all three logs as one stream for ``OrderedMerge``, those to skip with the reason."""
-    def tagged(df: DataFrame, source: str, rank: int, reason) -> DataFrame:
-        return df.select(F.lit(source).alias("source"), F.col("seq").alias("position"), F.lit(rank).alias("rank"),
-                         reason.cast("string").alias("reason"), *df.columns)
-
-    captured = ((F.col("value.source.table") == F.lit(cdc.RULES_TABLE))
-                & (F.col("value.source.schema") == F.lit(cdc.RULES_SCHEMA)))
-    other = F.when(F.col("value").isNotNull() & ~F.coalesce(captured, F.lit(False)), F.lit("other_table"))
     return (tagged(bets, "bets", 0, first_null_reason(BET_REQUIRED))
             .unionByName(tagged(events.select("seq", "record_ts", "event_id", "event_type"), "match_events", 1,
                                 first_null_reason(("event_id",))), allowMissingColumns=True)
-            .unionByName(tagged(rules, "rule_changes", 0, other), allowMissingColumns=True))
+            .unionByName(log_rules(rules), allowMissingColumns=True))
 
 
 def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, paths: StreamPaths, checkpoint: str,
@@ -358,6 +360,47 @@ def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rul
     return offer_stream_of(log_records(bets, events, rules), merge, promo_rules, stored_offers, out, checkpoint, salts, every, small_batches)
 
 
+def encoded_records(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Encoded bet and match event records and rule changes as one stream for ``OrderedMerge``, in order of time.
+
+    A match event belongs to the match that its message key names, a bet to the one in its payload. Corrupt
+    records, and match events without a key, are to be skipped.
+    """
+    def decoded(topic: str, rank: int, reason=F.lit(None)) -> DataFrame:
+        rows = topic_decode.decode_topic(records, topic)
+        return rows.select(F.lit(topic).alias("source"), F.unix_micros("timestamp").alias("position"), F.lit(rank).alias("rank"),
+                           F.coalesce("reason", reason).alias("reason"), "partition", "offset", F.col("timestamp").alias("record_ts"),
+                           *(["bet_id", "player_id", "event_id", "market", "stake", "status"] if topic == "bets"
+                             else [F.col("key").alias("event_id"), "event_type"]))
+
+    changes = log_rules(rules).select("source", F.unix_micros("record_ts").alias("position"), "rank", "reason",
+                                      F.lit(-1).alias("partition"), F.col("seq").alias("offset"), "record_ts", "key", "value")
+    return (decoded("bets", 0).unionByName(decoded("match_events", 1, F.when(F.col("key").isNull(), F.lit("null_key"))),
+                                           allowMissingColumns=True)
+            .unionByName(changes, allowMissingColumns=True))
+
+
+def encoded_offer_stream(records: DataFrame, rules: DataFrame, promo_rules: DataFrame, stored_offers: DataFrame, out: str,
+                         checkpoint: str, every: float | None = None, hold_seconds: float = 5.0) -> OrderedMerge:
+    """``offer_stream`` for encoded records as they lie in the message log, in order of time."""
+    merge = OrderedMerge(records.sparkSession, f"{out.rstrip('/')}/merge", LOGS, identity=("partition", "offset"),
+                         hold_seconds=hold_seconds, number=True)
+    offer_stream_of(encoded_records(records, rules), merge, promo_rules, stored_offers, out, checkpoint, every=every)
+    return merge
+
+
+def encoded_offers(merge: OrderedMerge, offer_log: str) -> DataFrame:
+    """The offers of ``encoded_offer_stream`` with the log places of their match event and bet."""
+    spark = merge.spark
+    places = read_batches(spark, merge.released)
+    event, bet = (places.where(F.col("source") == source).select(
+        F.col("seq").alias(f"{name}_seq"), F.col("partition").alias(f"{name}_partition"), F.col("offset").alias(f"{name}_offset"))
+        for source, name in (("match_events", "event"), ("bets", "bet")))
+    return (read_batches(spark, offer_log).join(event, "event_seq").join(bet, "bet_seq")
+            .select("player_id", "bet_id", "event_id", "event_type", "stake", "reward", "event_partition", "event_offset",
+                    "bet_partition", "bet_offset"))
+
+
 def decision_totals(spark: SparkSession, decisions_path: str, out: str, checkpoint: str) -> None:
     """Running totals by event type and decision, kept in the checkpointed state of an aggregate
     over the decisions log; each decided batch is a file set the source reads exactly once."""

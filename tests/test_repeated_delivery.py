@@ -97,9 +97,12 @@ def test_text_after_an_object_is_corrupt(spark):
     values = [good % 5, good % '"NaN"', good % '"5"', good % 5 + " tail", good % 5 + "," + good % 5, "[1]", "", None]
     rows = spark.createDataFrame([("bets", 0, i, None, "b", v) for i, v in enumerate(values)],
                                  "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
-    assert sorted(r.offset for r in topic_decode.decoded(rows, "bets").collect()) == [0, 1]
+    assert [r.offset for r in topic_decode.decoded(rows, "bets").collect()] == [0]
+    # Only the loader's own log writes a number that JSON lacks as text.
+    loaded = topic_decode.decode_topic(rows, "bets", nan_text=True).where("reason is null").collect()
+    assert sorted((r.offset, str(r.stake)) for r in loaded) == [(0, "5.0"), (1, "nan")]
     reasons = {r.offset: r.reason for r in topic_decode.corrupt_records(rows).collect()}
-    assert reasons == {2: "wrong_type", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "null_value"}
+    assert reasons == {1: "wrong_type", 2: "wrong_type", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "null_value"}
 
 
 def test_line_ends_in_numbers_and_lone_headers(spark):
