@@ -7,7 +7,7 @@ Used by the command line (``python -m playmaker``) and by the tests.
 
 from __future__ import annotations
 
-from playmaker.plans import bet_jobs, ingest_jobs, late_jobs, log_jobs, offer_jobs, replay, rule_jobs, table_jobs
+from playmaker.plans import bet_jobs, campaign, ingest_jobs, late_jobs, log_jobs, offer_jobs, replay, rule_jobs, table_jobs
 
 JOBS = {
     # logs
@@ -81,6 +81,7 @@ JOBS = {
     "csv_match_event_rows": ingest_jobs.csv_match_event_rows,
     "csv_rejected_lines": ingest_jobs.csv_rejected_lines,
     "feed_file_load": ingest_jobs.feed_file_load,
+    "file_campaign_run": campaign.file_campaign_run,
     "record_decode_bets": ingest_jobs.record_decode_bets,
     "record_decode_match_events": ingest_jobs.record_decode_match_events,
     "corrupt_records": ingest_jobs.corrupt_records,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmaker.operators import offers as offer_ops
+from playmaker.plans.inputs import Inputs
 from playmaker.session import job_dir
 from playmaker.sinks.offers_table import OffersTable, check_schema
 from playmaker.sources.tables import Tables, stored_schema, table_path
@@ -43,9 +44,8 @@ def rule_capture_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_ordered_merge(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "ordered-merge")
-    jobs.merge_scan(_stream(spark, root, "bets"), _stream(spark, root, "match_events"),
-                    _stream(spark, root, "rule_changes"), f"{out}/sink", f"{out}/checkpoint")
-    return jobs.read_batches(spark, f"{out}/sink")
+    merge = jobs.merge_scan(*[_stream(spark, root, name) for name in jobs.LOGS], f"{out}/merge", f"{out}/checkpoint")
+    return jobs.read_batches(spark, merge.released).select("source", "seq", "record_ts", "key")
 
 
 def stream_open_bets_state(spark: SparkSession, root: str) -> DataFrame:
@@ -75,6 +75,15 @@ def offer_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_batches(spark, paths.offer_log).select(*offer_ops.OFFER_COLUMNS)
 
 
+def offer_stream_bootstrap(spark: SparkSession, root: str, as_of: int = 227010000000000000) -> DataFrame:
+    """The offers after position ``as_of``, from a stream that starts with a snapshot instead of the whole log."""
+    out, inp = job_dir(spark, "offer-bootstrap"), Inputs(spark, root)
+    jobs.write_snapshot(inp.history, inp.changelog, as_of, f"{out}/snapshot")
+    logs = [_stream(spark, root, name) for name in jobs.LOGS]
+    paths = jobs.offer_stream_from(f"{out}/snapshot", as_of, *logs, inp.stored_offers, out, f"{out}/checkpoint")
+    return jobs.read_batches(spark, paths.offer_log).select(*offer_ops.OFFER_COLUMNS)
+
+
 def encoded_log_offer_job(spark: SparkSession, root: str) -> DataFrame:
     """The offer job on encoded bet and match event records, as the message log delivers them."""
     out = job_dir(spark, "encoded-offer-stream")
@@ -101,7 +110,12 @@ def offer_table_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_decision_counts(spark: SparkSession, root: str) -> DataFrame:
-    paths = _offer_stream(spark, root, "decision-counts")
-    totals = f"{paths.root}/totals"
-    jobs.decision_totals(spark, paths.decisions, totals, f"{paths.root}/totals-checkpoint")
-    return spark.read.parquet(totals)
+    """Candidates by event type and decision, as the offer job's micro-batches add to them."""
+    return jobs.decision_totals(spark, _offer_stream(spark, root, "decision-counts").decision_counts)
+
+
+def run_offer_stream(spark: SparkSession, root: str, out: str, every: float) -> None:
+    """Run the offer job until it is stopped, looking for new files of the data folder's logs every few seconds."""
+    t = Tables(spark, root)
+    jobs.offer_stream(*[_stream(spark, root, name) for name in jobs.LOGS], t.promo_rules, t.stored_offers, out,
+                      f"{out}/checkpoint", every=every)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from playmaker.functions.records import BET_REQUIRED, bet_is_valid, decision, first_null_reason, utc_wall_clock
 from playmaker.operators import offers as offer_ops
-from playmaker.operators.rules import rule_versions
+from playmaker.operators.rules import current_rules, rule_versions
 from playmaker.operators.stage import materialize
 from playmaker.operators.temporal import asof_join
 from playmaker.session import scratch_space
@@ -105,11 +105,15 @@ def ordered_merge(bets: DataFrame, events: DataFrame, rules: DataFrame) -> DataF
                                  F.col("event_id").alias("key"))))
 
 
-def merge_scan(bets: DataFrame, events: DataFrame, rules: DataFrame, out: str, checkpoint: str) -> None:
-    # Processing order inside the batch: seq, then bets and rules before match events.
+def merge_scan(bets: DataFrame, events: DataFrame, rules: DataFrame, out: str, checkpoint: str,
+               hold_seconds: float = 5.0) -> OrderedMerge:
+    """Write all three logs in processing order under ``out``, match events held back for a log that lags."""
     rank = F.when(F.col("source") == F.lit("match_event"), 1).otherwise(0)
-    run_stream(ordered_merge(bets, events, rules), checkpoint,
-               append_batches(out, lambda df: df, ("source", "seq"), ("seq", rank)))
+    records = ordered_merge(bets, events, rules).select(
+        "*", F.col("seq").alias("position"), rank.alias("rank"), F.lit(None).cast("string").alias("reason"))
+    merge = OrderedMerge(bets.sparkSession, out, ("bet", "rule", "match_event"), hold_seconds=hold_seconds)
+    merge.run(records, checkpoint)
+    return merge
 
 
 def decode_records(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -162,11 +166,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def open_bet_candidates(records: DataFrame) -> DataFrame:
+def open_bet_candidates(records: DataFrame, held: DataFrame | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """A candidate for each bet open at each match event. ``held`` has the bets open before the first record."""
     use_rocksdb_state(records.sparkSession)
+    initial = held and (held.withColumn("salt", F.pmod(F.xxhash64("bet_id"), F.lit(salts)).cast("int")).groupBy("event_id", "salt"))
     out = (records.groupBy("event_id", "salt")
            .transformWithStateInPandas(st.OpenBetsProcessor(), outputStructType=st.CANDIDATE_SCHEMA,
-                                       outputMode="Append", timeMode="None"))
+                                       outputMode="Append", timeMode="None", initialState=initial))
     return out.withColumn("stake", F.when(F.col("stake_nan"), F.lit(float("nan")))
                           .otherwise(F.col("stake"))).drop("stake_nan")
 
@@ -281,10 +287,10 @@ def log_records(bets: DataFrame, events: DataFrame, rules: DataFrame) -> DataFra
 
 
 def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, paths: StreamPaths, checkpoint: str,
-                 salts: int) -> None:
+                 salts: int, held: DataFrame | None = None) -> None:
     """Judge the records released since the last call: state, decisions, offer log, dead letters, offers table."""
     bets, events, rules = (released.where(F.col("source") == name) for name in LOGS)
-    cands = open_bet_candidates(keyed_records(bets, events, salts)).select(
+    cands = open_bet_candidates(keyed_records(bets, events, salts), held, salts).select(
         F.lit("candidate").alias("_kind"), *st.CANDIDATE_COLUMNS)
     rule_rows = rules.select(F.lit("rule").alias("_kind"), F.col("seq").alias("event_seq"),
                              F.col("record_ts").alias("rule_ts"), "key", "value")
@@ -301,6 +307,7 @@ def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, path
             *st.CANDIDATE_COLUMNS, F.col("event_seq").alias("_pos"))
         write_batch(judge(batch, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS), paths.decisions, batch_id)
         decided = spark.read.parquet(batch_dir(paths.decisions, batch_id))
+        write_batch(decided.groupBy("event_type", "decision").agg(F.count(F.lit(1)).alias("candidates")), paths.decision_counts, batch_id)
         offers = decided.where(F.col("decision") == F.lit("offered")).select(*offer_ops.OFFER_COLUMNS)
         write_batch(offers, paths.offer_log, batch_id)
         counts = decided.groupBy("event_seq").agg(
@@ -324,7 +331,7 @@ def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, path
 
 def offer_stream_of(records: DataFrame, merge: OrderedMerge, promo_rules: DataFrame, stored_offers: DataFrame | None,
                     out: str, checkpoint: str, salts: int = DEFAULT_SALTS, every: float | None = None,
-                    small_batches: bool = False) -> StreamPaths:
+                    small_batches: bool = False, held: DataFrame | None = None) -> StreamPaths:
     """Judge merged records (see ``offer_stream``), whatever log they come from."""
     spark = records.sparkSession
     paths = StreamPaths(out.rstrip("/"))
@@ -335,7 +342,7 @@ def offer_stream_of(records: DataFrame, merge: OrderedMerge, promo_rules: DataFr
 
     def deliver() -> None:
         released = spark.readStream.schema(schema).parquet(f"{merge.released}/batch=*")
-        judge_stream(released, store, table, paths, f"{checkpoint}/judge", salts)
+        judge_stream(released, store, table, paths, f"{checkpoint}/judge", salts, held)
 
     while True:
         merge.run(records, f"{checkpoint}/merge", deliver if small_batches else None)
@@ -348,16 +355,36 @@ def offer_stream_of(records: DataFrame, merge: OrderedMerge, promo_rules: DataFr
 def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
                  stored_offers: DataFrame | None, out: str, checkpoint: str,
                  salts: int = DEFAULT_SALTS, every: float | None = None, hold_seconds: float = 5.0,
-                 small_batches: bool = False) -> StreamPaths:
+                 small_batches: bool = False, held: DataFrame | None = None) -> StreamPaths:
     """The offer job: every match event judged against the bets and rules that precede it.
 
     Match events wait up to ``hold_seconds`` for a log that lags (see ``OrderedMerge``). By default the job
     takes what is there and ends; with ``every``, it looks for more input after so many seconds, until it is
     stopped. Either way it goes on from its checkpoint when it is started again. ``small_batches`` judges each
-    release by itself, which needs less memory but more time to catch up with a long backlog.
+    release by itself, which needs less memory but more time to catch up with a long backlog. ``held`` starts a
+    new checkpoint with the bets of a snapshot (see ``offer_stream_from``).
     """
     merge = OrderedMerge(bets.sparkSession, f"{out.rstrip('/')}/merge", LOGS, hold_seconds=hold_seconds)
-    return offer_stream_of(log_records(bets, events, rules), merge, promo_rules, stored_offers, out, checkpoint, salts, every, small_batches)
+    return offer_stream_of(log_records(bets, events, rules), merge, promo_rules, stored_offers, out, checkpoint, salts, every, small_batches, held)
+
+
+def write_snapshot(history: DataFrame, changelog: DataFrame, as_of: int, path: str) -> None:
+    """Write the bets open and the rules in force after all records up to position ``as_of``."""
+    held = history.where(F.col("is_open") & (F.col("valid_from") <= as_of) & (F.coalesce("valid_to", F.lit(as_of + 1)) > as_of))
+    held.select("event_id", "bet_id", "seq", "player_id", "market", "stake").write.mode("overwrite").parquet(f"{path}/open_bets")
+    rules = current_rules(changelog.where(F.col("seq").isNull() | (F.col("seq") <= as_of)))
+    rules.drop("since_seq").write.mode("overwrite").parquet(f"{path}/rules")
+
+
+def offer_stream_from(snapshot: str, as_of: int, bets: DataFrame, events: DataFrame, rules: DataFrame,
+                      stored_offers: DataFrame | None, out: str, checkpoint: str, **options) -> StreamPaths:
+    """``offer_stream`` on the records after ``as_of`` only, starting from a snapshot written for that position.
+
+    The snapshot is loaded into the state before the first record is judged. A restart goes on from the checkpoint.
+    """
+    read, later = bets.sparkSession.read, F.col("seq") > as_of
+    return offer_stream(bets.where(later), events.where(later), rules.where(later), read.parquet(f"{snapshot}/rules"), stored_offers,
+                        out, checkpoint, held=read.parquet(f"{snapshot}/open_bets"), **options)
 
 
 def encoded_records(records: DataFrame, rules: DataFrame) -> DataFrame:
@@ -401,18 +428,7 @@ def encoded_offers(merge: OrderedMerge, offer_log: str) -> DataFrame:
                     "bet_partition", "bet_offset"))
 
 
-def decision_totals(spark: SparkSession, decisions_path: str, out: str, checkpoint: str) -> None:
-    """Running totals by event type and decision, kept in the checkpointed state of an aggregate
-    over the decisions log; each decided batch is a file set the source reads exactly once."""
-    decisions = (spark.readStream.schema(_DECISION_SCHEMA).parquet(f"{decisions_path}/batch=*"))
-    totals = decisions.groupBy("event_type", "decision").agg(F.count(F.lit(1)).alias("candidates"))
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out)
-
-    (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-     .foreachBatch(handle).trigger(availableNow=True).start().awaitTermination())
-
-
-_DECISION_SCHEMA = ("event_seq BIGINT, event_id STRING, event_type STRING, bet_seq BIGINT, bet_id STRING, "
-                    "player_id STRING, stake DOUBLE, decision STRING, reward STRING")
+def decision_totals(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Totals by event type and decision over every micro-batch judged so far."""
+    return (read_batches(spark, counts_path).groupBy("event_type", "decision")
+            .agg(F.sum("candidates").cast("bigint").alias("candidates")))

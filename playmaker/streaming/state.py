@@ -66,6 +66,11 @@ class OpenBetsProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.open = handle.getMapState(STATE_NAME, BET_KEY, OPEN_BET)
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Start a group with the open bets of a snapshot."""
+        for r in initialState.itertuples(index=False):
+            self.open.updateValue((r.bet_id,), (int(r.seq), r.player_id, r.market, float(r.stake), "OPEN"))
+
     def handleInputRows(self, key, rows, timerValues):
         batch = pd.concat(list(rows), ignore_index=True)
         # One row per record: a redelivered copy shares kind and seq with the original.

@@ -53,8 +53,8 @@ def test_copies_in_later_files_count_once(spark):
     assert sorted(map(tuple, skipped)) == sorted(
         [("bets", w.bets[0][0], "redelivered", 1), ("match_events", first, "redelivered", 1), ("rule_changes", w.changes[0][0], "redelivered", 1)])
     bets, events, rules = stream_inputs(spark, root)
-    jobs.merge_scan(bets, events, rules, f"{out}/merged", f"{out}/merge-ckpt")
-    merged = jobs.read_batches(spark, f"{out}/merged").select("source", "seq").collect()
+    merge = jobs.merge_scan(bets, events, rules, f"{out}/merged", f"{out}/merge-ckpt", hold_seconds=0.5)
+    merged = jobs.read_batches(spark, merge.released).select("source", "seq").collect()
     assert len(merged) == len(set(merged)) == 3 + 2 + 1
 
 

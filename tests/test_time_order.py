@@ -9,12 +9,13 @@ import model
 from playmaker.operators.numbering import numbered
 from playmaker.operators.temporal import running_total
 from playmaker.plans import late_jobs, table_jobs
+from playmaker.plans.campaign import run_campaign
 from playmaker.plans.inputs import Inputs
 from playmaker.sinks.offers_log import publish_offers, read_offers_log
 from playmaker.streaming import jobs
 from playmaker.streaming.sources import read_log_stream
-from test_streaming import scenario
-from world import _write_file
+from test_streaming import scenario, stream_inputs
+from world import World, _write_file
 
 
 def folder(name: str) -> str:
@@ -126,3 +127,33 @@ def test_numbers_and_running_totals_equal_a_loop(spark):
     places = numbered(left, ["key", "at", "id"]).collect()
     assert [r.id for r in sorted(places, key=lambda r: r.place)] == [i for _, _, i in sorted(probes)]
     assert sorted(r.place for r in places) == list(range(60))
+
+
+def test_stream_from_a_snapshot_goes_on_as_the_whole_log_would(spark):
+    w = scenario(41)
+    root, out = w.write(spark, folder("boot")), folder("boot-out")
+    inp, seqs = Inputs(spark, root), sorted({r[0] for r in w.bets + w.events + w.changes})
+    as_of, cut = seqs[len(seqs) // 2], seqs[3 * len(seqs) // 4]
+    jobs.write_snapshot(inp.history, inp.changelog, as_of, f"{out}/snapshot")
+    split = w.write_split(spark, folder("boot-split"), [as_of + 1, cut])
+    logs = stream_inputs(spark, split)
+    paths = jobs.offer_stream_from(f"{out}/snapshot", as_of, *logs, None, out, f"{out}/ckpt", hold_seconds=0.5)
+    jobs.offer_stream_from(f"{out}/snapshot", as_of, *logs, None, out, f"{out}/ckpt", hold_seconds=0.5)  # a restart
+    found = {(r.event_seq, r.bet_seq): r.reward for r in jobs.read_batches(spark, paths.offer_log).collect()}
+    expected = {k: reward for k, reward in offers_of(w, w.bets, w.events, w.changes).items() if k[0] > as_of}
+    assert found == expected and any(b <= as_of for _, b in expected)
+
+
+def test_campaign_from_files(spark):
+    bet = "{},{},m1,winner,{},{}".format
+    files = {"b2.csv": ["header", bet("b1", "ann", 9, "SETTLED"), bet("b4", "", 7, "OPEN")],
+             "b1.csv": ["header", bet("b1", "ann", 9, "OPEN"), bet("b2", "ann", 8, "OPEN"), bet("b3", "bob", "x", "OPEN"), bet("b3", "bob", 2, "OPEN")],
+             "e1.csv": ["header", "m1,5,GOAL,1,0,0", "m1,6,CORNER,1,0,0", "m1,7,GOAL,2,0,0"]}
+    rows = [(name, "bets" if name[0] == "b" else "match_events", i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file STRING, topic STRING, line_no INT, line STRING")
+    rules = Inputs(spark, World().rule("GOAL", 5, "free").write(spark, folder("rules"))).promo_rules
+    out = folder("campaign")
+    for _ in range(2):  # the second run changes nothing
+        found = run_campaign(lines, rules, out)
+        assert sorted(map(tuple, found.collect())) == [("", "b4", "m1", "GOAL", 7.0, "free", 2), ("ann", "b2", "m1", "GOAL", 8.0, "free", 2)]
+    assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad_number"]
