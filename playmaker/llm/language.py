@@ -8,18 +8,18 @@ two matrix products over all passages of a batch; a document gets the mean of it
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from playmaker.llm.batches import pieces, text_function
 
-NO_LETTER = re.compile(r"[\W\d_]+")
+NO_LETTER = regex.compile(r"\P{L}+")
 #: Hashed sequences that a passage is described by, and the length of a passage in bytes.
 SEQUENCES = 4096
 PASSAGE = 1500

@@ -113,6 +113,11 @@ def test_classifiers_learn(spark):
     assert [lang for lang, _ in told.predict([prose(chance, 30, s) for s in tongue.values()])] == ["xx", "yy"]
 
 
+def test_only_letters_tell_a_language():
+    assert language.letters("½ ² Ⅷ ③ _ 7") == language.letters(None) == b""
+    assert language.letters("Été_2 x") == " été x ".encode()
+
+
 def test_rare_languages_are_learned_from(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "'a b' text", "if(id % 5000 = 7, 'rare', if(id % 3 = 0, 'xx', 'yy')) lang")
     drawn = samples.labelled_sample(docs, docs, "lang", F.lit(True), 100, even=True)
