@@ -8,8 +8,10 @@ returns what its sink holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmaker.operators import offers as offer_ops
+from playmaker.operators.rules import rules_as_of
 from playmaker.plans.inputs import Inputs
 from playmaker.session import job_dir
 from playmaker.sinks.offers_table import OffersTable, check_schema
@@ -99,6 +101,24 @@ def stream_skipped_records(spark: SparkSession, root: str) -> DataFrame:
     return OrderedMerge(spark, paths.merge, jobs.LOGS).skipped()
 
 
+def stream_redelivered_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Copies that the offer job dropped, per log and micro-batch."""
+    return OrderedMerge(spark, _offer_stream(spark, root, "redelivered-counts").merge, jobs.LOGS).redelivered()
+
+
+def stream_rule_effect_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule edit, the first match event that the offer job judged under it, and in which micro-batch."""
+    times = jobs.read_batches(spark, _offer_stream(spark, root, "rule-effect").decision_times)
+    inp = Inputs(spark, root)
+    events = times.select(F.col("event_seq").alias("seq"), "event_id", "event_type", F.col("decided_at").alias("record_ts"))
+    first = (rules_as_of(events, inp.versions, inp.versions_bound).where(F.col("rule_from").isNotNull())
+             .groupBy("event_type", F.col("rule_from").alias("valid_from")).agg(F.min("event_seq").alias("first_event_seq")))
+    return (inp.versions.where(F.col("valid_from").isNotNull()).select("event_type", "valid_from", "deleted")
+            .join(first, ["event_type", "valid_from"], "left")
+            .join(times.select(F.col("event_seq").alias("first_event_seq"), "batch_id"), "first_event_seq", "left")
+            .select("event_type", "valid_from", "deleted", "first_event_seq", "batch_id"))
+
+
 def stream_decision_times(spark: SparkSession, root: str) -> DataFrame:
     """When the offer job judged each match event, and in which micro-batch."""
     return jobs.read_batches(spark, _offer_stream(spark, root, "decision-times").decision_times)

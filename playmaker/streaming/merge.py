@@ -16,7 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmaker.operators.numbering import numbered
@@ -130,3 +130,13 @@ class OrderedMerge:
         """Every skipped delivery so far: source, identity, reason, skipped."""
         rows = read_batches(self.spark, f"{self.path}/skipped")
         return rows.groupBy("source", *self.identity, "reason").agg(F.sum("skipped").alias("skipped"))
+
+    def redelivered(self) -> DataFrame:
+        """Copies per log and micro-batch, of records that are skipped anyway too: source, batch_id, redelivered."""
+        record = Window.partitionBy("source", *self.identity, "reason")
+        rows = read_batches(self.spark, f"{self.path}/skipped").withColumn("first", F.min("batch").over(record))
+        # The first delivery of a record that can't be used is skipped, but it is no copy.
+        original = (F.col("reason") != F.lit("redelivered")) & (F.col("batch") == F.col("first"))
+        copies = F.sum(F.col("skipped") - original.cast("bigint"))
+        return (rows.groupBy("source", F.col("batch").cast("bigint").alias("batch_id")).agg(copies.alias("redelivered"))
+                .where("redelivered > 0"))

@@ -52,6 +52,8 @@ def test_copies_in_later_files_count_once(spark):
     skipped = OrderedMerge(spark, f"{out}/merge", jobs.LOGS).skipped().collect()
     assert sorted(map(tuple, skipped)) == sorted(
         [("bets", w.bets[0][0], "redelivered", 1), ("match_events", first, "redelivered", 1), ("rule_changes", w.changes[0][0], "redelivered", 1)])
+    copies = OrderedMerge(spark, f"{out}/merge", jobs.LOGS).redelivered().collect()
+    assert sorted(map(tuple, copies)) == [("bets", 1, 1), ("match_events", 1, 1), ("rule_changes", 1, 1)]
     bets, events, rules = stream_inputs(spark, root)
     merge = jobs.merge_scan(bets, events, rules, f"{out}/merged", f"{out}/merge-ckpt", hold_seconds=0.5)
     merged = jobs.read_batches(spark, merge.released).select("source", "seq").collect()
