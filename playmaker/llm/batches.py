@@ -15,7 +15,7 @@ PIECE_CHARS = 1_000_000
 
 
 def pieces(texts: pa.Array, limit: int = PIECE_CHARS) -> Iterator[list[str | None]]:
-    """The texts in order, in lists that hold about ``limit`` characters each."""
+    """The texts, or encoded texts, in order, in lists that hold about ``limit`` characters or bytes each."""
     part: list[str | None] = []
     held = 0
     for value in texts:

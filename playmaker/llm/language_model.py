@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from playmaker.llm.batches import pieces, text_function
 from playmaker.llm.samples import fold
@@ -60,7 +61,18 @@ class Words:
         digests = np.array([xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) for word in new], np.uint64)
         self.known.update(zip(new, digests.view(np.int64).tolist()))
         sizes = np.array(list(map(len, words)), np.int64)
-        return np.fromiter((self.known[w] for own in words for w in own), np.int64, int(sizes.sum())), sizes
+        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum())), sizes
+
+    def encoded(self, texts: list[str | None]) -> list[tuple[bytes]]:
+        """The ids of each text's words as bytes, eight a word."""
+        ids, sizes = self.of(texts)
+        raw, ends = ids.tobytes(), (8 * np.cumsum(sizes)).tolist()
+        return [(raw[a:b],) for a, b in zip([0, *ends], ends)]
+
+
+def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Encoded texts as ``Words.of`` gives them: all ids end to end, and the number of words of each text."""
+    return np.frombuffer(b"".join(texts), np.int64), np.array(list(map(len, texts)), np.int64) // 8
 
 
 def in_classes(target: np.ndarray) -> np.ndarray:
@@ -68,6 +80,11 @@ def in_classes(target: np.ndarray) -> np.ndarray:
     return np.argsort((target // MEMBERS).astype(np.uint8), kind="stable")
 
 
+def with_ones(hidden: np.ndarray) -> np.ndarray:
+    """A last column of ones, which meets the biases."""
+    return np.column_stack([hidden, np.ones(len(hidden), np.float32)])
+
+
 @dataclass
 class Network:
     """params: one matrix with all parameters. own: ids of the words with an output of their own, in
@@ -102,7 +119,12 @@ class Network:
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         vectors, _, _, places = self.parts(self.params)
-        return np.tanh(sum(vectors[around[:, i]] * places[i] for i in range(len(AROUND))))
+        return np.tanh(sum((vectors * places[i]).take(around[:, i], axis=0) for i in range(len(AROUND))))
+
+    def options(self) -> np.ndarray:
+        """The vector of each option, with its bias as a last column."""
+        _, outputs, biases, _ = self.parts(self.params)
+        return np.column_stack([outputs, biases])
 
     def choices(self, target: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """The choices that lead to outputs, which must be in order of classes: words that take part, their options, those taken."""
@@ -113,28 +135,21 @@ class Network:
             if start < end:
                 yield slice(start, end), slice(first, first + MEMBERS), member[start:end]
 
-    def logits(self, hidden: np.ndarray, options: slice) -> np.ndarray:
-        _, outputs, biases, _ = self.parts(self.params)
-        logits = hidden @ outputs[options].T
-        logits += biases[options]
-        logits -= logits.max()
-        return logits
-
     def likelihoods(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The log-probability of each word's output, given the words around it."""
         order = in_classes(target)
-        hidden, likely = self.hidden(around[order]), np.zeros(len(target))
+        inputs, every, likely = with_ones(self.hidden(around[order])), self.options(), np.zeros(len(target))
         for rows, options, taken in self.choices(target[order]):
-            logits = self.logits(hidden[rows], options)
+            logits = inputs[rows] @ every[options].T
+            logits -= logits.max()
             likely[rows] += logits[np.arange(len(taken)), taken]
             likely[rows] -= np.log(np.exp(logits, out=logits) @ ONES)
         out = np.empty_like(likely)
         out[order] = likely
         return out
 
-    def read(self, texts: list[str | None]) -> list[tuple[int, float, np.ndarray]]:
-        """Words, log-likelihood and the words that share an output, each taken as seen once in the corpus."""
-        ids, sizes = self.words.of(texts)
+    def read(self, ids: np.ndarray, sizes: np.ndarray) -> list[tuple[int, float, np.ndarray]]:
+        """Of each text: words, log-likelihood and the words that share an output, each taken as seen once in the corpus."""
         target, shared = self.outputs(ids)
         around = self.surroundings(target, sizes)
         likely = np.empty(len(ids))
@@ -148,33 +163,47 @@ class Network:
 
     def score(self, texts: list[str | None]) -> list[tuple[int, float, float | None]]:
         """Words, log-likelihood and its mean, as ``read`` has them."""
-        return [(n, total, total / n if n else None) for n, total, _ in self.read(texts)]
+        return [(n, total, total / n if n else None) for n, total, _ in self.read(*self.words.of(texts))]
 
-    def learn(self, around: np.ndarray, target: np.ndarray, rate: float, squares: np.ndarray) -> None:
-        """One step (Adagrad) on words given their surroundings."""
-        vectors, outputs, _, places = self.parts(self.params)
+    def slope(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """How the mean of the words' negative log-probabilities changes with each parameter."""
+        vectors, _, _, places = self.parts(self.params)
+        slope = np.zeros_like(self.params)
+        d_vectors, d_outputs, d_biases, d_places = self.parts(slope)
         order = in_classes(target)
         around, target = around[order], target[order]
-        hidden = self.hidden(around)
-        slope, back = np.zeros_like(self.params), np.zeros_like(hidden)
-        d_vectors, d_outputs, d_biases, d_places = self.parts(slope)
+        hidden, every = self.hidden(around), self.options()
+        inputs, d_every = with_ones(hidden), np.zeros_like(every)
+        back, numbers = np.zeros_like(inputs), np.arange(len(target))
         for rows, options, taken in self.choices(target):
-            miss = self.logits(hidden[rows], options)
+            known, those = inputs[rows], every[options]
+            miss = known @ those.T
+            miss -= miss.max()
             np.exp(miss, out=miss)
             miss /= (miss @ ONES)[:, None]
-            miss[np.arange(len(taken)), taken] -= 1
-            d_outputs[options] = miss.T @ hidden[rows]
-            d_biases[options] = miss.sum(axis=0)
-            back[rows] += miss @ outputs[options]
-        back *= 1 - hidden ** 2
+            miss[numbers[:len(taken)], taken] -= 1
+            d_every[options] = miss.T @ known
+            back[rows] += miss @ those
+        d_outputs[:], d_biases[:] = d_every[:, :WIDTH], d_every[:, WIDTH]
+        back = back[:, :WIDTH] * (1 - hidden ** 2)
         for i in range(len(AROUND)):
-            own = around[:, i]
-            d_places[i] = (back * vectors[own]).sum(axis=0)
-            cells = own[:, None] * WIDTH + np.arange(WIDTH)
-            d_vectors += np.bincount(cells.ravel(), (back * places[i]).ravel(), d_vectors.size).reshape(d_vectors.shape)
+            # Words with the same neighbour are added up first.
+            order = np.argsort(around[:, i].astype(np.uint16), kind="stable")
+            own = around[order, i]
+            first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            own, total = own[first], np.add.reduceat(back.take(order, axis=0), first, axis=0)
+            d_vectors[own] += total * places[i]
+            d_places[i] = (total * vectors[own]).sum(axis=0)
         slope /= len(target)
+        return slope
+
+    def learn(self, around: np.ndarray, target: np.ndarray, rate: float, squares: np.ndarray) -> None:
+        """One step (Adagrad) on words given their surroundings."""
+        slope = self.slope(around, target)
         squares += slope ** 2
-        self.params -= rate * slope / (np.sqrt(squares) + 1e-6)
+        slope *= rate
+        slope /= np.sqrt(squares) + 1e-6
+        self.params -= slope
 
 
 def numbered(rank: np.ndarray) -> np.ndarray:
@@ -182,16 +211,25 @@ def numbered(rank: np.ndarray) -> np.ndarray:
     return rank % CLASSES * MEMBERS + rank // CLASSES
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """How often each word occurs in the whole corpus: word (its id), n. The table grows with the corpus."""
+def word_ids(documents: DataFrame) -> DataFrame:
+    """The texts of ``documents`` (doc_id, text) as ids of their words: row, doc_id, ids.
+
+    Texts are split and hashed only here; counting, training and scoring all read this table. ``row`` tells
+    documents with the same id apart. A null text has no words.
+    """
+    encoded = text_function(Words().encoded, StructType([StructField("ids", BinaryType())]))("text")
+    return materialize(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", encoded.getField("ids").alias("ids")), "word-ids")
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in the whole corpus, from its ``word_ids``: word, n. The table grows with the corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words()
         for batch in batches:
             for part in pieces(batch.column(0)):
-                ids, n = np.unique(words.of(part)[0], return_counts=True)
+                ids, n = np.unique(joined(part)[0], return_counts=True)
                 yield pa.record_batch({"word": pa.array(ids), "n": pa.array(n)})
 
-    counted = documents.select("text").mapInArrow(count, "word bigint, n bigint")
+    counted = texts.select("ids").mapInArrow(count, "word bigint, n bigint")
     return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
@@ -222,11 +260,11 @@ def train_round(texts: DataFrame, network: Network, hide: float, rate: float, ba
     columns = [f"v{i}" for i in range(WIDTH)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(network, params=network.params.copy(), words=Words())
+        own = replace(network, params=network.params.copy())
         squares, seen = np.full_like(own.params, 1e-4), 0
         for batch in batches:
             for part in pieces(batch.column(0)):
-                ids, sizes = own.words.of(part)
+                ids, sizes = joined(part)
                 target, _ = own.outputs(ids)
                 # The choice of hidden words follows from the texts, so that a repeated task does the same.
                 chosen = np.flatnonzero(np.random.default_rng([len(ids), int(target.sum())]).random(len(ids)) < hide)
@@ -247,29 +285,29 @@ def train_round(texts: DataFrame, network: Network, hide: float, rate: float, ba
     return replace(network, params=params, seen=seen)
 
 
-def fit(documents: DataFrame, counts: DataFrame | None = None, rounds: int = 2, hide: float = 1.0, rate: float = 0.05) -> Network:
-    """Train on all texts of ``documents`` (doc_id, text). ``counts``: their ``word_counts``, if at hand.
+def fit(texts: DataFrame, counts: DataFrame | None = None, rounds: int = 2, hide: float = 1.0, rate: float = 0.05) -> Network:
+    """Train on all texts, given as ``word_ids``. ``counts``: their ``word_counts``, if at hand.
 
     Each round takes its own share of the documents, dealt by id, so every document is learned from
     once, and all its words are predicted; a ``hide`` below 1 predicts only that share of them. What the tasks send grows with the
     corpus, while the model, and what reaches the driver, has a fixed size.
     """
-    texts = documents.filter("text is not null")
     network = start(word_counts(texts) if counts is None else counts)
     for turn in range(rounds):
-        network = train_round(texts.filter(F.coalesce(fold("doc_id", rounds), F.lit(0)) == turn).select("text"),
+        network = train_round(texts.filter(F.coalesce(fold("doc_id", rounds), F.lit(0)) == turn).select("ids"),
                               network, hide, rate)
     return network
 
 
-def pseudo_likelihood(documents: DataFrame, network: Network, counts: DataFrame) -> DataFrame:
-    """Score ``documents`` (doc_id, text): doc_id, n_tokens, log_likelihood (summed) and per_token.
+def pseudo_likelihood(texts: DataFrame, network: Network, counts: DataFrame) -> DataFrame:
+    """Score texts, given as ``word_ids``: doc_id, n_tokens, log_likelihood (summed) and per_token.
 
     Words that share an output are told apart by how often each occurs, from ``counts``; one that isn't
     there is taken as seen once. A null or blank text has no tokens, log-likelihood 0 and a null per_token.
+    A very long text is scored whole, and repeated rows each get their own, equal score.
     """
-    found = documents.select("doc_id", text_function(network.read, READ)("text").alias("found"))
-    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "words-read")
+    found = text_function(lambda part: network.read(*joined(part)), READ)("ids")
+    found = materialize(texts.select("row", "doc_id", found.alias("found")).select("row", "doc_id", "found.*"), "words-read")
     often = (found.select("row", F.explode("shared").alias("word")).join(counts.filter("n > 1"), "word")
              .groupBy("row").agg(F.sum(F.log("n")).alias("often")))
     total = F.col("log_likelihood") + F.coalesce("often", F.lit(0.0))

@@ -41,9 +41,9 @@ def codec(folder: str | None = None) -> bpe.BytePairCodec:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each text is, word by word, under a masked language model of the whole table."""
-    documents = read(spark, root, "documents")
-    counts = language_model.word_counts(documents)
-    return language_model.pseudo_likelihood(documents, language_model.fit(documents, counts), counts)
+    texts = language_model.word_ids(read(spark, root, "documents"))
+    counts = language_model.word_counts(texts)
+    return language_model.pseudo_likelihood(texts, language_model.fit(texts, counts), counts)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

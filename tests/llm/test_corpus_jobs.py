@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import corpus_pipeline
 import numpy as np
@@ -127,7 +128,7 @@ def test_rare_languages_are_learned_from(spark):
 def test_likely_texts_score_higher(spark):
     rows = [(i, "the cat sat on the mat and the dog ran " * 20) for i in range(60)] + [(None, "the cat"), (99, None)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
-    network = language_model.fit(docs)
+    network = language_model.fit(language_model.word_ids(docs))
     assert network.seen == 60 * 200 + 2
     plain, mixed, empty = network.score(["the cat sat on the mat", "mat the the on sat cat", None])
     assert plain[1] > mixed[1] and plain[0] == 6 and empty == (0, 0.0, None)
@@ -136,7 +137,8 @@ def test_likely_texts_score_higher(spark):
 def test_every_word_depends_on_its_neighbours(spark):
     pairs = [(f"left{i}", f"right{i}") for i in range(500)]
     text = " ".join(f"{a} {b}" for a, b in random.Random(2).sample(pairs * 4, 2000))
-    network = language_model.fit(spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING"))
+    docs = spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING")
+    network = language_model.fit(language_model.word_ids(docs))
     ids, sizes = network.words.of([text])
     target, _ = network.outputs(ids)
     squares = np.full_like(network.params, 1e-4)
@@ -147,6 +149,38 @@ def test_every_word_depends_on_its_neighbours(spark):
     assert score(0) > score(1) + 2 * len(pairs)
 
 
+def test_fit_learns_which_words_stand_together(spark):
+    chance = random.Random(6)
+    pairs = [(f"left{i}", f"right{i}") for i in range(10)]
+    docs = [(i, " ".join(f"{a} {b}" for a, b in chance.choices(pairs, k=4000))) for i in range(40)]
+    network = language_model.fit(language_model.word_ids(spark.createDataFrame(docs, "doc_id BIGINT, text STRING")))
+    together, apart = network.score([" ".join(f"{a} {pairs[i - shift][1]}" for i, (a, _) in enumerate(pairs)) for shift in (0, 1)])
+    assert together[1] > apart[1] + len(pairs)
+
+
+def test_training_follows_the_slope_of_the_exact_probabilities():
+    chance = np.random.default_rng(3)
+    params = chance.normal(0, 0.5, (language_model.ROWS, language_model.WIDTH)).astype(np.float32)
+    network = language_model.Network(params, np.array([0]), np.array([0]), np.ones(language_model.OUTPUTS))
+    target = chance.integers(0, language_model.OUTPUTS, 12)
+    around = network.surroundings(target, np.array([7, 0, 5]))
+    vectors, outputs, biases, places = (part.astype(np.float64) for part in network.parts(params))
+
+    def brute_force(word: int) -> float:
+        hidden = np.tanh(sum(vectors[around[word, i]] * places[i] for i in range(4)))
+        weights = np.exp(outputs @ hidden + biases)
+        group = target[word] // language_model.MEMBERS
+        classes = weights[:language_model.CLASSES]
+        members = weights[language_model.CLASSES:].reshape(-1, language_model.MEMBERS)[group]
+        return np.log(classes[group] / classes.sum() * members[target[word] % language_model.MEMBERS] / members.sum())
+
+    assert network.likelihoods(around, target) == pytest.approx([brute_force(word) for word in range(12)], abs=1e-4)
+    slope = network.slope(around, target)
+    direction = slope / np.linalg.norm(slope)
+    loss = lambda step: -replace(network, params=params + np.float32(step) * direction).likelihoods(around, target).mean()
+    assert (loss(0.02) - loss(-0.02)) / 0.04 == pytest.approx(np.linalg.norm(slope), rel=0.01)
+
+
 def test_rare_words_count_as_often_as_they_occur(spark, tmp_path):
     common = " ".join(f"common{i}" for i in range(4000))
     number = lambda word: xxhash.xxh64_intdigest(word.encode()) % 1024
