@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
                                StructType)
 
 from playmaker.llm.batches import text_function
+from playmaker.operators.stage import materialize
 
 #: Every byte as it counts for words: A-Z in lower case, other ASCII but letters and digits a space.
 FOLDED = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -27,7 +29,9 @@ RESULT = StructType([
     StructField("n_words", LongType()), StructField("n_hit", LongType()),
     StructField("items", ArrayType(StringType())),
     StructField("passages", ArrayType(StructType([StructField("start", IntegerType()),
-                                                  StructField("end", IntegerType())])))])
+                                                  StructField("end", IntegerType())]))),
+    StructField("runs", ArrayType(StructType([StructField("first", IntegerType()),
+                                              StructField("last", IntegerType())])))])
 
 
 def folded(text: str | None) -> bytes:
@@ -83,12 +87,12 @@ class BenchmarkIndex:
                     found.append((low, high, item))
         return found
 
-    def scan(self, text: str | None) -> tuple[int, int, list[str], list[tuple[int, int]]]:
+    def scan(self, text: str | None) -> tuple[int, int, list[str], list[tuple[int, int]], list[tuple[int, int]]]:
         flat = folded(text)
         words = flat.split()
         found = self.runs(words, f" {b' '.join(words).decode('latin-1')} ")
         if not found:
-            return len(words), 0, [], []
+            return len(words), 0, [], [], []
         merged: list[list[int]] = []
         for low, high, _ in sorted(found):
             if merged and low <= merged[-1][1]:
@@ -101,7 +105,7 @@ class BenchmarkIndex:
         chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
         passages = [(int(chars[spans[a][0]]), int(chars[spans[b - 1][1]])) for a, b in merged]
         return (len(words), sum(b - a for a, b in merged),
-                sorted({self.names[item] for _, _, item in found}), passages)
+                sorted({self.names[item] for _, _, item in found}), passages, [(a, b - 1) for a, b in merged])
 
     def scan_all(self, texts: list[str | None]) -> list[tuple]:
         if self.automaton is None:
@@ -109,19 +113,26 @@ class BenchmarkIndex:
         return [self.scan(text) for text in texts]
 
 
-def benchmark_index(benchmark: DataFrame, window: int = 10, max_chars: int = 50_000_000) -> BenchmarkIndex:
-    """Index a benchmark table (item_id, text).
+def benchmark_parts(benchmark: DataFrame, window: int = 10, max_chars: int = 50_000_000) -> Iterator[BenchmarkIndex]:
+    """Index a benchmark table (item_id, text) in as many parts as its length asks for, one at a time.
 
-    The index goes to every task, so the items' total length is checked first; a larger set is
-    refused, never cut. Items without words are left out; one of fewer words than a window is a
-    window of its own.
+    An index goes to every task, so each part has at most ``max_chars`` characters beside its longest item.
+    Items without words are left out; one of fewer words than a window is a window of its own. A table
+    without items gives one empty index.
     """
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > max_chars:
-        raise ValueError(f"the benchmark has {size} characters, more than max_chars={max_chars}; "
-                         "index it in several parts")
-    rows = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
-    return BenchmarkIndex([(r["item_id"], r["text"]) for r in rows.collect()], window)
+    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
+    count = 1
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+        chars = F.length("text")
+        beside = items.groupBy(part.alias("part")).agg((F.sum(chars) - F.max(chars)).alias("chars"))
+        if (beside.agg(F.max("chars")).first()[0] or 0) <= max_chars:
+            break
+        count *= 2
+    for number in range(count):
+        rows = items.filter(part == number).collect()
+        if rows or count == 1:
+            yield BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], window)
 
 
 def contamination(text: Column | str, index: BenchmarkIndex) -> Column:
@@ -130,3 +141,27 @@ def contamination(text: Column | str, index: BenchmarkIndex) -> Column:
     Passages are character ranges of the original text. A null or empty text has no words.
     """
     return text_function(index.scan_all, RESULT)(text)
+
+
+def either(one: Column, other: Column) -> Column:
+    """What two parts of a benchmark found in the same text, together; passages of different parts may overlap."""
+    both = lambda field: F.array_sort(F.array_distinct(F.concat(one[field], other[field])))
+    words = F.flatten(F.transform(both("runs"), lambda run: F.sequence(run["first"], run["last"])))
+    return F.struct(one["n_words"].alias("n_words"), F.size(F.array_distinct(words)).cast("long").alias("n_hit"),
+                    both("items").alias("items"), both("passages").alias("passages"), both("runs").alias("runs"))
+
+
+def leaks(documents: DataFrame, benchmark: DataFrame, carry: Column, window: int = 10,
+          max_chars: int = 50_000_000) -> DataFrame:
+    """Scan the ``text`` of all documents for a benchmark of any size: carry, found (as ``contamination``).
+
+    A benchmark too long for one index is scanned for part by part, and the finds are put together. Repeated
+    documents each get their own row, and ``carry`` keeps columns of any name apart from the result.
+    """
+    parts = benchmark_parts(benchmark, window, max_chars)
+    rows = documents.select(carry.alias("carry"), "text", contamination("text", next(parts)).alias("found"))
+    for index in parts:
+        # Written in between, so that no task holds two automata at once.
+        rows = materialize(rows, "benchmark-part").withColumn("more", contamination("text", index))
+        rows = rows.select("carry", "text", either(F.col("found"), F.col("more")).alias("found"))
+    return rows.select("carry", "found")

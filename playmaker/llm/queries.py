@@ -128,10 +128,9 @@ def host_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each text lie in passages of benchmark items, and which items these are."""
-    index = decontamination.benchmark_index(read(spark, root, "benchmark"), window=10)
-    found = decontamination.contamination("text", index)
-    return read(spark, root, "documents").select("doc_id", found.alias("found")).select(
-        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+    found = decontamination.leaks(read(spark, root, "documents"), read(spark, root, "benchmark"), F.col("doc_id"), window=10)
+    return found.select(
+        F.col("carry").alias("doc_id"), "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
 
 

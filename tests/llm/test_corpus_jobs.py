@@ -11,7 +11,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from playmaker.llm import host_rules, language, language_model, quality, queries, samples, sharding, simhash, toxicity
+from playmaker.llm import (decontamination, host_rules, language, language_model, quality, queries, samples, sharding,
+                           simhash, toxicity)
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -191,6 +192,19 @@ def test_rare_words_count_as_often_as_they_occur(spark, tmp_path):
     assert [score[9] - score[11], score[9] - score[12]] == pytest.approx([0, np.log(3)])
 
 
+def test_long_benchmarks_are_scanned_for_in_parts(spark):
+    chance = random.Random(8)
+    items = [(f"item{i}", prose(chance, 14)) for i in range(12)] + [("item0", prose(chance, 12)), ("none", None)]
+    texts = [f"{prose(chance, 5)} {items[i][1]} {items[i + 1][1]}" for i in range(12)] + [prose(chance, 50), "", None]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame(items, "item_id STRING, text STRING")
+    assert len(list(decontamination.benchmark_parts(benchmark, max_chars=200))) > 2
+    whole, parts = (sorted(decontamination.leaks(docs, benchmark, F.col("doc_id"), max_chars=size)
+                           .select("carry", "found.n_words", "found.n_hit", "found.items").collect(), key=str)
+                    for size in (50_000_000, 200))
+    assert whole == parts and sum(row.n_hit > 0 for row in whole) == 13
+
+
 def test_different_texts_with_one_id_both_stay(spark):
     chance = random.Random(4)
     one, other = prose(chance, 80), prose(chance, 80)

@@ -62,7 +62,7 @@ def test_benchmark_windows_equal_brute_force():
                     names.add(str(name))
         assert found[:3] == (len(own), len(hit), sorted(names))
         assert sum(len(words(source[a:b])) for a, b in found[3]) == len(hit)
-    assert decontamination.BenchmarkIndex([], 10).scan_all(["a"]) == [(1, 0, [], [])]
+    assert decontamination.BenchmarkIndex([], 10).scan_all(["a"]) == [(1, 0, [], [], [])]
 
 
 def test_licence_phrases_and_changed_notices():
