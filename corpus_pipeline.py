@@ -40,9 +40,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item go."""
-    index = decontamination.benchmark_index(queries.read(spark, root, "benchmark"), window=10)
-    scanned = docs.select(whole(docs).alias("doc"), decontamination.contamination("text", index).alias("found"))
-    return scanned.filter("found.n_hit = 0").select("doc.*")
+    scanned = decontamination.leaks(docs, queries.read(spark, root, "benchmark"), whole(docs), window=10)
+    return scanned.filter("found.n_hit = 0").select("carry.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
