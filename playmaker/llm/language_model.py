@@ -161,6 +161,12 @@ class Network:
         return [(n, total, ids[a:b][shared[a:b]]) for n, total, a, b in
                 zip(sizes.tolist(), totals.tolist(), edges.tolist(), edges[1:].tolist())]
 
+    def sharing(self, ids: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray]]:
+        """The words of each text that share an output."""
+        _, shared = self.outputs(ids)
+        edges = [0, *np.cumsum(sizes).tolist()]
+        return [(ids[a:b][shared[a:b]],) for a, b in zip(edges, edges[1:])]
+
     def score(self, texts: list[str | None]) -> list[tuple[int, float, float | None]]:
         """Words, log-likelihood and its mean, as ``read`` has them."""
         return [(n, total, total / n if n else None) for n, total, _ in self.read(*self.words.of(texts))]
@@ -307,8 +313,10 @@ def pseudo_likelihood(texts: DataFrame, network: Network, counts: DataFrame) ->
     A very long text is scored whole, and repeated rows each get their own, equal score.
     """
     found = text_function(lambda part: network.read(*joined(part)), READ)("ids")
-    found = materialize(texts.select("row", "doc_id", found.alias("found")).select("row", "doc_id", "found.*"), "words-read")
-    often = (found.select("row", F.explode("shared").alias("word")).join(counts.filter("n > 1"), "word")
+    found = materialize(texts.select("row", "doc_id", found.alias("found")).select("row", "doc_id", "found.n_tokens", "found.log_likelihood"), "words-read")
+    # Looked up again rather than stored, as they would take as much disk as the texts.
+    shared = text_function(lambda part: network.sharing(*joined(part)), StructType([READ["shared"]]))("ids")
+    often = (texts.select("row", F.explode(shared.getField("shared")).alias("word")).join(counts.filter("n > 1"), "word")
              .groupBy("row").agg(F.sum(F.log("n")).alias("often")))
     total = F.col("log_likelihood") + F.coalesce("often", F.lit(0.0))
     return found.join(often, "row", "left").select(
