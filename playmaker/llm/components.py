@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmaker.operators.stage import materialize
+from playmaker.operators.stage import materialize, spread
 
 
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
@@ -22,10 +22,10 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        upper = both.join(least, "a").filter("b > a").selectExpr("b a", "least b").distinct()
+        upper = both.join(spread(least), "a").filter("b > a").selectExpr("b a", "least b").distinct()
         upper = materialize(upper, name)
         least = upper.groupBy("a").agg(F.min("b").alias("least"))
-        lower = upper.join(least, "a").select(F.explode(F.array(
+        lower = upper.join(spread(least), "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
         links = materialize(lower.select("col.*").filter("a <> b").distinct(), name)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

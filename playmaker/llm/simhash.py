@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from playmaker.llm.batches import text_function
 from playmaker.llm.components import connected_components
-from playmaker.operators.stage import materialize
+from playmaker.operators.stage import materialize, spread
 
 BITS = 64
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -81,14 +81,14 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     shared = (keyed.groupBy("key").agg(F.min("side").alias("low"), F.max("side").alias("high"),
                                        F.min(F.struct("node", "bits")).alias("hub"))
               .filter("low <> high").select("key", "hub"))
-    meeting = materialize(keyed.select("key", "node", "bits").join(shared, "key"), "simhash-keys")
+    meeting = materialize(keyed.select("key", "node", "bits").join(spread(shared), "key"), "simhash-keys")
     near = f"bit_count(a.bits ^ b.bits) <= {max_bits}"
     stars = (meeting.filter(f"node <> hub.node and bit_count(bits ^ hub.bits) <= {max_bits}")
              .selectExpr("node a", "hub.node b").distinct())
     groups = materialize(connected_components(stars, "simhash-stars"), "simhash-groups")
-    apart = (meeting.join(groups, "node", "left")
+    apart = (meeting.join(spread(groups), "node", "left")
              .select("key", "node", "bits", F.coalesce("component", "node").alias("component")))
-    rest = (apart.alias("a").join(apart.alias("b"), F.expr(
+    rest = (apart.alias("a").join(spread(apart.alias("b")), F.expr(
                 f"a.key = b.key and a.component < b.component and {near}"))
             .selectExpr("a.component a", "b.component b").distinct())
     return groups.selectExpr("node a", "component b").union(rest)
@@ -108,8 +108,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3, c
     prints = materialize(documents.select("doc_id", simhash("text", shingle).alias("bits"), *carried), "simhash")
     nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "simhash-nodes")
     found = connected_components(near_links(nodes.select(F.col("bits").alias("node"), "bits"), max_bits), "simhash-links")
-    groups = materialize(nodes.join(found.withColumnRenamed("node", "bits"), "bits", "left")
+    groups = materialize(nodes.join(spread(found.withColumnRenamed("node", "bits")), "bits", "left")
                          .select("bits", "least", F.coalesce("component", "bits").alias("group")), "simhash-groups")
     names = groups.groupBy("group").agg(F.min("least").alias("component_id"))
-    named = groups.select("bits", "group").join(names, "group")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id", "group", *(["carry"] if carried else []))
+    named = groups.select("bits", "group").join(spread(names), "group")
+    return prints.join(spread(named), "bits").select("doc_id", "bits", "component_id", "group", *(["carry"] if carried else []))

@@ -17,3 +17,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """A side of a join that grows with the input: joined by a shuffle, however small its files look.
+
+    Spark broadcasts a table by the size of its compressed files. In memory it can be many times
+    that, and all of it would have to fit into the driver.
+    """
+    return df.hint("merge")

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 
 import corpus_pipeline
@@ -61,6 +62,23 @@ def test_groups_of_odd_documents(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id BIGINT, text STRING")).count() == 0
 
 
+@contextmanager
+def no_broadcasts(spark):
+    """Any table that Spark broadcasts inside the block is over the limit, and fails the query."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_dropping_copies_passes_no_table_through_the_driver(spark):
+    rows = [(1, "a b c d"), (2, "A b c d"), (3, "something else here")]
+    with no_broadcasts(spark):
+        kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
+
+
 @pytest.mark.parametrize("sizes", [[], [1], [100, 40, 3, 2, 2] + [1] * 53, [1000] + [3] * 300 + [1] * 1100])
 def test_shards_are_even_and_keep_links(spark, sizes):
     rows = [(f"d{i}", g if n > 1 else None) for i, (g, n) in enumerate((g, n) for g, n in enumerate(sizes) for _ in range(n))]
