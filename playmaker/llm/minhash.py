@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from playmaker.llm.batches import text_function
 from playmaker.llm.components import connected_components
-from playmaker.operators.stage import materialize
+from playmaker.operators.stage import materialize, spread
 
 #: At a similarity of 0.85 a pair shares no band once in two million times; more similar pairs, more rarely.
 BANDS, BAND_WIDTH = 25, 5
@@ -77,9 +77,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets of shingles are similar enough."""
     # Most sets are in no pair, and those are left out before any set moves.
     one, other = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
-                  .join(pairs.select(end).distinct(), end, "left_semi") for end in "ab")
+                  .join(spread(pairs.select(end).distinct()), end, "left_semi") for end in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(one, "a").join(other, "b")
+    return (pairs.join(spread(one), "a").join(spread(other), "b")
             .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
@@ -93,7 +93,7 @@ def nearest_hubs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     """For each node the most similar of one node drawn for each of its bands, where outside its group: a, b."""
     node = F.struct("node", "component", "size", "sketch")
     hubs = placed.groupBy("key").agg(F.min_by(node, F.xxhash64("node", F.lit(turn))).alias("b"))
-    met = placed.select("key", node.alias("a")).join(hubs, "key").filter(f"a.component <> b.component and {alike('a', 'b', percent)}")
+    met = placed.select("key", node.alias("a")).join(spread(hubs), "key").filter(f"a.component <> b.component and {alike('a', 'b', percent)}")
     order = F.struct(F.expr(differing("a.sketch", "b.sketch")), "b.node")
     return (met.groupBy("a.node").agg(F.min_by("b.node", order).alias("b"))
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
@@ -102,8 +102,8 @@ def nearest_hubs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
 def still_apart(placed: DataFrame, percent: int) -> DataFrame:
     """All pairs of nodes that share a band but no group, and may be similar enough: a, b."""
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    apart = materialize(placed.join(mixed.select("key"), "key"), "minhash-apart")
-    pairs = apart.alias("a").join(apart.alias("b"), F.expr(
+    apart = materialize(placed.join(spread(mixed.select("key")), "key"), "minhash-apart")
+    pairs = apart.alias("a").join(spread(apart.alias("b")), F.expr(
         f"a.key = b.key and a.component < b.component and {alike('a', 'b', percent)}"))
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
@@ -118,21 +118,21 @@ def similar_links(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int
     """
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
-    meeting = materialize(keyed.join(shared.select("key"), "key"), "minhash-keys")
-    marks = materialize(nodes.select("node", "size", "sketch", "text_key").join(meeting.select("node").distinct(), "node"), "minhash-marks")
+    meeting = materialize(keyed.join(spread(shared.select("key")), "key"), "minhash-keys")
+    marks = materialize(nodes.select("node", "size", "sketch", "text_key").join(spread(meeting.select("node").distinct()), "node"), "minhash-marks")
     # Few texts meet another, so only theirs are made into sets again, instead of keeping those of all.
-    wanted = texts.join(marks.select("node", "text_key"), "text_key").dropDuplicates(["node"])
+    wanted = texts.join(spread(marks.select("node", "text_key")), "text_key").dropDuplicates(["node"])
     shingles = text_function(lambda texts: [(shingle_set(t, shingle).view(np.int64),) for t in texts],
                              StructType([StructField("shingles", ArrayType(LongType()))]))("text")
     sets = materialize(wanted.select("node", shingles.alias("found")).select("node", "found.shingles"), "minhash-sets")
-    meeting = meeting.join(marks.drop("text_key"), "node")
+    meeting = meeting.join(spread(marks.drop("text_key")), "node")
     placed, links, turn, many = meeting.withColumn("component", F.col("node")), None, 0, True
     while many:
         pairs = materialize(nearest_hubs(placed, turn, percent), "minhash-pairs")
         found = materialize(confirmed(pairs, sets, percent), "minhash-found")
         links, turn, many = links.union(found) if links else found, turn + 1, 10 * found.count() > pairs.count()
         groups = materialize(connected_components(links, "minhash-groups"), "minhash-groups")
-        placed = meeting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = meeting.join(spread(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
     rest = materialize(still_apart(placed, percent), "minhash-pairs")
     return links.union(confirmed(rest, sets, percent))
 
@@ -155,14 +155,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, c
     # Equal sets are one node, named by one of their rows.
     names = materialize(prints.filter("n_shingles > 0").groupBy("digest").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("least")), "minhash-nodes")
-    chosen = prints.join(names.select(F.col("node").alias("row")), "row")
+    chosen = prints.join(spread(names.select(F.col("node").alias("row"))), "row")
     links = similar_links(chosen.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands", "sketch", "text_key"),
                           documents.select(F.md5("text").alias("text_key"), "text"), shingle, percent)
-    groups = names.join(connected_components(links, "minhash-links"), "node", "left").select(
+    groups = names.join(spread(connected_components(links, "minhash-links")), "node", "left").select(
         "digest", "least", F.coalesce("component", "node").alias("component"))
     groups = materialize(groups, "minhash-groups")
     smallest = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.join(smallest, "component").select("digest", "component_id")
-    return prints.join(named, "digest", "left").select(
+    named = groups.join(spread(smallest), "component").select("digest", "component_id")
+    return prints.join(spread(named), "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         *(["carry"] if carried else []))

@@ -72,6 +72,13 @@ def no_broadcasts(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_near_duplicates_pass_no_table_through_the_driver(spark):
+    rows = [(1, "a b c d"), (2, "A b c d"), (3, "something else here"), (4, None)]
+    with no_broadcasts(spark):
+        found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_dropping_copies_passes_no_table_through_the_driver(spark):
     rows = [(1, "a b c d"), (2, "A b c d"), (3, "something else here")]
     with no_broadcasts(spark):
