@@ -101,7 +101,11 @@ def candidate_decisions(judged: DataFrame, history: DataFrame,
     Columns of the result: the candidate columns plus ``event_ts``, ``rule_from``,
     ``rule_deleted``, ``rule_found``, ``min_stake`` and ``active`` for the reports built on it.
     """
-    pairs = fan_out(judged, history, how="inner", bets=bets, events=events)
+    return decide(fan_out(judged, history, how="inner", bets=bets, events=events))
+
+
+def decide(pairs: DataFrame) -> DataFrame:
+    """Judged events paired with open bets, with the decision on each and the reward of those offered."""
     decided = pairs.withColumn("decision", decision())
     return decided.withColumn(
         "reward", F.when(F.col("decision") == F.lit("offered"), F.col("reward")))

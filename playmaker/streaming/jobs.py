@@ -6,11 +6,11 @@ delivered twice changes nothing. Records sharing a ``seq`` are one record delive
 once, whichever batch the copy arrives in.
 
 ``offer_stream`` is the whole offer job. It first merges the three logs into one processing order
-(``OrderedMerge``), holding match events back for a log that lags. What is released goes per match into
-keyed state (``OpenBetsProcessor``), which emits one candidate per open bet at each match event. Rule
-changes are appended to the rule changelog and the whole changelog is re-read for every batch, so an
-edit applies from the next event without a restart. Each batch then judges its candidates, appends the
-offer log, the decisions, their times and the dead letters, and upserts the offers table.
+(``OrderedMerge``), holding match events back for a log that lags. Released bets update the open bets, which
+are kept from batch to batch (``OpenBets``). Rule changes are appended to the rule changelog and the whole
+changelog is re-read for every batch, so an edit applies from the next event without a restart. Each batch
+looks up the rule for its match events, joins them to the bets open at that moment, judges these candidates,
+appends the offer log, the decisions, their times and the dead letters, and upserts the offers table.
 """
 
 from __future__ import annotations
@@ -22,20 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmaker.functions.records import BET_REQUIRED, bet_is_valid, decision, first_null_reason, utc_wall_clock
+from playmaker.functions.records import BET_REQUIRED, bet_is_valid, first_null_reason, is_open, utc_wall_clock
 from playmaker.operators import offers as offer_ops
-from playmaker.operators.rules import current_rules, rule_versions
+from playmaker.operators.bets import OPEN_BET_FIELDS
+from playmaker.operators.rules import current_rules, rule_versions, rules_as_of
 from playmaker.operators.stage import materialize
 from playmaker.operators.temporal import asof_join
 from playmaker.session import scratch_space
 from playmaker.sinks.offers_table import OffersTable, dead_letters
 from playmaker.sources import cdc, topic_decode
 from playmaker.sources.logs import BET_COLUMNS, MATCH_EVENT_COLUMNS
-from playmaker.streaming import state as st
 from playmaker.streaming.batches import batch_dir, unseen, write_batch
 from playmaker.streaming.merge import OrderedMerge
-
-DEFAULT_SALTS = 4
+from playmaker.streaming.state import OpenBets
 
 
 @dataclass
@@ -137,67 +136,23 @@ def corrupt_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Open bets state -------------------------------------------------------------------------------
 
-def keyed_records(bets: DataFrame, events: DataFrame | None, salts: int) -> DataFrame:
-    """Valid bet records and match events, each delivered once, as one stream routed to (match, salt) groups."""
-    b = bets.select(
-        F.lit(st.BET_KIND).alias("kind"), "seq", "record_ts", "event_id",
-        F.pmod(F.xxhash64("bet_id"), F.lit(salts)).cast("int").alias("salt"),
-        "bet_id", "player_id", "market", "stake", "status",
-        F.lit(None).cast("string").alias("event_type"))
-    if events is None:
-        return b
-    e = events.select(
-        F.lit(st.EVENT_KIND).alias("kind"), "seq", "record_ts", "event_id",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        F.lit(None).cast("string").alias("bet_id"), F.lit(None).cast("string").alias("player_id"),
-        F.lit(None).cast("string").alias("market"), F.lit(None).cast("double").alias("stake"),
-        F.lit(None).cast("string").alias("status"), "event_type")
-    return b.unionByName(e)
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """The keyed state operator runs only on the RocksDB state store, which also keeps large
-    state on local disk instead of the executor heap; select it when the session has not."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
-def open_bet_candidates(records: DataFrame, held: DataFrame | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """A candidate for each bet open at each match event. ``held`` has the bets open before the first record."""
-    use_rocksdb_state(records.sparkSession)
-    initial = held and (held.withColumn("salt", F.pmod(F.xxhash64("bet_id"), F.lit(salts)).cast("int")).groupBy("event_id", "salt"))
-    out = (records.groupBy("event_id", "salt")
-           .transformWithStateInPandas(st.OpenBetsProcessor(), outputStructType=st.CANDIDATE_SCHEMA,
-                                       outputMode="Append", timeMode="None", initialState=initial))
-    return out.withColumn("stake", F.when(F.col("stake_nan"), F.lit(float("nan")))
-                          .otherwise(F.col("stake"))).drop("stake_nan")
-
-
-def open_bets_state_job(bets: DataFrame, checkpoint: str, salts: int = DEFAULT_SALTS) -> None:
-    """Maintain the open bets per match from the bet stream, in checkpointed state."""
-    # A late copy of an older record changes nothing here, except that it could reopen a closed bet.
-    once = bets.where(bet_is_valid()).dropDuplicates(["seq"])
-    candidates = open_bet_candidates(keyed_records(once, None, salts))
-    run_stream(candidates, checkpoint, lambda df, batch_id: df.write.format("noop").mode("overwrite").save())
+def open_bets_state_job(bets: DataFrame, checkpoint: str) -> None:
+    """Maintain the open bets per match from the bet stream, in state kept with the checkpoint."""
+    spark, landed = bets.sparkSession, f"{checkpoint}/bets"
+    state = OpenBets(spark, f"{checkpoint}/open_bets")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        # A late copy of an older record changes nothing here, except that it could reopen a closed bet.
+        write_batch(unseen(df.where(bet_is_valid()).select("event_id", *OPEN_BET_FIELDS), landed, batch_id), landed, batch_id)
+        state.keep(state.spans(spark.read.parquet(batch_dir(landed, batch_id)), batch_id), batch_id)
+
+    run_stream(bets, checkpoint, handle)
 
 
 def read_open_bets_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The state read back from the checkpoint: one row per match with its open bets in order."""
-    rows = (spark.read.format("statestore").option("path", checkpoint)
-            .option("stateVarName", st.STATE_NAME).load())
-    bets = rows.select(F.col("key.event_id").alias("event_id"),
-                       F.struct(F.col("user_map_value.seq").alias("seq"),
-                                F.col("user_map_key.bet_id").alias("bet_id"),
-                                F.col("user_map_value.player_id").alias("player_id"),
-                                F.col("user_map_value.market").alias("market"),
-                                F.col("user_map_value.stake").alias("stake"),
-                                F.col("user_map_value.status").alias("status")).alias("bet"))
-    return bets.groupBy("event_id").agg(F.count(F.lit(1)).alias("n_open"),
-                                        F.array_sort(F.collect_list("bet")).alias("bets"))
+    return (OpenBets(spark, f"{checkpoint}/open_bets").now().groupBy("event_id")
+            .agg(F.count(F.lit(1)).alias("n_open"), F.array_sort(F.collect_list(F.struct(*OPEN_BET_FIELDS))).alias("bets")))
 
 
 # Live rules ------------------------------------------------------------------------------------
@@ -221,21 +176,6 @@ class RuleStore:
                            "rule-versions")
 
 
-def judge(candidates: DataFrame, versions: DataFrame) -> DataFrame:
-    """Attach the rule in force at each candidate's event and decide (see candidate_decisions)."""
-    right = versions.select("event_type", F.col("valid_from").alias("rule_from"),
-                            F.col("valid_to").alias("rule_to"), F.col("deleted").alias("rule_deleted"),
-                            "min_stake", F.col("reward").alias("rule_reward"), "active")
-    joined = asof_join(candidates, right, key="event_type", at="_pos", valid_from="rule_from",
-                       valid_to="rule_to", how="left", broadcast_right_rows=200_000)
-    found = F.coalesce(~F.col("rule_deleted"), F.lit(False))
-    return (joined.withColumn("rule_found", found)
-            .withColumn("min_stake", F.when(found, F.col("min_stake")))
-            .withColumn("active", F.when(found, F.col("active")))
-            .withColumn("decision", decision())
-            .withColumn("reward", F.when(F.col("decision") == F.lit("offered"), F.col("rule_reward"))))
-
-
 def live_rules_job(events: DataFrame, rules: DataFrame, promo_rules: DataFrame, out: str,
                    checkpoint: str) -> None:
     """For each match event, the rule in force at its seq, with rule edits read as they arrive."""
@@ -254,11 +194,9 @@ def live_rules_job(events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
         df = materialize(df, "live-rules-batch")
         store.append(df.where(F.col("_kind") == "rule").select(F.col("event_seq").alias("seq"),
                                                                 "record_ts", "key", "value"), batch_id)
-        batch = (unseen(df.where(F.col("_kind") == "event"), f"{out}/judged", batch_id, ("event_seq",))
-                 .select("event_seq", "event_id", "event_type", F.col("event_seq").alias("_pos")))
-        judged = judge(batch.withColumn("stake", F.lit(0.0)), store.versions())
-        write_batch(judged.select("event_seq", "event_id", "event_type", "rule_found", "min_stake",
-                                  F.when(F.col("rule_found"), F.col("rule_reward")).alias("reward"), "active"),
+        batch = unseen(df.where(F.col("_kind") == "event"), f"{out}/judged", batch_id, ("event_seq",))
+        judged = rules_as_of(batch.withColumnRenamed("event_seq", "seq"), store.versions())
+        write_batch(judged.select("event_seq", "event_id", "event_type", "rule_found", "min_stake", "reward", "active"),
                     f"{out}/judged", batch_id)
 
     run_stream(ev.unionByName(rl), checkpoint, handle)
@@ -286,26 +224,26 @@ def log_records(bets: DataFrame, events: DataFrame, rules: DataFrame) -> DataFra
             .unionByName(log_rules(rules), allowMissingColumns=True))
 
 
+def open_bet_candidates(events: DataFrame, spans: DataFrame, versions: DataFrame) -> DataFrame:
+    """A candidate for each bet open at each match event, judged by the rule in force then."""
+    stats = events.groupBy("event_id").agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_nl"))
+    bets = spans.where(is_open()).select("event_id", "open_from", "open_to", F.col("seq").alias("bet_seq"), "bet_id", "player_id", "stake")
+    return offer_ops.decide(asof_join(rules_as_of(events, versions), bets, key="event_id", at="event_seq", valid_from="open_from",
+                                      valid_to="open_to", salt_by="bet_id", left_stats=stats))
+
+
 def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, paths: StreamPaths, checkpoint: str,
-                 salts: int, held: DataFrame | None = None) -> None:
+                 held: DataFrame | None = None) -> None:
     """Judge the records released since the last call: state, decisions, offer log, dead letters, offers table."""
-    bets, events, rules = (released.where(F.col("source") == name) for name in LOGS)
-    cands = open_bet_candidates(keyed_records(bets, events, salts), held, salts).select(
-        F.lit("candidate").alias("_kind"), *st.CANDIDATE_COLUMNS)
-    rule_rows = rules.select(F.lit("rule").alias("_kind"), F.col("seq").alias("event_seq"),
-                             F.col("record_ts").alias("rule_ts"), "key", "value")
-    event_rows = events.select(F.lit("event").alias("_kind"), F.col("seq").alias("event_seq"), "event_id", "event_type")
-    merged = (cands.unionByName(rule_rows, allowMissingColumns=True)
-              .unionByName(event_rows, allowMissingColumns=True))
+    state = OpenBets(released.sparkSession, f"{checkpoint}/open_bets", held)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        df = materialize(df, "offer-stream-batch")
-        store.append(df.where(F.col("_kind") == "rule").select(
-            F.col("event_seq").alias("seq"), F.col("rule_ts").alias("record_ts"), "key", "value"), batch_id)
-        batch = df.where(F.col("_kind") == "candidate").select(
-            *st.CANDIDATE_COLUMNS, F.col("event_seq").alias("_pos"))
-        write_batch(judge(batch, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS), paths.decisions, batch_id)
+        bets, events, rules = (df.where(F.col("source") == name) for name in LOGS)
+        store.append(rules.select("seq", "record_ts", "key", "value"), batch_id)
+        spans = materialize(state.spans(bets, batch_id), "bet-spans")
+        state.keep(spans, batch_id)
+        write_batch(open_bet_candidates(events, spans, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS), paths.decisions, batch_id)
         decided = spark.read.parquet(batch_dir(paths.decisions, batch_id))
         write_batch(decided.groupBy("event_type", "decision").agg(F.count(F.lit(1)).alias("candidates")), paths.decision_counts, batch_id)
         offers = decided.where(F.col("decision") == F.lit("offered")).select(*offer_ops.OFFER_COLUMNS)
@@ -313,7 +251,7 @@ def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, path
         counts = decided.groupBy("event_seq").agg(
             F.count(F.lit(1)).alias("candidates"), F.count(F.when(F.col("decision") == F.lit("offered"), 1)).alias("offers"))
         # The clock is read once the batch is judged, and a batch that runs again keeps what it wrote first.
-        write_batch(df.where(F.col("_kind") == "event").select("event_seq", "event_id", "event_type")
+        write_batch(events.select(F.col("seq").alias("event_seq"), "event_id", "event_type")
                     .join(counts, "event_seq", "left").fillna(0, ["candidates", "offers"])
                     .select("*", F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("decided_at")),
                     paths.decision_times, batch_id)
@@ -326,11 +264,11 @@ def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, path
         with scratch_space():
             handle(df, batch_id)
 
-    run_stream(merged, checkpoint, handle_and_clean)
+    run_stream(released, checkpoint, handle_and_clean)
 
 
 def offer_stream_of(records: DataFrame, merge: OrderedMerge, promo_rules: DataFrame, stored_offers: DataFrame | None,
-                    out: str, checkpoint: str, salts: int = DEFAULT_SALTS, every: float | None = None,
+                    out: str, checkpoint: str, every: float | None = None,
                     small_batches: bool = False, held: DataFrame | None = None) -> StreamPaths:
     """Judge merged records (see ``offer_stream``), whatever log they come from."""
     spark = records.sparkSession
@@ -342,7 +280,7 @@ def offer_stream_of(records: DataFrame, merge: OrderedMerge, promo_rules: DataFr
 
     def deliver() -> None:
         released = spark.readStream.schema(schema).parquet(f"{merge.released}/batch=*")
-        judge_stream(released, store, table, paths, f"{checkpoint}/judge", salts, held)
+        judge_stream(released, store, table, paths, f"{checkpoint}/judge", held)
 
     while True:
         merge.run(records, f"{checkpoint}/merge", deliver if small_batches else None)
@@ -354,7 +292,7 @@ def offer_stream_of(records: DataFrame, merge: OrderedMerge, promo_rules: DataFr
 
 def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rules: DataFrame,
                  stored_offers: DataFrame | None, out: str, checkpoint: str,
-                 salts: int = DEFAULT_SALTS, every: float | None = None, hold_seconds: float = 5.0,
+                 every: float | None = None, hold_seconds: float = 5.0,
                  small_batches: bool = False, held: DataFrame | None = None) -> StreamPaths:
     """The offer job: every match event judged against the bets and rules that precede it.
 
@@ -365,7 +303,7 @@ def offer_stream(bets: DataFrame, events: DataFrame, rules: DataFrame, promo_rul
     new checkpoint with the bets of a snapshot (see ``offer_stream_from``).
     """
     merge = OrderedMerge(bets.sparkSession, f"{out.rstrip('/')}/merge", LOGS, hold_seconds=hold_seconds)
-    return offer_stream_of(log_records(bets, events, rules), merge, promo_rules, stored_offers, out, checkpoint, salts, every, small_batches, held)
+    return offer_stream_of(log_records(bets, events, rules), merge, promo_rules, stored_offers, out, checkpoint, every, small_batches, held)
 
 
 def write_snapshot(history: DataFrame, changelog: DataFrame, as_of: int, path: str) -> None:

@@ -1,117 +1,65 @@
-"""Keyed state of open bets per match, for the streaming job.
+"""The bets open on each match, as state that a streaming job keeps from one micro-batch to the next.
 
-The state of a group is a map from ``bet_id`` to the bet's latest OPEN record. Each micro-batch
-hands a group its bet records and match events unsorted and possibly in several chunks, so they
-are gathered, sorted by ``seq`` (bet records before a match event at equal ``seq``) and replayed
-in that order: a bet record replaces or removes its bet, a match event emits one candidate per
-bet open at that moment. Nothing expires by time; a group left with no open bets is cleared.
+Each micro-batch writes one folder, once: most batches write only the bets that they changed, and every
+``WHOLE_EVERY``-th writes all that are open, so what has to be read doesn't grow with the number of
+batches. A batch that runs again starts from the same folders and finds the same bets. Nothing expires
+by time, and a closed bet is gone from the state with the next whole one.
 
-A hot match is spread over several groups: bets go to ``pmod(xxhash64(bet_id), salts)`` and
-each match event is copied to every salt, so each group holds part of the match's bets and the
-union of their candidates is the match's candidates.
+A batch's bet records and the bets held before it are brought into the order of ``seq`` per bet, which
+tells between which positions each record kept its bet open. Match events then meet the open bets in a
+join, so that neither a match's bets nor its candidates have to fit into one task.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-# The processor is shipped to the Python workers by value, so executors need only PySpark and
-# pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_NAME = "open_bets"
-BET_KEY = T.StructType([T.StructField("bet_id", T.StringType(), True)])
-OPEN_BET = T.StructType([T.StructField("seq", T.LongType(), True),
-                         T.StructField("player_id", T.StringType(), True),
-                         T.StructField("market", T.StringType(), True),
-                         T.StructField("stake", T.DoubleType(), True),
-                         T.StructField("status", T.StringType(), True)])
-
-# Rows entering the operator: kind 0 is a bet record, kind 1 a match event.
-BET_KIND, EVENT_KIND = 0, 1
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("event_seq", T.LongType(), True), T.StructField("event_id", T.StringType(), True),
-    T.StructField("event_type", T.StringType(), True),
-    T.StructField("bet_seq", T.LongType(), True), T.StructField("bet_id", T.StringType(), True),
-    T.StructField("player_id", T.StringType(), True), T.StructField("stake", T.DoubleType(), True),
-    # Arrow turns a pandas NaN into a null on the way back, so a NaN stake is flagged here and
-    # restored on the Spark side (valid bets never have a null stake).
-    T.StructField("stake_nan", T.BooleanType(), True)])
-CANDIDATE_COLUMNS = [f.name for f in CANDIDATE_SCHEMA.fields if f.name != "stake_nan"]
-
-
-def _expand(event_id: str, events: list, bets: pd.DataFrame) -> pd.DataFrame:
-    """One candidate row per (event, open bet): events repeated, bets tiled."""
-    n, m = len(events), len(bets)
-    seqs = np.repeat(np.array([e[0] for e in events], dtype="int64"), m)
-    types = np.repeat(np.array([e[1] for e in events], dtype=object), m)
-    stake = np.tile(bets["stake"].to_numpy(dtype="float64"), n)
-    return pd.DataFrame({
-        "event_seq": seqs, "event_id": event_id, "event_type": types,
-        "bet_seq": np.tile(bets["bet_seq"].to_numpy(dtype="int64"), n),
-        "bet_id": np.tile(bets["bet_id"].to_numpy(dtype=object), n),
-        "player_id": np.tile(bets["player_id"].to_numpy(dtype=object), n),
-        "stake": stake, "stake_nan": np.isnan(stake)})
-
-
-class OpenBetsProcessor(StatefulProcessor):
-    """Replays a group's records in ``seq`` order against its open bets; emits candidates."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.open = handle.getMapState(STATE_NAME, BET_KEY, OPEN_BET)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        """Start a group with the open bets of a snapshot."""
-        for r in initialState.itertuples(index=False):
-            self.open.updateValue((r.bet_id,), (int(r.seq), r.player_id, r.market, float(r.stake), "OPEN"))
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        # One row per record: a redelivered copy shares kind and seq with the original.
-        batch = batch.drop_duplicates(["kind", "seq"]).sort_values(["seq", "kind"], kind="stable")
-        held = {k[0]: tuple(v) for k, v in self.open.iterator()}
-        before = dict(held)
-        # Events met between two bet changes see the same open bets: each such run of events
-        # is expanded against one snapshot of the state with vectorised repeats.
-        pieces, run, snapshot = [], [], None
-
-        def flush():
-            if run and snapshot is not None and len(snapshot):
-                pieces.append(_expand(key[0], run, snapshot))
-
-        for r in batch.itertuples(index=False):
-            if r.kind == BET_KIND:
-                current = held.get(r.bet_id)
-                if current is not None and current[0] >= r.seq:
-                    continue  # an older or repeated record never overrides a newer one
-                flush()
-                run, snapshot = [], None
-                held.pop(r.bet_id, None)
-                if r.status == "OPEN":
-                    # Re-inserting moves a re-sent bet to the end, the order of latest records.
-                    held[r.bet_id] = (r.seq, r.player_id, r.market, r.stake, r.status)
-            elif held:
-                if snapshot is None:
-                    snapshot = pd.DataFrame(
-                        [(bet_id, v[0], v[1], v[3]) for bet_id, v in held.items()],
-                        columns=["bet_id", "bet_seq", "player_id", "stake"])
-                run.append((r.seq, r.event_type))
-        flush()
-        for bet_id in before.keys() - held.keys():
-            self.open.removeKey((bet_id,))
-        for bet_id, value in held.items():
-            if before.get(bet_id) != value:
-                self.open.updateValue((bet_id,), value)
-        if not held:
-            self.open.clear()
-        if pieces:
-            yield pd.concat(pieces, ignore_index=True)
-
-    def close(self) -> None:
-        pass
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from playmaker.functions.records import is_open
+from playmaker.operators.bets import IDENTITY, OPEN_BET_FIELDS
+from playmaker.operators.temporal import latest_per_key
+from playmaker.streaming.batches import read_batches, write_batch
+
+WHOLE_EVERY = 20
+COLUMNS = ["event_id", *OPEN_BET_FIELDS]
+
+
+class OpenBets:
+    """Open bets under ``path``. ``initial`` has the bets open before the first batch."""
+
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+        self.spark, self.path, self.initial = spark, path, initial
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The bets open when a batch starts, each with its latest record."""
+        if batch_id == 0:
+            return self.initial and self.initial.withColumn("status", F.lit("OPEN")).select(*COLUMNS)
+        whole = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+        changes = read_batches(self.spark, self.path).where(F.col("batch").between(whole, batch_id - 1))
+        fields = [name for name in COLUMNS if name not in IDENTITY]
+        return latest_per_key(changes, IDENTITY, "batch", fields).where(is_open()).select(*COLUMNS)
+
+    def now(self) -> DataFrame:
+        """The bets open after all batches so far."""
+        last = read_batches(self.spark, self.path).select("batch").distinct().agg(F.max("batch")).first()[0]
+        return self.before(0 if last is None else last + 1)
+
+    def spans(self, bets: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's records and the bets held before it, with the positions between which each is the latest.
+
+        ``open_from`` is null for a held bet: it is open from the start of the batch, also for a match event that
+        comes late. A record older than the one held never overrides it.
+        """
+        rows, before = bets.select(*COLUMNS, F.lit(False).alias("held")), self.before(batch_id)
+        if before is not None:
+            rows = rows.unionByName(before.withColumn("held", F.lit(True)))
+        bet = Window.partitionBy(*IDENTITY)
+        return (rows.withColumn("known", F.max(F.when(F.col("held"), F.col("seq"))).over(bet))
+                .where(F.col("held") | F.col("known").isNull() | (F.col("seq") > F.col("known"))).drop("known")
+                .withColumn("open_from", F.when(~F.col("held"), F.col("seq")))
+                .withColumn("open_to", F.lead("seq").over(bet.orderBy("seq"))))
+
+    def keep(self, spans: DataFrame, batch_id: int) -> None:
+        """Write the state after a batch."""
+        wanted = is_open() if batch_id % WHOLE_EVERY == 0 else ~F.col("held")
+        write_batch(spans.where(F.col("open_to").isNull() & wanted).select(*COLUMNS), self.path, batch_id)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 import compare
 from playmaker.operators import offers as offer_ops
+from playmaker.operators.rules import rule_versions
 from playmaker.plans.catalog import EXPECTED_SQL
 from playmaker.plans.inputs import Inputs
 from playmaker.sinks.offers_table import OffersTable
-from playmaker.streaming import jobs
+from playmaker.streaming import jobs, state
 from playmaker.streaming.sources import read_log_stream
 from world import World, _write_file
 
@@ -217,3 +218,23 @@ def test_decode_stream_counts_equal_batch(spark, data_root, folder):
         compare.canonical_rows(compare.spark_rows(batch), cols)
     decoded = jobs.read_batches(spark, f"{out}/decoded/bets")
     assert decoded.count() == topic_decode.decoded(Tables(spark, root).topic_records, "bets").count()
+
+
+def test_open_bets_outlast_many_batches_and_meet_late_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "WHOLE_EVERY", 2)
+    columns = "event_id STRING, seq BIGINT, bet_id STRING, player_id STRING, market STRING, stake DOUBLE, status STRING"
+    # Each batch holds (seq, bet, status). The last one brings an old record that must not replace a newer one.
+    batches = [[(10, "a", "OPEN"), (11, "b", "OPEN")], [(20, "a", "SETTLED"), (21, "c", "OPEN")], [(30, "b", "OPEN")],
+               [(40, "c", "OPEN"), (29, "b", "SETTLED")]]
+    bets, versions = state.OpenBets(spark, str(tmp_path)), rule_versions(spark.createDataFrame(
+        [(None, "r", "GOAL", 5.0, "free", True)], "seq BIGINT, op STRING, event_type STRING, min_stake DOUBLE, reward STRING, active BOOLEAN"))
+    for i, rows in enumerate(batches):
+        new = spark.createDataFrame([("m", seq, bet, "p", "x", 7.0, status) for seq, bet, status in rows], columns)
+        spans = bets.spans(new, i)
+        bets.keep(spans, i)
+    assert {(r.bet_id, r.seq) for r in bets.now().collect()} == {("b", 30), ("c", 40)}
+    # An event from before the batch meets the bets held when the batch started.
+    events = spark.createDataFrame([(5, "m", "GOAL", None), (45, "m", "GOAL", None)], "seq BIGINT, event_id STRING, event_type STRING, record_ts TIMESTAMP")
+    found = jobs.open_bet_candidates(events, spans, versions)
+    assert {(r.event_seq, r.bet_seq, r.decision) for r in found.collect()} == {
+        (5, 30, "offered"), (5, 21, "offered"), (45, 30, "offered"), (45, 40, "offered")}
