@@ -133,11 +133,16 @@ FROM hist WHERE is_open AND next_open = false
 
 
 def approx_distinct_players_per_match(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct players per match from a HyperLogLog++ sketch (1% relative standard error)."""
+    """Distinct players per match from a HyperLogLog sketch (about 1% relative standard error).
+
+    The sketches start small and grow with the number of players, since most matches have few.
+    """
     bets = Inputs(spark, root).valid_bets
+    # As hashes, since the sketch itself would leave out a player whose id is an empty text.
+    player = F.when(F.col("player_id").isNotNull(), F.xxhash64("player_id"))
     return bets.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("player_id", rsd=0.01).cast("double").alias("players_est"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(player, 14)), F.lit(0)).cast("double").alias("players_est"))
 
 
 def approx_stake_quantiles_by_market(spark: SparkSession, root: str) -> DataFrame:

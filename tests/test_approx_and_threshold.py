@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playmaker.plans import bet_jobs, offer_jobs
 from playmaker.plans.inputs import Inputs
 from playmaker.operators.rules import current_rules
+from world import World
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -23,6 +24,17 @@ def test_distinct_players_within_five_percent(spark, root):
         assert abs(r.players_est - exact[r.event_id]) <= 0.05 * exact[r.event_id] + 1e-9
 
 
+def test_distinct_players_take_little_memory_for_small_matches(spark, tmp_path):
+    w = World().rule()
+    for n, player in enumerate(["a", "a", "b", "", None]):
+        w.bet(n, 5, player=player)
+    w.bet(9, 5, match="match-2", player=None)
+    found = bet_jobs.approx_distinct_players_per_match(spark, w.write(spark, str(tmp_path)))
+    assert {tuple(r) for r in found.collect()} == {("match-1", 5, 3.0), ("match-2", 1, 0.0)}
+    # Fixed registers of full size for every match would fill a task's memory.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
+
+
 def _rank_ok(values, got, q, n):
     """``got`` is a value of the group whose ascending rank is within 1% of n of q * n."""
     values = sorted(values)
