@@ -9,7 +9,6 @@ from playmaker.operators import bets as bet_ops
 from playmaker.operators import offers as offer_ops
 from playmaker.operators import rules as rule_ops
 from playmaker.operators.numbering import numbered
-from playmaker.operators.stage import materialize
 from playmaker.plans.inputs import Inputs
 from playmaker.sources import cdc
 from playmaker.streaming.jobs import log_records
@@ -18,9 +17,11 @@ from playmaker.streaming.jobs import log_records
 def on_time_offers(inp: Inputs) -> DataFrame:
     """The offers earned if every record had been processed at its producer time; ``event_seq`` stays the real one."""
     records = log_records(inp.bets, inp.match_events, inp.rule_changes).where(F.col("reason").isNull())
-    records = records.dropDuplicates(["source", "seq"]).withColumn("position", F.unix_micros("record_ts"))
-    # One order over all three logs: its places take the part of ``seq``.
-    placed = materialize(numbered(records, ["position", "rank", "source", "seq"]), "on-time")
+    # Only what decides on offers is moved and written.
+    records = (records.drop("reason", "market").dropDuplicates(["source", "seq"])
+               .withColumn("position", F.unix_micros("record_ts")))
+    # One order over all three logs: its places take the part of ``seq``. They are written once, by ``numbered``.
+    placed = numbered(records, ["position", "rank", "source", "seq"])
     bets, events, rules = (placed.where(F.col("source") == source).withColumn("real_seq", F.col("seq")).withColumn("seq", F.col("place"))
                            for source in ("bets", "match_events", "rule_changes"))
     judged = offer_ops.judged_events(events, rule_ops.rule_versions(cdc.rule_changelog(inp.promo_rules, rules)), inp.versions_bound)

@@ -12,6 +12,8 @@ import tempfile
 import pytest
 
 import model
+from playmaker import session
+from playmaker.plans import late_jobs
 from playmaker.plans import offer_jobs, table_jobs
 from playmaker.plans.inputs import Inputs
 from world import World
@@ -246,3 +248,14 @@ def test_generated_histories_match_model(spark):
         run(spark, w)
 
     check()
+
+
+def test_late_data_replay_writes_each_record_once(spark, tmp_path):
+    w = World().rule("GOAL", 5)
+    w.bet(1, 10)
+    w.goal()
+    before = set(session._scratch)
+    late_jobs.on_time_offers(Inputs(spark, w.write(spark, str(tmp_path))))
+    written = [spark.read.parquet(path).columns for path in set(session._scratch) - before]
+    logs = [columns for columns in written if "source" in columns]
+    assert len(logs) == 1 and "market" not in logs[0]
