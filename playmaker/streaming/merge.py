@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from playmaker.operators.numbering import numbered
 from playmaker.session import scratch_space
-from playmaker.streaming.batches import batch_dir, is_written, read_batches, unseen, write_batch
+from playmaker.streaming.batches import batch_dir, counted, is_written, read_batches, seen, write_batch
 
-FRONTIER = "landed_at DOUBLE, highest BIGINT, newest MAP<STRING, BIGINT>, passed BIGINT"
 # Releases are numbered in order; a release's records start at its number times two to this power.
 RELEASE_BITS = 36
 
@@ -47,22 +46,31 @@ class OrderedMerge:
         return f"{self.path}/released"
 
     def land(self, records: DataFrame, batch_id: int) -> None:
-        """Write the batch's new records, and a count of every delivery that is skipped."""
-        keys = ("source", *self.identity)
-        new = unseen(records.where(F.col("reason").isNull()).drop("reason"), f"{self.path}/landed", batch_id, keys)
-        write_batch(new, f"{self.path}/landed", batch_id)
-        used = self.spark.read.parquet(batch_dir(f"{self.path}/landed", batch_id)).select(*keys, F.lit(1).alias("used"))
-        deliveries = records.groupBy(*keys, "reason").agg(F.count(F.lit(1)).alias("deliveries")).join(used, list(keys), "left")
-        fresh = F.when(F.col("reason").isNull(), F.coalesce("used", F.lit(0))).otherwise(0)
-        write_batch(deliveries.select(*keys, F.coalesce("reason", F.lit("redelivered")).alias("reason"),
-                                      (F.col("deliveries") - fresh).alias("skipped")).where("skipped > 0"),
-                    f"{self.path}/skipped", batch_id)
+        """Write the batch's records, marked where they are new, and a count of every delivery that is skipped.
+
+        The records are read and decoded only once.
+        """
+        keys, path = ("source", *self.identity), f"{self.path}/landed"
+        if not is_written(self.spark, path, batch_id):
+            usable, earlier = F.col("reason").isNull(), seen(records, path, batch_id, keys)
+            once = counted(records, ("reason", *keys))
+            if earlier is not None:
+                once = once.join(earlier.where("new").select(*keys, F.lit(True).alias("known")), list(keys), "left")
+                usable = usable & F.col("known").isNull()
+            write_batch(once.select(*records.columns, "deliveries", usable.alias("new")), path, batch_id)
+        landed = self.spark.read.parquet(batch_dir(path, batch_id))
+        write_batch(landed.where("not new or deliveries > 1")
+                    .select(*keys, F.coalesce("reason", F.lit("redelivered")).alias("reason"),
+                            (F.col("deliveries") - F.col("new").cast("bigint")).alias("skipped")), f"{self.path}/skipped", batch_id)
+
+    def landed(self, batch_id: int) -> DataFrame:
+        """The new records that came with a batch."""
+        return self.spark.read.parquet(batch_dir(f"{self.path}/landed", batch_id)).where("new").drop("reason", "deliveries", "new")
 
     def advance(self, batch_id: int) -> int | None:
         """The position up to which records are released with this batch, as its first run decided it."""
         if not is_written(self.spark, f"{self.path}/frontier", batch_id):
-            landed = self.spark.read.parquet(batch_dir(f"{self.path}/landed", batch_id))
-            now = {r["source"]: r["newest"] for r in landed.groupBy("source").agg(F.max("position").alias("newest")).collect()}
+            now = {r["source"]: r["newest"] for r in self.landed(batch_id).groupBy("source").agg(F.max("position").alias("newest")).collect()}
             earlier = read_batches(self.spark, f"{self.path}/frontier").where(F.col("batch") < batch_id) if batch_id else None
             last = earlier.orderBy(F.desc("batch")).first() if batch_id else None
             newest = dict(last["newest"]) if last else {}
@@ -74,8 +82,12 @@ class OrderedMerge:
                 overdue = earlier.where(F.col("landed_at") <= time.time() - self.hold_seconds).agg(F.max("highest")).first()[0]
                 passed.append(overdue)
             passed = max((p for p in passed if p is not None), default=None)
-            row = (time.time(), max(now.values(), default=None), newest, passed)
-            write_batch(self.spark.createDataFrame([row], FRONTIER), f"{self.path}/frontier", batch_id)
+            reached = F.map_from_arrays(*(F.array(*map(F.lit, part)).cast(f"array<{kind}>")
+                                          for part, kind in ((newest.keys(), "string"), (newest.values(), "bigint"))))
+            row = self.spark.range(0, 1, 1, 1).select(
+                F.lit(time.time()).alias("landed_at"), F.lit(max(now.values(), default=None)).cast("bigint").alias("highest"),
+                reached.alias("newest"), F.lit(passed).cast("bigint").alias("passed"))
+            write_batch(row, f"{self.path}/frontier", batch_id)
         return self.spark.read.parquet(batch_dir(f"{self.path}/frontier", batch_id)).first()["passed"]
 
     def write_release(self, records: DataFrame, release: int) -> None:
@@ -94,7 +106,7 @@ class OrderedMerge:
         """Land a micro-batch and release what every log has passed."""
         self.land(records, batch_id)
         passed = self.advance(batch_id)
-        waiting = self.spark.read.parquet(batch_dir(f"{self.path}/landed", batch_id))
+        waiting = self.landed(batch_id)
         if is_written(self.spark, f"{self.path}/held", batch_id):
             return
         before = self.held(batch_id - 1)

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmaker.operators import reports
 from playmaker.plans import stream_jobs
@@ -60,6 +61,21 @@ def test_copies_in_later_files_count_once(spark):
     assert len(merged) == len(set(merged)) == 3 + 2 + 1
 
 
+def test_landing_reads_every_delivery_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def unusable(seq):
+        read.add(1)
+        return None if seq else "null_stake"
+
+    records = spark.createDataFrame([("bets", 1), ("bets", 1), ("bets", 2), ("bets", 0)], "source STRING, seq BIGINT")
+    merge = OrderedMerge(spark, str(tmp_path), ("bets",))
+    merge.land(records.withColumn("reason", F.udf(unusable, "string")("seq")), 0)
+    assert read.value == 4
+    assert sorted(map(tuple, merge.skipped().collect())) == [("bets", 0, "null_stake", 1), ("bets", 1, "redelivered", 1)]
+    assert sorted(map(tuple, merge.landed(0).collect())) == [("bets", 1), ("bets", 2)]
+
+
 def test_streams_read_a_table_of_several_files(spark):
     w = World()
     w.bet(1, 10)
