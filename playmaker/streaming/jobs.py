@@ -239,7 +239,10 @@ def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, path
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        bets, events, rules = (df.where(F.col("source") == name) for name in LOGS)
+        # Every use of a micro-batch reads all of it again, so what is used more than once is set apart.
+        bets, rest = df.where(F.col("source") == "bets"), df.where(F.col("source") != "bets")
+        rest = materialize(rest.select("source", "seq", "record_ts", "event_id", "event_type", "key", "value"), "events-and-rules")
+        events, rules = (rest.where(F.col("source") == name) for name in LOGS[1:])
         store.append(rules.select("seq", "record_ts", "key", "value"), batch_id)
         spans = materialize(state.spans(bets, batch_id), "bet-spans")
         state.keep(spans, batch_id)
