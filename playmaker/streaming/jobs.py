@@ -248,11 +248,12 @@ def judge_stream(released: DataFrame, store: RuleStore, table: OffersTable, path
         state.keep(spans, batch_id)
         write_batch(open_bet_candidates(events, spans, store.versions()).select(*offer_ops.CANDIDATE_COLUMNS), paths.decisions, batch_id)
         decided = spark.read.parquet(batch_dir(paths.decisions, batch_id))
-        write_batch(decided.groupBy("event_type", "decision").agg(F.count(F.lit(1)).alias("candidates")), paths.decision_counts, batch_id)
+        by_event = materialize(decided.groupBy("event_seq", "event_type", "decision").agg(F.count(F.lit(1)).alias("candidates")), "by-event")
+        write_batch(by_event.groupBy("event_type", "decision").agg(F.sum("candidates").alias("candidates")), paths.decision_counts, batch_id)
         offers = decided.where(F.col("decision") == F.lit("offered")).select(*offer_ops.OFFER_COLUMNS)
         write_batch(offers, paths.offer_log, batch_id)
-        counts = decided.groupBy("event_seq").agg(
-            F.count(F.lit(1)).alias("candidates"), F.count(F.when(F.col("decision") == F.lit("offered"), 1)).alias("offers"))
+        counts = by_event.groupBy("event_seq").agg(
+            F.sum("candidates").alias("candidates"), F.sum(F.when(F.col("decision") == F.lit("offered"), F.col("candidates"))).alias("offers"))
         # The clock is read once the batch is judged, and a batch that runs again keeps what it wrote first.
         write_batch(events.select(F.col("seq").alias("event_seq"), "event_id", "event_type")
                     .join(counts, "event_seq", "left").fillna(0, ["candidates", "offers"])
