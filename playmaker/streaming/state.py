@@ -36,6 +36,8 @@ class OpenBets:
             return self.initial and self.initial.withColumn("status", F.lit("OPEN")).select(*COLUMNS)
         whole = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
         changes = read_batches(self.spark, self.path).where(F.col("batch").between(whole, batch_id - 1))
+        if whole == batch_id - 1:
+            return changes.select(*COLUMNS)
         fields = [name for name in COLUMNS if name not in IDENTITY]
         return latest_per_key(changes, IDENTITY, "batch", fields).where(is_open()).select(*COLUMNS)
 
@@ -51,12 +53,13 @@ class OpenBets:
         comes late. A record older than the one held never overrides it.
         """
         rows, before = bets.select(*COLUMNS, F.lit(False).alias("held")), self.before(batch_id)
+        # By a hash first, which sorts much faster than ids that begin alike.
+        bet = Window.partitionBy(F.xxhash64(*IDENTITY), *IDENTITY)
         if before is not None:
-            rows = rows.unionByName(before.withColumn("held", F.lit(True)))
-        bet = Window.partitionBy(*IDENTITY)
-        return (rows.withColumn("known", F.max(F.when(F.col("held"), F.col("seq"))).over(bet))
-                .where(F.col("held") | F.col("known").isNull() | (F.col("seq") > F.col("known"))).drop("known")
-                .withColumn("open_from", F.when(~F.col("held"), F.col("seq")))
+            rows = (rows.unionByName(before.withColumn("held", F.lit(True)))
+                    .withColumn("known", F.max(F.when(F.col("held"), F.col("seq"))).over(bet))
+                    .where(F.col("held") | F.col("known").isNull() | (F.col("seq") > F.col("known"))).drop("known"))
+        return (rows.withColumn("open_from", F.when(~F.col("held"), F.col("seq")))
                 .withColumn("open_to", F.lead("seq").over(bet.orderBy("seq"))))
 
     def keep(self, spans: DataFrame, batch_id: int) -> None:

@@ -238,3 +238,12 @@ def test_open_bets_outlast_many_batches_and_meet_late_events(spark, tmp_path, mo
     found = jobs.open_bet_candidates(events, spans, versions)
     assert {(r.event_seq, r.bet_seq, r.decision) for r in found.collect()} == {
         (5, 30, "offered"), (5, 21, "offered"), (45, 30, "offered"), (45, 40, "offered")}
+
+
+def test_open_bets_written_whole_are_read_as_they_are(spark, tmp_path):
+    rows = spark.createDataFrame([("m", "b", 1, "p", "x", 5.0, "OPEN"), ("m", "c", 2, "p", "x", 5.0, "LOST")],
+                                 "event_id STRING, bet_id STRING, seq BIGINT, player_id STRING, market STRING, stake DOUBLE, status STRING")
+    bets = state.OpenBets(spark, str(tmp_path))
+    bets.keep(bets.spans(rows, 0), 0)
+    assert [r.bet_id for r in bets.now().collect()] == ["b"]
+    assert "Aggregate" not in bets.now()._jdf.queryExecution().toString()
