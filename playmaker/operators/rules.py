@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playmaker.operators.temporal import asof_join, blocked_validity_intervals, latest_per_key
 
-# Rule histories up to this many versions are broadcast whole to the event scan.
-RULE_BROADCAST_ROWS = 200_000
+# Rule histories up to this many versions are broadcast whole to the event scan. Each event is then compared with all
+# versions of its type, so longer histories are cut into ranges of positions instead.
+RULE_BROADCAST_ROWS = 5_000
 
 VERSION_COLUMNS = ["event_type", "valid_from", "valid_to", "deleted", "min_stake", "reward", "active"]
 

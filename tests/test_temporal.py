@@ -56,3 +56,15 @@ def test_prior_max_is_a_running_maximum(spark):
         expected[s] = best
         best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_long_rule_history_is_not_compared_whole_with_each_event(spark):
+    from playmaker.operators.rules import rules_as_of
+    versions = spark.range(6000).selectExpr(
+        "'GOAL' event_type", "10 * id valid_from", "if(id < 5999, 10 * id + 10, null) valid_to", "id % 7 = 0 deleted",
+        "cast(id as decimal(10,2)) min_stake", "'r' reward", "true active")
+    events = spark.range(0, 61_000, 37).selectExpr("id - 500 seq", "'m' event_id", "'GOAL' event_type", "timestamp_micros(id) record_ts")
+    judged = rules_as_of(events, versions)
+    assert "<= event_seq" not in judged._jdf.queryExecution().toString()
+    expected = {s: None if s < 0 else min(s // 10, 5999) * 10 for s in range(-500, 60_500, 37)}
+    assert {r.event_seq: r.rule_from for r in judged.collect()} == expected
