@@ -99,12 +99,36 @@ def nearest_hubs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
 
 
-def still_apart(placed: DataFrame, percent: int) -> DataFrame:
+def within_reach(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes (node, component, size) that may be similar enough to one of another group: node, common.
+
+    ``common`` counts the shingles of a node that nodes of other groups hold too. It can share no more with any of
+    them, so a node with too few is ruled out. Its shingles then no longer count for the others, which rules
+    out more of these, until hardly any are left to go. Each turn takes one row for each shingle, and no pairs.
+    """
+    held = materialize(sets.join(spread(nodes), "node").select("node", "component", "size", F.explode("shingles").alias("shingle")), "minhash-held")
+    left, many = nodes.count(), True
+    while many:
+        shared = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+        found = held.join(spread(shared.select("shingle")), "shingle").groupBy("node", "size").agg(F.count("*").alias("common"))
+        found = materialize(found.filter(100 * F.col("common") >= percent * F.col("size")).select("node", "common"), "minhash-reach")
+        before, left = left, found.count()
+        many = 10 * (before - left) > before
+        if many:
+            held = materialize(held.join(spread(found.select("node")), "node"), "minhash-held")
+    return found
+
+
+def still_apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of nodes that share a band but no group, and may be similar enough: a, b."""
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     apart = materialize(placed.join(spread(mixed.select("key")), "key"), "minhash-apart")
+    reach = within_reach(apart.select("node", "component", "size").distinct(), sets, percent)
+    apart = materialize(apart.join(spread(reach), "node"), "minhash-apart")
+    common = "least(a.common, b.common)"
     pairs = apart.alias("a").join(spread(apart.alias("b")), F.expr(
-        f"a.key = b.key and a.component < b.component and {alike('a', 'b', percent)}"))
+        f"a.key = b.key and a.component < b.component and 100 * {common} >= {percent} * (a.size + b.size - {common})"
+        f" and {alike('a', 'b', percent)}"))
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
@@ -133,7 +157,7 @@ def similar_links(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int
         links, turn, many = links.union(found) if links else found, turn + 1, 10 * found.count() > pairs.count()
         groups = materialize(connected_components(links, "minhash-groups"), "minhash-groups")
         placed = meeting.join(spread(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = materialize(still_apart(placed, percent), "minhash-pairs")
+    rest = materialize(still_apart(placed, sets, percent), "minhash-pairs")
     return links.union(confirmed(rest, sets, percent))
 
 

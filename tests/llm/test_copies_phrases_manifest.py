@@ -58,6 +58,21 @@ def test_shingle_groups_of_odd_documents(spark):
     assert minhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_texts_with_too_many_shingles_of_their_own_are_not_compared(spark):
+    # Made-up copies of one text: the same 12% is replaced in each, so they look alike but none is similar enough.
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*(f"own{n}x{i}" for i in range(36)), *base[36:]]) for n in range(20)]
+    texts.append(texts[0].replace("w299", "end"))  # and one that is similar to the first
+    rows = []
+    for n, text in enumerate(texts):
+        size, _, bands, sketch = minhash.signed(text, 3)
+        rows.append((n, n, size, [int(x) for x in bands], [int(x) for x in sketch], minhash.shingle_set(text, 3).view(np.int64).tolist()))
+    nodes = spark.createDataFrame(rows, "node BIGINT, component BIGINT, size BIGINT, bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>, shingles ARRAY<BIGINT>")
+    placed = nodes.selectExpr("explode(bands) key", "node", "component", "size", "sketch")
+    pairs = minhash.still_apart(placed, nodes.select("node", "shingles"), 85)
+    assert [tuple(r) for r in pairs.collect()] == [(0, 20)]
+
+
 def expected_phrases(rows, min_count, top):
     counts, total = defaultdict(Counter), Counter()
     for _, text, lang in rows:
